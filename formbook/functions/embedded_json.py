@@ -16,7 +16,10 @@ TEAMS_ASSIGNMENT = r"(?U)var\s+teamsData\s+=\s+JSON\.parse\('([^\n]*)'\)"
 MATCHES_ASSIGNMENT = r"(?Us)var\s+datesData\s*=\s*JSON\.parse\('(.*)'\)"
 
 # Comments are matched too, so that a script inside one is passed over.
-_SCRIPT_BODY = r"""(?is)<!--.*?-->|<script(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>(.*?)</script\s*>"""
+_SCRIPT_BODY = r"""(?isx)
+    <!-- .*? (?:-->|\z)
+    | <script(?=[\s/>]) (?:=\s*+"[^"]*+" | =\s*+'[^']*+' | [^>])*+ >? (.*?) (?:</script\s*>|\z)
+"""
 
 
 def listed_teams(html: Column | str) -> Column:

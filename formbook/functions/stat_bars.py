@@ -19,7 +19,7 @@ BLOCK_ATTRIBUTE, BLOCK_VALUE = "data-scheme", "stats"
 BAR_CLASS = "progress-bar"
 CELL_CLASSES = ("progress-title", "progress-home", "progress-draw", "progress-away")
 
-_TAG_REST = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*"""
+_TAG_REST = r"""[^>=]*(?:=\s*(?:"[^"]*"|'[^']*')?[^>=]*)*"""
 _MARKUP = re.compile(
     rf"<(/?)div(?=[\s/>])({_TAG_REST})>?"
     r"|<!--.*?(?:-->|\Z)"

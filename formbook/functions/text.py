@@ -1,5 +1,7 @@
 """Read ids and numbers from scraped text. Unreadable text gives null, never an error."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
@@ -30,7 +32,7 @@ def null_if_empty(text: Column | str) -> Column:
 
 def finite(number: Column) -> Column:
     """Turn NaN and the infinities into null."""
-    return F.when(F.abs(number) < float("inf"), number)
+    return _null_if_infinite(F.nanvl(number, F.lit(None)))
 
 
 def text_key(text: Column | str) -> Column:
@@ -48,7 +50,7 @@ def decimal_number(text: Column | str) -> Column:
 
     A plain cast would also accept ``12d``, ``0x1p3`` and ``inf``.
     """
-    return finite(_whole_cell(text, f"({_DECIMAL})").cast("double"))
+    return _null_if_infinite(_whole_cell(text, f"({_DECIMAL})").cast("double"))
 
 
 def stat_number(text: Column | str) -> Column:
@@ -61,9 +63,14 @@ def is_integer(text: Column | str) -> Column:
     return _without_percent(text).rlike(rf"\A{_PADDING}{_INTEGER}{_PADDING}\z")
 
 
+def is_number(text: Column) -> Column:
+    """Whether `stat_number` can read a cell. Short, plain decimals are recognised without being converted."""
+    return text.rlike(r"\A[0-9]{1,18}\.[0-9]++\z") | stat_number(text).isNotNull()
+
+
 def percent_number(text: Column | str) -> Column:
     """A scraped percentage, read after deleting everything but digits, points and minus signs."""
-    return decimal_number(F.regexp_replace(text, r"[^0-9.\-]+", ""))
+    return _null_if_infinite(F.regexp_replace(text, r"[^0-9.\-]+", "").try_cast("double"))
 
 
 def number_in(frame: DataFrame, name: str) -> Column:
@@ -83,6 +90,11 @@ def key_in(frame: DataFrame, name: str) -> Column:
     return numeric_key(column(name))
 
 
+def _null_if_infinite(number: Column) -> Column:
+    """Unlike a ``when``, ``nullif`` evaluates its costly argument only once."""
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+
+
 def _without_percent(text: Column | str) -> Column:
     return F.replace(text, F.lit("%"))
 

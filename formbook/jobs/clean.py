@@ -1,11 +1,12 @@
 """Repair the outcome percentages of scraped rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from formbook.errors import require_columns
 from formbook.operators.chances import apply_repairs, count_repairs, with_repairs
 from formbook.operators.dedupe import FILE_AND_LINE
-from formbook.runtime import materialize, run_together
+from formbook.runtime import run_together
 from formbook.schema import CHANCE_PARTS
 from formbook.sources.csv_files import folder_name
 from formbook.sources.output import Output
@@ -14,15 +15,17 @@ from formbook.sources.output import Output
 def clean_files(rows: DataFrame, output: Output) -> DataFrame:
     """Return the rows with chances that sum to 100, and the ``reason`` for each repair.
 
-    Writes ``cleaned`` (CSV per source file in line order, all other cells unchanged) and ``report.json``.
+    Writes ``report.json`` and ``cleaned``: CSV per source file in line order, all other cells unchanged,
+    named so that the merge takes them as season files.
     """
     require_columns(rows, FILE_AND_LINE, "the table of scraped rows")
-    repairs = materialize(with_repairs(rows))
+    repairs = with_repairs(rows)
     cleaned = apply_repairs(repairs)
-    per_file = cleaned.drop("reason").withColumn("source_file", folder_name("source_file"))
+    clean_name = F.concat(F.regexp_replace("source_file", r"\.csv\z", ""), F.lit("_clean.csv"))
+    per_file = cleaned.drop("reason").withColumn("file", clean_name).withColumn("file", folder_name(F.col("file")))
     run_together(
         output.spark,
-        lambda: output.csv("cleaned", per_file, partition_by=["source_file"], order_by=["line_no"]),
+        lambda: output.csv("cleaned", per_file, partition_by=["file"], order_by=["line_no"]),
         lambda: report_repairs(repairs, output),
     )
     return cleaned

@@ -1,16 +1,19 @@
 """Build and store the two feature tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from formbook.functions.headers import with_plain_headers
 from formbook.functions.text import column, key_in
-from formbook.operators.form import DEFAULT_FORM, FormSettings, form_features
+from formbook.operators.form import DEFAULT_FORM, FormSettings, form_features, upcoming_features
 from formbook.operators.match_table import find_match_columns, require_unique_ids, standard_matches
 from formbook.operators.venue import VENUE_FEATURES, venue_features
 from formbook.schema import STAT_COLUMNS, TEAM_COLUMNS
 from formbook.sources.output import Output
 
-REQUIRED_COLUMNS = ("match_id", *TEAM_COLUMNS, "goals_home", "goals_away")
+FIXTURE_COLUMNS = ("match_id", *TEAM_COLUMNS)
+REQUIRED_COLUMNS = (*FIXTURE_COLUMNS, "goals_home", "goals_away")
 
 
 def add_form_features(matches: DataFrame, output: Output, settings: FormSettings = DEFAULT_FORM) -> DataFrame:
@@ -40,8 +43,16 @@ def prepare_venue_table(matches: DataFrame, output: Output) -> DataFrame:
     return stored
 
 
-def _checked_input(matches: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-    found = find_match_columns(matches, REQUIRED_COLUMNS)
+def form_for_upcoming(played: DataFrame, upcoming: DataFrame, settings: FormSettings = DEFAULT_FORM) -> DataFrame:
+    """Check both tables and return the ids, teams and form features of the `upcoming` matches."""
+    played, upcoming = with_plain_headers(played), with_plain_headers(upcoming)
+    history = standard_matches(played, find_match_columns(played, REQUIRED_COLUMNS))
+    fixtures, _ = _checked_input(upcoming, FIXTURE_COLUMNS)
+    return upcoming_features(history, fixtures.select(*FIXTURE_COLUMNS), settings)
+
+
+def _checked_input(matches: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> tuple[DataFrame, dict[str, str]]:
+    found = find_match_columns(matches, required)
     standard = standard_matches(matches, found)
     require_unique_ids(standard)
     return standard, found

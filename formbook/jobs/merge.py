@@ -7,21 +7,17 @@ from pyspark.sql import functions as F
 
 from formbook.errors import InputError
 from formbook.operators.dedupe import match_versions, merge_counts, merge_versions
-from formbook.operators.match_table import distinct_names
 from formbook.operators.season_files import (
     FILE_AND_RECORD,
-    column_names,
     match_records,
-    other_cell,
+    names_in_use,
     split_season_files,
+    with_other_columns,
 )
-from formbook.runtime import materialize, run_together
-from formbook.schema import MATCH_CELLS, STAT_COLUMNS
+from formbook.runtime import materialize, run_together, single_row
+from formbook.schema import STAT_COLUMNS
 from formbook.sources.output import Output
 
-# Columns that the merge adds. A file's column of the same name is kept with the prefix ``file_``.
-ADDED_COLUMNS = (*FILE_AND_RECORD, "season", "copies", "completeness", "kept_file", "kept_line_no", "kept_completeness")
-
 
 def require_season_files(files: DataFrame) -> DataFrame:
     """The season files among `files`, split into headers and records; an error if there is none."""
@@ -37,17 +33,16 @@ def merge_season_files(files: DataFrame, output: Output) -> DataFrame:
     The result has every column that any file has. See `write_merge` for what is written.
     """
     split = require_season_files(files)
-    names = _column_names_in(split)
+    names = names_in_use(split)
     if "match_id" not in names:
         raise InputError(f"no season file has a match_id column; their headers are {', '.join(names)}")
-    others = {_free_name(name, names): other_cell(name) for name in names if name not in MATCH_CELLS}
     return write_merge(
         match_versions(match_records(split), FILE_AND_RECORD),
         FILE_AND_RECORD,
         output,
         file_names=split.select("source_file"),
         scored_stats=[name for name in STAT_COLUMNS if name in names],
-        present=lambda records: records.withColumns(others).drop("other_names", "other_cells"),
+        present=lambda records: with_other_columns(records, names),
     )
 
 
@@ -58,7 +53,7 @@ def report_season_merge(files: DataFrame, output: Output) -> dict[str, int]:
     counts, names = run_together(
         output.spark,
         lambda: _count(match_versions(match_records(split), FILE_AND_RECORD), file_names),
-        lambda: _column_names_in(split),
+        lambda: names_in_use(split),
     )
     _write_report(counts, [name for name in STAT_COLUMNS if name in names], file_names, output)
     return counts
@@ -93,17 +88,6 @@ def write_merge(
     return kept
 
 
-def _column_names_in(split: DataFrame) -> list[str]:
-    return distinct_names(split.select(F.explode(column_names())), "headers")
-
-
-def _free_name(name: str, names: Sequence[str]) -> str:
-    free = name
-    while not free or free in ADDED_COLUMNS or (free != name and free in names):
-        free = f"file_{free}"
-    return free
-
-
 def _count(versions: DataFrame, file_names: DataFrame) -> dict[str, int]:
     return {"n_files": file_names.count(), **merge_counts(versions).first().asDict()}
 
@@ -114,6 +98,6 @@ def _write_report(
     """The list of files grows with the input, so Spark writes the report."""
     summary = [f"{name}: {count}" for name, count in counts.items()]
     summary += [f"stat columns scored: {', '.join(scored_stats) or 'none'}", "files:"]
-    head = output.spark.range(1).select(F.lit(0).alias("part"), F.lit("\n".join(summary)).alias("text"))
+    head = single_row(output.spark, F.lit(0).alias("part"), F.lit("\n".join(summary)).alias("text"))
     listed = file_names.select(F.lit(1), F.concat(F.lit("  "), file_names.columns[0]))
     output.lines("report", head.union(listed).orderBy("part", "text").select("text"))

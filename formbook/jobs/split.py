@@ -1,16 +1,18 @@
 """Cut a feature table by time into the three sets that models are trained and judged on."""
 
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.errors import InputError, require_columns
+from formbook.functions.text import key_in, number_in
 from formbook.operators.splits import fill_from_train, split_by_time
 from formbook.runtime import run_together
 from formbook.schema import SPLITS
 from formbook.sources import files
-from formbook.sources.csv_files import read_csv
+from formbook.sources.csv_files import read_csv, read_foreign_csv
 from formbook.sources.output import Output
 
 
@@ -20,7 +22,10 @@ def write_splits(features: DataFrame, output: Output, history: int = 5) -> DataF
     Writes ``train``, ``val`` and ``test`` as CSV, and their sizes as ``report.json``.
     """
     require_columns(features, ["match_id"], "the feature table")
-    table = fill_from_train(split_by_time(features), history)
+    suffixes = (f"_shr{history}", f"matches_played_roll{history}")
+    as_text = [name for name, kind in features.dtypes if kind == "string" and name.endswith(suffixes)]
+    numbers = {"match_id": key_in(features, "match_id"), **{name: number_in(features, name) for name in as_text}}
+    table = fill_from_train(split_by_time(features.withColumns(numbers)), history)
     writes = [partial(output.csv, name, rows) for name, rows in separate_splits(table).items()]
     counts, *_ = run_together(output.spark, table.groupBy("split").count().collect, *writes)
     sizes = dict.fromkeys(SPLITS, 0) | dict(counts)
@@ -34,8 +39,17 @@ def separate_splits(table: DataFrame) -> dict[str, DataFrame]:
 
 
 def read_splits(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The three sets that `write_splits` stored, as text."""
-    missing = [name for name in SPLITS if not files.exists(spark, files.child(folder, name))]
+    """The three sets as text: as `write_splits` stored them, or from files such as ``league_train.csv``."""
+    splits = {}
+    for name in SPLITS:
+        found = [entry for entry in files.list_names(spark, folder) if re.fullmatch(rf"(.*_)?{name}\.csv", entry)]
+        if files.exists(spark, files.child(folder, name)):
+            splits[name] = read_csv(spark, files.child(folder, name))
+        elif len(found) > 1:
+            raise InputError(f"{folder} has several files for the {name} split: {', '.join(found)}")
+        elif found:
+            splits[name] = read_foreign_csv(spark, files.child(folder, found[0]))
+    missing = [name for name in SPLITS if name not in splits]
     if missing:
         raise InputError(f"{folder} lacks the splits {', '.join(missing)}")
-    return {name: read_csv(spark, files.child(folder, name)) for name in SPLITS}
+    return splits

@@ -60,7 +60,7 @@ def upsert_matches(updates: DataFrame, output: Output) -> DataFrame:
         output.spark,
         before.count,
         changes.selectExpr("count_if(NOT was_known)", "count_if(was_known)").first,
-        lambda: output.within("audit").table(f"version-{version:08d}", _losers(candidates, winners)),
+        lambda: output.within("audit").table(f"version={version}", _losers(candidates, winners)),
     )
     store.commit(changes.select(*before.columns), version)
     output.report(

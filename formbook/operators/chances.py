@@ -38,7 +38,9 @@ def with_repairs(rows: DataFrame) -> DataFrame:
     is missing, those present are scaled. The reason is null for a row that needs no repair.
     """
     found = find_chance_columns(rows)
-    parsed = rows.withColumns({f"before_{part}": _read_chance(rows, found.get(part)) for part in CHANCE_PARTS})
+    numbers = F.struct(*[_read_chance(rows, found.get(part)).alias(f"before_{part}") for part in CHANCE_PARTS])
+    # Behind a generator each cell is parsed once. A filter on plain columns would repeat it for every use.
+    parsed = rows.select("*", F.inline(F.array(numbers)))
     tallied = parsed.withColumns(
         {
             "_missing": F.expr(" + ".join(f"int({name} IS NULL)" for name in BEFORE_COLUMNS)),

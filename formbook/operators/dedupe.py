@@ -107,18 +107,24 @@ def merge_counts(versions: DataFrame) -> DataFrame:
     )
 
 
+def rows_sharing_an_id(rows: DataFrame) -> DataFrame:
+    """The rows whose trimmed id occurs more than once. Finding them first spares the others any shuffle."""
+    keyed = rows.withColumn("_key", text_key("match_id"))
+    repeated = keyed.groupBy("_key").agg(F.count("_key").alias("n")).where("n > 1").drop("n")
+    return Lookup.compute(repeated, ["_key"]).attach(keyed, "inner").drop("_key")
+
+
 def disputed_matches(versions: DataFrame) -> DataFrame:
     """The ids with several versions: how many, in how many files, and in how many stats they disagree."""
-    repeated = versions.groupBy("match_key").count().where("count > 1 AND match_key IS NOT NULL")
-    disputed = Lookup.compute(repeated.select("match_key"), ["match_key"]).attach(versions, "inner")
     conflicts = " + ".join(f"if(min({name}) != max({name}), 1, 0)" for name in STAT_COLUMNS)
-    return disputed.groupBy(F.col("match_key").alias("match_id")).agg(
-        F.count("*").alias("versions"),
+    per_id = versions.groupBy(F.col("match_key").alias("match_id")).agg(
+        F.count("match_key").alias("versions"),
         F.count_distinct("source_file").alias("n_files"),
         F.min("completeness").alias("min_completeness"),
         F.max("completeness").alias("max_completeness"),
         F.expr(conflicts).alias("conflicts"),
     )
+    return per_id.where("versions > 1")
 
 
 def _preference(origin: Sequence[str]) -> list[Column]:

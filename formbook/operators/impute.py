@@ -7,14 +7,31 @@ from pyspark.sql import functions as F
 
 from formbook.operators.lookup import Lookup
 from formbook.operators.ranks import medians, stack_columns, unstack_columns
+from formbook.settings import MAX_GROUP_ROWS
 
 
 def learn_medians(
     frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), prefix: str = "fill_"
 ) -> Lookup:
     """The exact median of each column per group, named by `prefix` and the column; null without values."""
-    found = medians(stack_columns(frame, columns, by), by)
-    return Lookup.compute(unstack_columns(found, "median", [prefix + name for name in columns], by), by)
+    names = [prefix + name for name in columns]
+
+    def by_narrowing(rows: DataFrame) -> DataFrame:
+        return unstack_columns(medians(stack_columns(rows, columns, by), by), "median", names, by)
+
+    def in_memory(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*by).groupBy(*by).agg(*map(F.median, columns)).toDF(*by, *names)
+
+    if not by:
+        return Lookup.compute(by_narrowing(frame), by)
+    # Bins hardly condense a small group, so those that fit in a task take Spark's own median.
+    frame = frame.select(*by, *columns)
+    sizes = frame.groupBy(*by).count()
+    large = Lookup.compute(sizes.where(F.col("count") > MAX_GROUP_ROWS.read(frame.sparkSession)).drop("count"), by)
+    if large.table.isEmpty():
+        return Lookup.compute(in_memory(frame), by)
+    small_groups = in_memory(large.attach(frame, "left_anti"))
+    return Lookup.compute(small_groups.union(by_narrowing(large.attach(frame, "inner"))), by)
 
 
 def learn_means(frame: DataFrame, columns: Sequence[str]) -> Lookup:

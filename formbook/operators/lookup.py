@@ -1,17 +1,16 @@
 """Put per-key values beside many rows, whatever the size of the key table and the skew of the rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from formbook.operators.skew import hot_rows
-from formbook.runtime import local_copy, materialize, task_count
+from formbook.runtime import materialize, single_row, task_count
+from formbook.settings import MAX_BROADCAST_BYTES
 
-# Session setting for the measured size up to which a table is sent to every executor.
-BROADCAST_BYTES_SETTING, BROADCAST_BYTES = "spark.formbook.maxBroadcastBytes", 32 * 1024 * 1024
 MAX_SALTS = 1024
 
 
@@ -22,16 +21,20 @@ class Lookup:
     table: DataFrame
     on: tuple[str, ...]
     is_small: bool
+    constants: tuple[Column, ...] = ()
+    """The values of the one row of a table without keys."""
 
     @classmethod
     def of(cls, table: DataFrame, on: Sequence[str]) -> "Lookup":
         """Measure a table that is cheap to read again, such as a stored one."""
+        spark = table.sparkSession
         if not on:
-            return cls(local_copy(table), (), is_small=True)
-        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+            row = table.first()
+            constants = tuple(F.lit(row[name]).cast(kind).alias(name) for name, kind in table.dtypes)
+            return cls(single_row(spark, *constants), (), is_small=True, constants=constants)
         row_bytes = " + ".join(_bytes_in(field) for field in table.schema)
         size = table.selectExpr(f"sum({row_bytes})").first()[0] or 0
-        return cls(table, tuple(on), is_small=size <= limit)
+        return cls(table, tuple(on), is_small=size <= MAX_BROADCAST_BYTES.read(spark))
 
     @classmethod
     def compute(cls, table: DataFrame, on: Sequence[str]) -> "Lookup":
@@ -39,16 +42,13 @@ class Lookup:
         return cls.of(materialize(table) if on else table, on)
 
     def view(self, table: DataFrame, on: Sequence[str] | None = None) -> "Lookup":
-        """Reuse the measurement for a table that is no larger, such as a renamed or filtered copy."""
-        return replace(self, table=table, on=self.on if on is None else tuple(on))
+        """Reuse the measurement for a keyed table of about the same size, such as a renamed or filtered copy."""
+        return Lookup(table, tuple(on or self.on), self.is_small)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the table to `rows`: as constants, by broadcast if it is small, or else by a salted shuffle."""
         if not self.on:
-            values = self.table.first()
-            return rows.withColumns(
-                {name: F.lit(values[name]).cast(kind) for name, kind in self.table.dtypes}
-            )
+            return rows.select("*", *self.constants)
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(self.on), how)
         return salted_join(rows, self.table, self.on, hot_rows(rows, self.on), how)
@@ -57,10 +57,10 @@ class Lookup:
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], is_hot: Column | None, how: str = "left"
 ) -> DataFrame:
-    """A left or inner shuffle join that spreads the rows of hot keys over many tasks.
+    """A left, inner or anti shuffle join that spreads the rows of hot keys over many tasks.
 
-    The table's row for a hot key is repeated once per salt. A row's salt is a hash of its content, so a
-    retried task sends it to the same place.
+    The table's row for a hot key is repeated once per salt. A row's salt follows from its partition, so a
+    retried task sends it to the same place, and even identical rows are spread.
     """
     if is_hot is None:
         return rows.join(table, list(on), how)
@@ -68,7 +68,7 @@ def salted_join(
     # Equal keys hash alike only if they have the same type on both sides.
     table = table.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in on})
     return (
-        rows.withColumn("_salt", F.pmod(F.xxhash64("*"), salts))
+        rows.withColumn("_salt", F.spark_partition_id() % salts)
         .join(table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))), [*on, "_salt"], how)
         .drop("_salt")
     )

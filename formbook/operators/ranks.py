@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.operators.lookup import Lookup
-from formbook.runtime import local_copy
+from formbook.runtime import local_copy, single_row
+from formbook.settings import MAX_GROUP_ROWS
 
-# Session setting for the number of a group's values that one task may put in order.
-RANKED_ROWS_SETTING, RANKED_ROWS = "spark.formbook.maxRankedRows", 200_000
 BINS = 4096
 
 # The first bins need no knowledge of the data: 64 for each doubling, on either side of zero.
@@ -36,7 +35,7 @@ def unstack_columns(stacked: DataFrame, value: str, names: Sequence[str], by: Se
 
 def name_positions(stacked: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """Replace ``position`` with the name in that place of `names`; a name without a row gets one of nulls."""
-    named = stacked.sparkSession.range(0, 1, 1, 1).select(F.posexplode(F.lit(list(names))).alias("position", column))
+    named = single_row(stacked.sparkSession, F.posexplode(F.lit(list(names))).alias("position", column))
     return named.join(stacked, "position", "left").drop("position")
 
 
@@ -63,7 +62,7 @@ def values_at_ranks(
     Ranks count non-null values from 1, and are SQL expressions over ``n_values`` and ``position``.
     """
     keys = [*by, "position"]
-    limit = int(stacked.sparkSession.conf.get(RANKED_ROWS_SETTING, str(RANKED_ROWS)))
+    limit = MAX_GROUP_ROWS.read(stacked.sparkSession)
     values = stacked.where("value IS NOT NULL")
     finer_bin = (
         f"if(undecided <= {limit}, value,"

@@ -4,13 +4,16 @@ Headers are data here, not schema: they are resolved per file by column expressi
 number of files with any mix of layouts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.csv_text import csv_cells, csv_header, csv_records, null_if_token
 from formbook.functions.headers import GOAL_PAIRS, fuzzy_goal_rule, stat_rule
 from formbook.functions.outcomes import result_of
-from formbook.functions.text import decimal_number, is_integer, stat_number, trim
+from formbook.functions.text import decimal_number, is_integer, is_number, trim
+from formbook.operators.match_table import distinct_names
 from formbook.runtime import spread
 from formbook.schema import MATCH_CELLS, RESULTS, SIDE_STATS, SIDES
 
@@ -27,7 +30,15 @@ REQUIRED_COLUMNS = (
     "goals_away",
 )
 FILE_AND_RECORD = ("source_file", "record_no")
+# Columns that the jobs add to a record. A file's column of the same name gets the prefix ``file_``.
+RESERVED_NAMES = (
+    *FILE_AND_RECORD,
+    *("line_no", "season", "file", "reason", "other_names", "other_cells"),
+    *("copies", "completeness", "kept_file", "kept_line_no", "kept_completeness"),
+)
 RECORDS_PER_BLOCK = 2000
+# A file is one value of at most 2 GB, so it is no more work than this many input splits.
+WAVES_THAT_HIDE_A_LARGE_FILE = 16
 
 
 def season_of(file_name: Column) -> Column:
@@ -68,7 +79,7 @@ def record_cells(split: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     blocks = split.select("*", F.posexplode(in_blocks).alias("_block", "_records")).drop("records")
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
     return (
-        spread(blocks, "source_file", "_block")
+        spread(blocks, "source_file", "_block", waves=WAVES_THAT_HIDE_A_LARGE_FILE)
         .select("*", explode("_records").alias("_place", "_record"))
         .withColumn("record_no", F.expr(f"bigint(_block) * {RECORDS_PER_BLOCK} + _place + 1"))
         .withColumn("cells", F.transform(csv_cells(F.col("_record")), null_if_token))
@@ -98,9 +109,27 @@ def match_records(split: DataFrame) -> DataFrame:
     )
 
 
-def other_cell(name: str) -> Column:
-    """The cell of a `match_records` row under a header that isn't a standard one."""
-    return F.get("other_cells", _place_of(F.lit(name), "other_names"))
+def names_in_use(split: DataFrame) -> list[str]:
+    """The column names that any of the files has."""
+    return distinct_names(split.select(F.explode(column_names())), "headers")
+
+
+def with_other_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Give each non-standard header among `names` a column of its own in `match_records`."""
+    columns = {}
+    for name in (name for name in names if name not in MATCH_CELLS):
+        free = name
+        while not free or free in RESERVED_NAMES or (free != name and free in names):
+            free = f"file_{free}"
+        columns[free] = F.get("other_cells", _place_of(F.lit(name), "other_names"))
+    return records.withColumns(columns).drop("other_names", "other_cells")
+
+
+def scraped_rows(files: DataFrame) -> DataFrame:
+    """Read all ``.csv`` files, whatever they are called, as a table of scraped rows with every column."""
+    split = split_files(files.where(F.col("file_name").endswith(".csv")))
+    records = with_other_columns(match_records(split), names_in_use(split))
+    return records.withColumnRenamed("record_no", "line_no").drop("season")
 
 
 def file_catalog(files: DataFrame) -> DataFrame:
@@ -165,12 +194,12 @@ def column_types(split: DataFrame) -> DataFrame:
     """Per file and column, the narrowest of ``empty``, ``integer``, ``decimal`` and ``text`` that fits all cells."""
     cells = (
         record_cells(split, keep_empty_files=True)
-        .select("source_file", "record_no", F.expr("posexplode(arrays_zip(headers, cells)) AS (place, pair)"))
-        .selectExpr("source_file", "record_no", "place + 1 AS column_no", "pair.headers AS header", "pair.cells AS cell")
+        .select("source_file", "record_no", "cells", F.posexplode_outer("headers").alias("place", "header"))
         .where("header IS NOT NULL")
+        .selectExpr("source_file", "record_no", "place + 1 AS column_no", "header", "get(cells, place) AS cell")
     )
     cell = F.col("cell")
-    width = F.when(cell.isNull(), 0).when(is_integer(cell), 1).when(stat_number(cell).isNotNull(), 2).otherwise(3)
+    width = F.when(cell.isNull(), 0).when(is_integer(cell), 1).when(is_number(cell), 2).otherwise(3)
     return cells.groupBy("source_file", "column_no", "header").agg(
         F.get(F.lit(["empty", "integer", "decimal", "text"]), F.max(width)).alias("column_type"),
         (F.count_if(cell.contains("%")) > 0).alias("has_percent"),

@@ -4,16 +4,15 @@ A small random sample decides only where the cuts fall, as in Spark's own range
 is still processed, and no result depends on the cuts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.runtime import task_count
+from formbook.settings import MIN_SLICE_ROWS
 
-# Session setting for the size below which cutting a group any further doesn't pay.
-MIN_SLICE_ROWS_SETTING, MIN_SLICE_ROWS = "spark.formbook.minSliceRows", 1000
 SLICES_PER_TASK = 4
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 32
@@ -21,14 +20,30 @@ SAMPLES_PER_SLICE = 32
 
 @dataclass(frozen=True)
 class Slices:
-    """Expressions that place a row among the slices of its group."""
+    """The cuts through the hot groups of a table."""
 
     is_hot: Column
-    """Whether the row's group is cut at all."""
-    number: Column
-    """The row's slice. Numbers are consecutive within a group and rise with the row order."""
-    last: Column
-    """The highest slice number of a hot row's group."""
+    """Whether a row's group is cut at all."""
+    place: Column
+    """A row's group and order keys, in the form of a cut."""
+    cuts: Column
+    n_cuts: int
+
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice. Within a group, numbers are consecutive and rise with the row order."""
+        return self._count_cuts(rows, name, "{cut} <= _place")
+
+    def last_number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the highest slice number of each row's group."""
+        return self._count_cuts(rows, name, "{cut}.group <= _place.group")
+
+    def _count_cuts(self, rows: DataFrame, name: str, is_passed: str) -> DataFrame:
+        """A binary search with one projection per step, which keeps it inside generated code."""
+        rows = rows.withColumns({"_cuts": self.cuts, "_place": F.when(self.is_hot, self.place), name: F.lit(0)})
+        for stride in [1 << power for power in reversed(range(self.n_cuts.bit_length()))]:
+            passed = is_passed.format(cut=f"get(_cuts, {name} + {stride - 1})")
+            rows = rows.withColumn(name, F.expr(f"{name} + if({passed}, {stride}, 0)"))
+        return rows.drop("_cuts", "_place")
 
 
 def hot_rows(frame: DataFrame, by: Sequence[str]) -> Column | None:
@@ -48,26 +63,24 @@ def find_slices(frame: DataFrame, by: Sequence[str], order: Sequence[Column]) ->
         return None
     # Passing the cuts as one JSON text gives Spark a single constant, however many there are.
     as_json = F.lit("[" + ",".join(cut for _, cut in cuts) + "]")
-    sorted_cuts = F.sort_array(F.from_json(as_json, sampled.schema["cuts"].dataType.simpleString()))
-    group, place = _group_hash(by), _place(by, order)
-    is_hot = group.isin(sorted({row.group for row in cuts}))
     return Slices(
-        is_hot=is_hot,
-        number=F.when(is_hot, _count_leading(sorted_cuts, len(cuts), lambda cut: cut <= place)).otherwise(0),
-        last=_count_leading(sorted_cuts, len(cuts), lambda cut: cut["group"] <= group),
+        is_hot=_group_hash(by).isin(sorted({group for group, _ in cuts})),
+        place=_place(by, order),
+        cuts=F.sort_array(F.from_json(as_json, sampled.schema["cuts"].dataType.simpleString())),
+        n_cuts=len(cuts),
     )
 
 
 def _sample_hot_groups(frame: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame | None:
-    """The hash and the cut points of each group that fills more than two slices.
+    """The hash and the cut points of each group that is more than a fair share for one task.
 
     The sample has about `SAMPLES_PER_SLICE` rows for each of at most `MAX_SLICES` slices, which bounds
     both the lists gathered here and the result.
     """
-    total = frame.count()
-    fewest = int(frame.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    slice_rows = max(fewest, total // min(MAX_SLICES, SLICES_PER_TASK * task_count(frame.sparkSession)))
-    if total <= 2 * slice_rows:
+    spark, total = frame.sparkSession, frame.count()
+    n_slices = min(MAX_SLICES, SLICES_PER_TASK * task_count(spark))
+    slice_rows = max(MIN_SLICE_ROWS.read(spark), total // n_slices)
+    if total <= SLICES_PER_TASK * slice_rows:
         return None
     step = min(SAMPLES_PER_SLICE, slice_rows)
     return (
@@ -75,8 +88,8 @@ def _sample_hot_groups(frame: DataFrame, by: Sequence[str], order: Sequence[Colu
         .sample(step / slice_rows, seed=0)
         .groupBy(F.col("place.group").alias("group"))
         .agg(F.sort_array(F.collect_list("place")).alias("places"))
-        .where(F.size("places") > 2 * step)
-        .select("group", F.filter("places", lambda _, index: index % step == step - 1).alias("cuts"))
+        .where(F.size("places") > SLICES_PER_TASK * step)
+        .selectExpr("group", f"filter(places, (place, index) -> (index + 1) % {step} = 0) AS cuts")
     )
 
 
@@ -88,14 +101,3 @@ def _group_hash(by: Sequence[str]) -> Column:
 def _place(by: Sequence[str], order: Sequence[Column]) -> Column:
     keys = [key.alias(f"key{index}") for index, key in enumerate(order)]
     return F.struct(_group_hash(by).alias("group"), *keys)
-
-
-def _count_leading(items: Column, size: int, holds: Callable[[Column], Column]) -> Column:
-    """Binary search for the number of leading items of a sorted array for which `holds` is true."""
-    strides = F.lit([1 << power for power in reversed(range(size.bit_length()))])
-
-    def advance(count: Column, stride: Column) -> Column:
-        further = count + stride
-        return F.when(holds(F.try_element_at(items, further)), further).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)

@@ -20,24 +20,31 @@ def in_train() -> Column:
     return F.col("split") == TRAIN
 
 
-def split_by_time(
-    matches: DataFrame, by: Sequence[str] = (), ends: tuple[float, float] = SPLIT_ENDS
-) -> DataFrame:
-    """Add ``split``: of a group's n matches, the floor(n * end) lowest unique ids lie before each end.
+def split_by_time(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``split``: the earliest matches of each group are train, the next val and the latest test."""
+    return split_at(matches, find_split_ends(matches, by))
 
-    Only the two ids at the ends are searched for, so the table is neither sorted nor shuffled.
+
+def find_split_ends(matches: DataFrame, by: Sequence[str] = (), ends: tuple[float, float] = SPLIT_ENDS) -> Lookup:
+    """The ids of the last train and val match: those at rank floor(n * end) among a group's n unique ids.
+
+    Only these two are searched for, so the table is neither sorted nor shuffled.
     """
     rank = f"floor(n_values * if(position = 0, double({ends[0]}), double({ends[1]})))"
     last_ids = values_at_ranks(stack_columns(matches, ["match_id"] * len(ends), by), by, rank, rank)
-    return _split_at(matches, unstack_columns(last_ids, "low", ["last_train", "last_val"], by), by)
+    return Lookup.compute(unstack_columns(last_ids, "low", ["last_train", "last_val"], by), by)
 
 
-def split_by_time_roughly(
-    matches: DataFrame, ends: tuple[float, float] = SPLIT_ENDS, accuracy: int = 10_000
-) -> DataFrame:
-    """Like `split_by_time` in a single pass: the order is exact, the shares are within 1 / `accuracy`."""
+def estimate_split_ends(matches: DataFrame, ends: tuple[float, float] = SPLIT_ENDS, accuracy: int = 10_000) -> Lookup:
+    """Like `find_split_ends` in a single pass, with shares that are within 1 / `accuracy`."""
     last_ids = matches.agg(F.percentile_approx("match_id", list(ends), accuracy).alias("ids"))
-    return _split_at(matches, last_ids.selectExpr("ids[0] AS last_train", "ids[1] AS last_val"), ())
+    return Lookup.compute(last_ids.selectExpr("ids[0] AS last_train", "ids[1] AS last_val"), ())
+
+
+def split_at(matches: DataFrame, ends: Lookup) -> DataFrame:
+    """Add the ``split`` that each ``match_id`` falls in."""
+    split = _split_name(F.col("match_id"), F.col("last_train"), F.col("last_val"))
+    return ends.attach(matches).withColumn("split", split).drop("last_train", "last_val")
 
 
 def number_by_time(matches: DataFrame, ends: tuple[float, float] = SPLIT_ENDS) -> DataFrame:
@@ -95,10 +102,5 @@ def _shuffled_per_result(labelled: DataFrame, seed: int) -> DataFrame:
     return with_position(labelled, "_drawn", order, by=["result"])
 
 
-def _split_at(matches: DataFrame, last_ids: DataFrame, by: Sequence[str]) -> DataFrame:
-    split = _split_name(F.col("match_id"), F.col("last_train"), F.col("last_val"))
-    return Lookup.compute(last_ids, by).attach(matches).withColumn("split", split).drop("last_train", "last_val")
-
-
 def _split_name(place: Column, last_train: Column, last_val: Column) -> Column:
     return F.when(place <= last_train, TRAIN).when(place <= last_val, VAL).otherwise(TEST)

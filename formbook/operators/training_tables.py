@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 from formbook.functions.outcomes import match_result
 from formbook.operators.chances import LARGEST_FRACTION, with_probabilities
 from formbook.operators.form import DEFAULT_FORM, FormSettings, finish_features, form_features, paired_form
-from formbook.operators.splits import in_train, split_by_time
-from formbook.runtime import materialize
+from formbook.operators.splits import find_split_ends, in_train, split_at, split_by_time
+from formbook.runtime import materialize, run_together
 from formbook.schema import SIDES, TEAM_COLUMNS, TEST, TRAIN
 
 
 def split_features(matches: DataFrame, settings: FormSettings = DEFAULT_FORM, by: Sequence[str] = ()) -> DataFrame:
     """Teams, ``split``, ``result`` and gapless form features, with each `by` group on its own."""
-    labels = split_by_time(matches, by).select("match_id", *by, "split", match_result().alias("result"), *TEAM_COLUMNS)
+    labels = matches.select("match_id", *by, match_result().alias("result"), *TEAM_COLUMNS)
+    features, ends = run_together(
+        matches.sparkSession,
+        lambda: form_features(matches, settings, by, keep=labels),
+        lambda: find_split_ends(matches, by),
+    )
     # After the median fill only a feature without any value has gaps, and that has no train median either.
-    return form_features(matches, settings, by, keep=labels).table.fillna(0.0, settings.shrunk_columns)
+    return split_at(features.table, ends).fillna(0.0, settings.shrunk_columns)
 
 
 def train_only_features(matches: DataFrame, settings: FormSettings = DEFAULT_FORM) -> DataFrame:

@@ -65,19 +65,19 @@ def sum_earlier_rows(
     if slices is None:
         return frame.withColumns(_earlier_totals(amounts, Window.partitionBy(*by).orderBy(*order)))
 
-    sliced = frame.withColumn("_slice", slices.number)
     slice_key = F.struct(*by, "_slice")
     slice_totals = {name: F.col(name) for name in amounts}
     # One row per slice of a hot group, so the limit on slices bounds this broadcast.
     offsets = (
-        sliced.where(slices.is_hot)
+        slices.number(frame.where(slices.is_hot), "_slice")
         .groupBy(*by, "_slice")
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .withColumns(_earlier_totals(slice_totals, Window.partitionBy(*by).orderBy("_slice")))
         .select(slice_key.alias("_slice_key"), F.struct(*amounts).alias("_offset"))
     )
     return (
-        sliced.withColumns(_earlier_totals(amounts, Window.partitionBy(*by, "_slice").orderBy(*order)))
+        slices.number(frame, "_slice")
+        .withColumns(_earlier_totals(amounts, Window.partitionBy(*by, "_slice").orderBy(*order)))
         .withColumn("_slice_key", slice_key)
         .join(F.broadcast(offsets), "_slice_key", "left")
         .withColumns({name: F.col(name) + F.coalesce(f"_offset.{name}", F.lit(0)) for name in amounts})
@@ -98,24 +98,23 @@ def _overlapping_slices(
     if slices is None:
         return frame.withColumns({"_slice": F.lit(0), "_lent": F.lit(False)})
 
-    placed = {"_slice": slices.number, "_lent": F.lit(False)}
     from_end = Window.partitionBy(*by, "_slice").orderBy(*[key.desc() for key in order])
     tails = (
-        frame.where(slices.is_hot & among)
-        .withColumns(placed)
+        slices.number(frame.where(slices.is_hot & among), "_slice")
         .withColumn("_from_end", F.row_number().over(from_end))
         .where(F.col("_from_end") <= reach)
     )
     # A row is needed until `reach` later ones have come, which may be several short slices on.
     replaced_in = F.lead("_slice", reach).over(Window.partitionBy(*by).orderBy(*order))
     lent = (
-        tails.withColumn("_until", F.coalesce(replaced_in, slices.last))
+        slices.last_number(tails, "_until")
+        .withColumn("_until", F.coalesce(replaced_in, "_until"))
         .where("_until > _slice")
         .withColumn("_slice", F.expr("explode(sequence(_slice + 1, _until))"))
         .withColumn("_lent", F.lit(True))
         .drop("_from_end", "_until")
     )
-    return frame.withColumns(placed).unionByName(lent)
+    return slices.number(frame, "_slice").withColumn("_lent", F.lit(False)).unionByName(lent)
 
 
 def _own_rows(overlapping: DataFrame) -> DataFrame:

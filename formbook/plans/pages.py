@@ -8,16 +8,11 @@ from formbook.jobs.extract import extract_matches
 from formbook.operators import crawl
 from formbook.runtime import materialize
 from formbook.sources.output import Output
-from formbook.sources.tables import read_table
+from formbook.sources.tables import read_pages, read_table
 
 log = logging.getLogger(__name__)
 
 
-def read_pages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The league, team and match page tables."""
-    return [read_table(spark, data_dir, name) for name in ("league_pages", "team_pages", "match_pages")]
-
-
 def build_match_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the stored pages from leagues to matches and give each match's statistics as unparsed text."""
     return extract_matches(*read_pages(spark, data_dir), Output.at(spark, output_dir, "match-table"))

@@ -14,11 +14,10 @@ from formbook.models.softmax import SOFTMAX_FEATURES, SOFTMAX_INPUTS, SoftmaxFea
 from formbook.operators.splits import in_train
 from formbook.operators.team_ids import fit_team_ids, with_team_ids
 from formbook.operators.training_tables import split_features, walk_forward_features
-from formbook.plans.pages import read_pages
 from formbook.runtime import materialize, run_together
 from formbook.schema import PROBABILITY_COLUMNS, TEAM_COLUMNS
 from formbook.sources.output import Output
-from formbook.sources.tables import read_table
+from formbook.sources.tables import read_pages, read_table
 
 
 def softmax_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ PREVIEW_ROWS = 30
 
 def clean_chances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Repair the three outcome percentages of every scraped row to sum to 100, and say why."""
-    cleaned = clean_files(_rows_to_parse(spark, data_dir), Output.at(spark, output_dir, "clean-chances"))
+    cleaned = clean_files(_rows(spark, data_dir), Output.at(spark, output_dir, "clean-chances"))
     return cleaned.select(*FILE_AND_LINE, "match_id", *CHANCE_COLUMNS, "reason")
 
 
@@ -27,7 +27,7 @@ def chance_repair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chance_repair_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first thirty repairs of each source file, with the percentages before and after."""
-    first = chances.first_repairs(chances.with_repairs(_rows_to_parse(spark, data_dir)), PREVIEW_ROWS)
+    first = chances.first_repairs(chances.with_repairs(_rows(spark, data_dir)), PREVIEW_ROWS)
     return first.select("source_file", "place", "line_no", "reason", *chances.BEFORE_COLUMNS, *chances.AFTER_COLUMNS)
 
 
@@ -40,7 +40,7 @@ def draw_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the ids and statistics of scraped rows to numbers, counting the cells that cannot be read."""
-    return profile.typed_rows(_rows_to_parse(spark, data_dir), keep=FILE_AND_LINE)
+    return profile.typed_rows(spread(_rows(spark, data_dir), *FILE_AND_LINE), keep=FILE_AND_LINE)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def distinct_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the match ids that have several different rows, and count the statistics those disagree on."""
-    return dedupe.disputed_matches(materialize(dedupe.match_versions(_cells(spark, data_dir))))
+    return dedupe.disputed_matches(_rival_versions(spark, data_dir))
 
 
 def most_complete_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,7 +75,7 @@ def removed_duplicates_audit(spark: SparkSession, data_dir: str, output_dir: str
 
     They are written with all their cells to ``removed_duplicates``, which is left empty if none loses.
     """
-    merge = dedupe.merge_versions(materialize(dedupe.match_versions(_cells(spark, data_dir))))
+    merge = dedupe.merge_versions(materialize(_rival_versions(spark, data_dir)))
     removed = Output.at(spark, output_dir, "duplicates").table("removed_duplicates", merge.removed)
     return removed.select(*FILE_AND_LINE, "match_id", "completeness", "kept_file", "kept_line_no", "kept_completeness")
 
@@ -84,9 +84,9 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_matches")
 
 
-def _rows_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(_rows(spark, data_dir), *FILE_AND_LINE)
-
-
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows(spark, data_dir).select(*FILE_AND_LINE, *MATCH_CELLS)
+
+
+def _rival_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dedupe.match_versions(dedupe.rows_sharing_an_id(_cells(spark, data_dir)))

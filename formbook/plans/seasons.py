@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from formbook.jobs.merge import merge_season_files, report_season_merge, require_season_files
 from formbook.operators import season_files
+from formbook.runtime import single_row
 from formbook.schema import DETAIL_COLUMNS, MATCH_CELLS, MATCH_COLUMNS
 from formbook.sources.csv_files import read_archive_csv
 from formbook.sources.output import Output
@@ -20,7 +21,7 @@ def merge_seasons(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def merge_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Account for every record of the season files: as an exact copy, without id, outranked or kept."""
     counts = report_season_merge(_files(spark, data_dir), Output.at(spark, output_dir, "merge-report"))
-    return spark.range(1).select([F.lit(count).cast("bigint").alias(name) for name, count in counts.items()])
+    return single_row(spark, *[F.lit(count).cast("bigint").alias(name) for name, count in counts.items()])
 
 
 def season_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,8 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split matches by time after a single pass, keeping their order exactly and the shares nearly."""
-    return splits.split_by_time_roughly(_archive(spark, data_dir).select("match_id"))
+    ids = _archive(spark, data_dir).select("match_id")
+    return splits.split_at(ids, splits.estimate_split_ends(ids))
 
 
 def split_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:

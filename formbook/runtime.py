@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column operation is slow on wide feature tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run generates far more than the default of 100 classes, and many of them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -62,12 +64,15 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame, *identifying_columns: str) -> DataFrame:
-    """Give every core a share of a small input ahead of heavy per-row work; large ones stay as they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores, *identifying_columns)
+def single_row(spark: SparkSession, *columns: Column) -> DataFrame:
+    """Evaluate columns that read no table."""
+    return spark.sql("VALUES (0)").select(*columns)
+
+
+def spread(scan: DataFrame, *identifying_columns: str, waves: int = 1) -> DataFrame:
+    """Share out an input evenly ahead of heavy per-row work, unless it has `waves` tasks for every core."""
+    cores, tasks = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan if tasks >= waves * cores else scan.repartition(max(cores, tasks), *identifying_columns)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:

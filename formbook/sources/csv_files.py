@@ -1,7 +1,6 @@
 """Read CSV files in the dialect that the jobs write, or as whole texts when their headers differ."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +8,14 @@ from pyspark.sql import functions as F
 from formbook.functions.csv_text import null_if_token
 from formbook.functions.text import column
 from formbook.schema import MATCH_COLUMNS, MATCH_SCHEMA
-from formbook.sources.files import require_path
+from formbook.sources.files import full_url, require_path
+from formbook.sources.tables import EVERY_FILE
 
 # Standard CSV: doubled quotes rather than backslashes, and every character of a cell kept.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -50,31 +51,37 @@ def read_archive_csv(
 
 
 def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file in a folder: ``file_name`` and the whole ``csv_text``."""
+    """One row per file below a folder: ``file_name``, its path from there, and the whole ``csv_text``."""
     require_path(spark, folder, "folder of CSV files")
-    texts = spark.read.text(str(folder), wholetext=True)
+    file_name = _path_below(spark, folder)
+    texts = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
+    files = texts.selectExpr("_metadata.file_path AS url", "value").select(file_name, "value")
+
     # Scans skip files of no length. The listing that Spark made for the scan still has them.
-    listed = [(unquote(path.rpartition("/")[2]),) for path in texts.inputFiles()]
-    files = texts.select(_file_name(), F.col("value").alias("csv_text"))
-    scanned = spark.read.format("binaryFile").load(str(folder)).where("length > 0").select(_file_name())
-    empty = spark.createDataFrame(listed, "file_name string").join(scanned, "file_name", "left_anti")
-    return files.unionByName(empty.withColumn("csv_text", F.lit("")))
+    listed = spark.createDataFrame([(url,) for url in texts.inputFiles()], "url string").select(file_name)
+    sized = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True).where("length > 0")
+    empty = listed.subtract(sized.selectExpr("_metadata.file_path AS url").select(file_name))
+    return files.union(empty.withColumn("value", F.lit(""))).toDF("file_name", "csv_text")
 
 
 def stream_file_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The rows of `read_file_folder` as a stream that takes in each new file once."""
+    """The non-empty files of `read_file_folder` as a stream that takes in each new one once."""
     require_path(spark, folder, "folder of CSV files")
-    texts = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(str(folder), wholetext=True)
-    return texts.select(_file_name(), F.col("value").alias("csv_text"))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **EVERY_FILE)
+    texts = reader.text(str(folder), wholetext=True, recursiveFileLookup=True)
+    return texts.selectExpr("_metadata.file_path AS url", "value AS csv_text").select(
+        _path_below(spark, folder), "csv_text"
+    )
 
 
-def folder_name(text: Column | str) -> Column:
-    """`text` itself if any file system takes it as a name, else a readable part of it and its hash."""
-    text = F.col(text) if isinstance(text, str) else text
-    readable = F.left(F.regexp_replace(text, r"[^\w.-]", "_"), F.lit(60))
-    return F.when(text.rlike(r"\A[\w.-]{1,100}\z"), text).otherwise(F.concat_ws("-", readable, F.md5(text)))
+def folder_name(text: Column) -> Column:
+    """`text` itself if any file system takes it as a name, else its hash and a readable part of it."""
+    readable = F.right(F.regexp_replace(text, r"[^\w.-]", "_"), F.lit(60))
+    return F.when(text.rlike(r"\A[\w.-]{1,100}\z"), text).otherwise(F.concat_ws("-", F.md5(text), readable))
 
 
-def _file_name() -> Column:
-    """Spark gives the name URL-encoded, but with plus signs left as they are."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+def _path_below(spark: SparkSession, folder: str) -> Column:
+    """``file_name`` from a file's ``url``, which is percent-encoded but leaves plus signs as they are."""
+    depth = len([part for part in full_url(spark, folder).split("/") if part])
+    relative = F.regexp_replace("url", rf"\A(?:[^/]++/++){{{depth}}}", "")
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name")

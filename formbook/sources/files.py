@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_url(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme, and made absolute."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def require_path(spark: SparkSession, path: str, what: str) -> None:
     """Raise `InputError` unless `path` exists."""
     if not exists(spark, path):

@@ -39,7 +39,7 @@ class Output:
 
     def claim(self, name: str) -> str:
         """The path for a result, refused if it holds something that no job of this library put there."""
-        note = self.path(f"_{name}.formbook")
+        note = self.path(f".{name}.formbook")
         if not files.exists(self.spark, note):
             if files.exists(self.spark, self.path(name)):
                 raise InputError(f"{self.path(name)} exists and is no earlier result; choose another folder")

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formbook.sources.files import child, require_path
 
+# By default a file stream passes over files whose time stamp is a week behind the newest it has seen.
+EVERY_FILE = {"maxFileAge": "36500d"}
+
 
 def read_parquet(spark: SparkSession, path: str, what: str = "table") -> DataFrame:
     require_path(spark, path, what)
@@ -14,6 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, child(data_dir, f"{name}.parquet"), f"table {name}")
 
 
+def read_pages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The league, team and match page tables."""
+    return [read_table(spark, data_dir, name) for name in ("league_pages", "team_pages", "match_pages")]
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int = 1000
 ) -> DataFrame:
@@ -21,4 +29,4 @@ def stream_table(
     require_path(spark, child(data_dir, f"{name}.parquet"), f"table {name}")
     # A file stream takes a folder or a pattern. As a pattern, the name also works for a single file.
     pattern = child(data_dir, f"{{{name}.parquet}}")
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, **EVERY_FILE).parquet(pattern)

@@ -38,9 +38,9 @@ def read_team_map(spark: SparkSession, path: str) -> DataFrame:
     """Load ``team`` and ``team_id``. Reading fails on a file whose three views disagree."""
     require_path(spark, path, "team id map")
     views = spark.read.json(str(path), schema=_VIEWS, multiLine=True, mode="FAILFAST")
-    agree = F.expr(
-        "classes = map_values(id_to_team) AND classes = map_keys(team_to_id)"
-        " AND map_keys(id_to_team) = CAST(map_values(team_to_id) AS array<string>)"
-    )
+    pairs = "sort_array(CAST(arrays_zip({}, {}) AS array<struct<team_id:bigint,team:string>>))"
+    by_id = F.expr(pairs.format("map_keys(id_to_team)", "map_values(id_to_team)"))
+    by_team = F.expr(pairs.format("map_values(team_to_id)", "map_keys(team_to_id)"))
+    agree = (by_id == by_team) & (by_id["team"] == F.col("classes"))
     checked = F.when(agree, F.col("team_to_id")).otherwise(F.raise_error(F.lit(f"views disagree in {path}")))
     return views.select(F.explode(checked).alias("team", "team_id"))

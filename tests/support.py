@@ -2,14 +2,18 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 TOLERANCE = 1e-9
+Rows = DataFrame | Iterable[Sequence]
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -21,12 +25,23 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def make_table(spark: SparkSession, rows: Iterable[Sequence | Mapping], schema: str) -> DataFrame:
+    """A table from tuples, or from dictionaries that name only the columns which aren't null."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [row if isinstance(row, Mapping) else dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema)
+
+
+def stored_rows(data_dir: str | Path, name: str) -> list[dict]:
+    return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*[values.to_pylist() for values in table.columns]))
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], tolerance: float = TOLERANCE) -> None:
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = TOLERANCE) -> None:
     left, right = (
         sorted(tuples(rows) if isinstance(rows, DataFrame) else map(tuple, rows), key=_sort_key)
         for rows in (actual, expected)
