@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from formbook.functions.text import column, text_key
 from formbook.operators.lookup import Lookup
 from formbook.runtime import materialize
-from formbook.schema import STAT_COLUMNS
+from formbook.schema import STAT_COLUMNS, TEAM_COLUMNS
 
 # The two columns that identify a scraped row, in the order in which they break ties.
 FILE_AND_LINE = ("source_file", "line_no")
@@ -42,6 +42,14 @@ def rows_without_id(rows: DataFrame) -> DataFrame:
     return rows.where(text_key("match_id").isNull())
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Per trimmed id, the earliest scraped row with its ``first_day``, and the number of all ``sightings``."""
+    seen = rows.select(text_key("match_id").alias("match_id"), "scraped_at", *FILE_AND_LINE, *TEAM_COLUMNS)
+    earliest = [F.col(name) for name in ("scraped_at", *FILE_AND_LINE)]
+    first = best_per_key(seen.where("match_id IS NOT NULL"), ["match_id"], earliest, F.count("*").alias("sightings"))
+    return first.selectExpr("match_id", *FILE_AND_LINE, *TEAM_COLUMNS, "date(scraped_at) AS first_day", "sightings")
+
+
 def drop_exact_copies(rows: DataFrame, line: str = "line_no") -> DataFrame:
     """One row for all that are equal apart from `line`, with the lowest `line` and their number of ``copies``."""
     cells = [column(name) for name in rows.columns if name != line]

@@ -1,5 +1,7 @@
 """Check outside forecasts, and two simple rules, against the results of played matches."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from formbook.operators.sides import pair_sides, side_order, team_sides
 from formbook.operators.splits import in_train, split_by_time
 from formbook.operators.windows import over_previous_rows
 from formbook.runtime import local_copy
-from formbook.schema import AWAY_WIN, RESULTS
+from formbook.schema import RESULTS
 
 
 def known_results(matches: DataFrame) -> Lookup:
@@ -49,12 +51,15 @@ def rule_accuracy(matches: DataFrame, history: int = 5) -> DataFrame:
     labelled = split_by_time(matches).withColumn("result", match_result())
     sides = team_sides(labelled, ["split", "result"])
     recent = over_previous_rows(sides, ["team"], side_order(), history, {"wins": F.sum("win_flag")})
-    paired = pair_sides(recent.where("result IS NOT NULL").fillna(0, ["wins"]), ["wins"], ["match_id", "split", "result"])
+    scored = recent.where("result IS NOT NULL").fillna(0, ["wins"])
+    paired = pair_sides(scored, ["wins"], ["match_id", "split", "result"])
     form_call = result_of(F.col("home_wins"), F.col("away_wins")).alias("form")
     tallies = local_copy(paired.groupBy("split", "result", form_call).count())
 
-    commonest = tallies.where(in_train()).groupBy("result").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "result").first()
-    calls = tallies.withColumn("majority", F.lit(commonest.result if commonest else AWAY_WIN))
+    train_counts = Counter()
+    for result, count in tallies.where(in_train()).select("result", "count").collect():
+        train_counts[result] += count
+    calls = tallies.withColumn("majority", F.lit(max(RESULTS, key=lambda result: train_counts[result])))
     return (
         calls.unpivot(["split", "result", "count"], ["majority", "form"], "baseline", "predicted")
         .groupBy("baseline", "split")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formbook.operators.lookup import Lookup
 from formbook.operators.ranks import medians, stack_columns, unstack_columns
-from formbook.settings import MAX_GROUP_ROWS
+from formbook.settings import MAX_MEDIAN_ROWS
 
 
 def learn_medians(
@@ -27,7 +27,7 @@ def learn_medians(
     # Bins hardly condense a small group, so those that fit in a task take Spark's own median.
     frame = frame.select(*by, *columns)
     sizes = frame.groupBy(*by).count()
-    large = Lookup.compute(sizes.where(F.col("count") > MAX_GROUP_ROWS.read(frame.sparkSession)).drop("count"), by)
+    large = Lookup.compute(sizes.where(F.col("count") > MAX_MEDIAN_ROWS.read(frame.sparkSession)).drop("count"), by)
     if large.table.isEmpty():
         return Lookup.compute(in_memory(frame), by)
     small_groups = in_memory(large.attach(frame, "left_anti"))

@@ -1,7 +1,7 @@
 """Put per-key values beside many rows, whatever the size of the key table and the skew of the rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from formbook.operators.skew import hot_rows
 from formbook.runtime import materialize, single_row, task_count
 from formbook.settings import MAX_BROADCAST_BYTES
 
-MAX_SALTS = 1024
+MAX_SALTS = 4096
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,8 @@ class Lookup:
     is_small: bool
     constants: tuple[Column, ...] = ()
     """The values of the one row of a table without keys."""
+    is_hot: Column | None = None
+    """Which keys the rows to be joined have very often, if that is known already."""
 
     @classmethod
     def of(cls, table: DataFrame, on: Sequence[str]) -> "Lookup":
@@ -43,28 +45,29 @@ class Lookup:
 
     def view(self, table: DataFrame, on: Sequence[str] | None = None) -> "Lookup":
         """Reuse the measurement for a keyed table of about the same size, such as a renamed or filtered copy."""
-        return Lookup(table, tuple(on or self.on), self.is_small)
+        return replace(self, table=table) if on is None else Lookup(table, tuple(on), self.is_small)
+
+    def expecting(self, rows: DataFrame) -> "Lookup":
+        """Take the hot keys from `rows`, so that `attach` need not sample a costlier table with the same keys."""
+        return self if self.is_small else replace(self, is_hot=hot_rows(rows, self.on))
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join the table to `rows`: as constants, by broadcast if it is small, or else by a salted shuffle."""
+        """Left, inner or anti join `rows` to the table: by broadcast if it is small, else by a salted shuffle."""
         if not self.on:
             return rows.select("*", *self.constants)
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(self.on), how)
-        return salted_join(rows, self.table, self.on, hot_rows(rows, self.on), how)
+        is_hot = hot_rows(rows, self.on) if self.is_hot is None else self.is_hot
+        return _salted_join(rows, self.table, self.on, is_hot, how)
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], is_hot: Column | None, how: str = "left"
-) -> DataFrame:
-    """A left, inner or anti shuffle join that spreads the rows of hot keys over many tasks.
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], is_hot: Column, how: str) -> DataFrame:
+    """Spread the rows of hot keys over many tasks, and repeat the table's row for such a key in each.
 
-    The table's row for a hot key is repeated once per salt. A row's salt follows from its partition, so a
-    retried task sends it to the same place, and even identical rows are spread.
+    A row's salt follows from its partition, so a retried task sends it to the same place, and even
+    identical rows are spread.
     """
-    if is_hot is None:
-        return rows.join(table, list(on), how)
-    salts = F.when(is_hot, min(MAX_SALTS, 4 * task_count(rows.sparkSession))).otherwise(1).cast("bigint")
+    salts = F.when(is_hot, min(MAX_SALTS, 4 * task_count(rows.sparkSession))).otherwise(1)
     # Equal keys hash alike only if they have the same type on both sides.
     table = table.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in on})
     return (

@@ -46,11 +46,11 @@ class Slices:
         return rows.drop("_cuts", "_place")
 
 
-def hot_rows(frame: DataFrame, by: Sequence[str]) -> Column | None:
-    """A condition on the `by` columns that holds for the hot groups of `frame`; None if there are none."""
+def hot_rows(frame: DataFrame, by: Sequence[str]) -> Column:
+    """A condition on the `by` columns that holds for the hot groups of `frame`."""
     sampled = _sample_hot_groups(frame, by, order=())
     groups = [row.group for row in sampled.select("group").collect()] if sampled is not None else []
-    return _group_hash(by).isin(groups) if groups else None
+    return _group_hash(by).isin(groups) if groups else F.lit(False)
 
 
 def find_slices(frame: DataFrame, by: Sequence[str], order: Sequence[Column]) -> Slices | None:

@@ -13,10 +13,12 @@ PASSES_PER_CHECKPOINT = 4
 
 def win_shares(matches: DataFrame) -> DataFrame:
     """Per team, matches ``played``, ``wins``, their ratio ``strength`` and whether it ``has_hosted``."""
-    totals = _counted_sides(matches).groupBy("team").agg(
-        F.sum("counts").alias("played"), F.sum("won").alias("wins"), F.expr("max(is_home) = 1 AS has_hosted")
+    return (
+        _counted_sides(matches)
+        .groupBy("team")
+        .agg(F.sum("counts").alias("played"), F.sum("won").alias("wins"), F.expr("max(is_home) = 1 AS has_hosted"))
+        .withColumn("strength", F.expr("wins / played"))
     )
-    return totals.withColumn("strength", F.expr("wins / played"))
 
 
 def win_shares_to_date(matches: DataFrame) -> DataFrame:
@@ -41,14 +43,14 @@ def adjusted_ratings(matches: DataFrame, passes: int = 20, shrinkage: float = 5.
         .groupBy("team", "opponent")
         .agg(F.count("*").alias("meetings"), F.sum("gd").alias("margin"))
     )
-    played = F.sum("meetings")
-    totals = (played.alias("played"), (F.expr("sum(margin + meetings * rating)") / (played + shrinkage)).alias("rating"))
+    played, credit = F.sum("meetings"), F.expr("sum(margin + meetings * rating)")
+    totals = (played.alias("played"), (credit / (played + shrinkage)).alias("rating"))
 
-    start = Lookup.compute(pairings.select("team").distinct().withColumn("rating", F.lit(0.0)), ["team"])
-    ratings = previous = start.table
+    ratings = previous = materialize(pairings.select("team").distinct().withColumn("rating", F.lit(0.0)))
+    opponents = Lookup.of(ratings.withColumnRenamed("team", "opponent"), ["opponent"]).expecting(pairings)
     for remaining in reversed(range(passes)):
         previous = materialize(ratings) if remaining % PASSES_PER_CHECKPOINT == 0 else ratings
-        opponents = start.view(previous.selectExpr("team AS opponent", "rating"), ["opponent"])
+        opponents = opponents.view(previous.selectExpr("team AS opponent", "rating"))
         ratings = opponents.attach(pairings, "inner").groupBy("team").agg(*totals)
     return ratings.join(previous.selectExpr("team", "rating AS earlier"), "team").selectExpr(
         "team", "played", "rating", "abs(rating - earlier) AS last_change"

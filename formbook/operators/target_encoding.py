@@ -39,26 +39,23 @@ class TeamEncodings:
         shares = [f"2 * sum(if(side = '{side}', wins, 0)) / sum(played) AS {side}_share" for side in SIDES]
         shares.append("sum(draws) / sum(played) AS draw_share")
         priors = Lookup.compute(records.groupBy(*by).agg(*map(F.expr, shares)), by)
-        weight = f"double({smoothing})"
-        teams = (
-            priors.attach(records)
-            .selectExpr(*records.columns, "if(side = 'home', home_share, away_share) AS prior_win", "draw_share AS prior_draw")
-            .selectExpr(
-                "*",
-                f"(wins + {weight} * prior_win) / (played + {weight}) AS enc_win",
-                f"(draws + {weight} * prior_draw) / (played + {weight}) AS enc_draw",
-            )
+        teams = priors.attach(records).selectExpr(
+            *records.columns, "if(side = 'home', home_share, away_share) AS prior_win", "draw_share AS prior_draw"
         )
+        for outcome in ("win", "draw"):
+            smoothed = (F.col(f"{outcome}s") + smoothing * F.col(f"prior_{outcome}")) / (F.col("played") + smoothing)
+            teams = teams.withColumn(f"enc_{outcome}", smoothed)
         return cls(Lookup.of(teams, [*by, "side", "team"]), priors)
 
     def apply(self, matches: DataFrame) -> DataFrame:
         """Add the `ENCODED_FEATURES`. A team never seen on a side takes that side's overall rates."""
         by = self.priors.on
-        encoded = self.priors.attach(with_named_teams(matches))
+        encoded = named = with_named_teams(matches)
+        fallbacks = {}
         for side in SIDES:
             team, win, draw = f"teams_{side}", f"{side}_enc_{side}win", f"{side}_enc_draw"
             rates = self.teams.table.where(F.col("side") == side)
             rates = rates.selectExpr(*by, f"team AS {team}", f"enc_win AS {win}", f"enc_draw AS {draw}")
-            fallbacks = {win: F.coalesce(win, f"{side}_share"), draw: F.coalesce(draw, "draw_share")}
-            encoded = self.teams.view(rates, [*by, team]).attach(encoded).withColumns(fallbacks)
-        return encoded.drop("home_share", "away_share", "draw_share")
+            encoded = self.teams.view(rates, [*by, team]).expecting(named).attach(encoded)
+            fallbacks |= {win: F.coalesce(win, f"{side}_share"), draw: F.coalesce(draw, "draw_share")}
+        return self.priors.attach(encoded).withColumns(fallbacks).drop("home_share", "away_share", "draw_share")

@@ -1,11 +1,14 @@
 """Labelled, split feature tables built straight from typed matches, with no files in between."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formbook.errors import InputError
 from formbook.functions.outcomes import match_result
 from formbook.operators.chances import LARGEST_FRACTION, with_probabilities
 from formbook.operators.form import DEFAULT_FORM, FormSettings, finish_features, form_features, paired_form
@@ -13,6 +16,8 @@ from formbook.operators.splits import find_split_ends, in_train, split_at, split
 from formbook.runtime import materialize, run_together
 from formbook.schema import SIDES, TEAM_COLUMNS, TEST, TRAIN
 
+MAX_SEASONS = 10_000
+
 
 def split_features(matches: DataFrame, settings: FormSettings = DEFAULT_FORM, by: Sequence[str] = ()) -> DataFrame:
     """Teams, ``split``, ``result`` and gapless form features, with each `by` group on its own."""
@@ -40,10 +45,11 @@ def walk_forward_features(matches: DataFrame, settings: FormSettings = DEFAULT_F
     """
     labels = matches.select("match_id", "season", match_result().alias("result"), *TEAM_COLUMNS)
     tables = []
-    for seasons in _test_seasons_by_unit(matches) or [[0]]:
-        probabilities = with_probabilities(matches, learn_on=F.col("season") < seasons[0])
+    for seasons in _test_seasons_by_unit(matches) or [[]]:
+        probabilities = with_probabilities(matches, learn_on=F.col("season") < min(seasons, default=0))
         paired = materialize(labels.join(paired_form(probabilities, settings), "match_id"))
-        tables.append(paired.withColumn("test_season", F.explode(F.lit(seasons))).where("season <= test_season"))
+        test_season = F.explode(F.lit(seasons).cast("array<int>"))
+        tables.append(paired.withColumn("test_season", test_season).where("season <= test_season"))
     split = F.when(F.col("season") < F.col("test_season"), TRAIN).otherwise(TEST)
     trials = reduce(DataFrame.unionByName, tables).withColumn("split", split)
     return finish_features(trials, settings, ["test_season"], in_train()).table
@@ -51,12 +57,12 @@ def walk_forward_features(matches: DataFrame, settings: FormSettings = DEFAULT_F
 
 def _test_seasons_by_unit(matches: DataFrame) -> list[list[int]]:
     """All seasons but the first, grouped by whether each side's earlier chances are percentages."""
-    earlier = Window.orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
-    seasons = matches.groupBy("season").agg(*[F.max(f"chances_{side}").alias(side) for side in SIDES])
-    units = seasons.select(
-        "season",
-        F.count("*").over(earlier).alias("earlier_seasons"),
-        *[(F.max(side).over(earlier) > LARGEST_FRACTION).alias(side) for side in SIDES],
-    )
-    groups = units.where("earlier_seasons > 0").groupBy(*SIDES).agg(F.collect_list("season").alias("seasons"))
-    return sorted(sorted(group.seasons) for group in groups.collect())
+    in_percent = [F.max(f"chances_{side}") > LARGEST_FRACTION for side in SIDES]
+    seasons = matches.groupBy("season").agg(*in_percent).orderBy("season").take(MAX_SEASONS + 1)
+    if len(seasons) > MAX_SEASONS:
+        raise InputError(f"season has over {MAX_SEASONS} different values, so it cannot be a year")
+    groups, unit = defaultdict(list), (False, False)
+    for (_, home, away), following in pairwise(seasons):
+        unit = (unit[0] or bool(home), unit[1] or bool(away))
+        groups[unit].append(following.season)
+    return list(groups.values())

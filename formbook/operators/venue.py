@@ -51,8 +51,9 @@ def venue_features(matches: DataFrame, history: int = 5) -> DataFrame:
     """
     numbered = with_position(materialize(win_shares(matches)), "team_id", [F.col("team")])
     teams = Lookup.compute(numbered.select("team", "team_id", "strength", "has_hosted"), ["team"])
-    rolled = venue_form(team_sides(matches.withColumn("result", lenient_result()), ["result"]), history)
-    sides = teams.attach(rolled).selectExpr(
+    sides = team_sides(matches.withColumn("result", lenient_result()), ["result"])
+    with_teams = teams.expecting(sides).attach(venue_form(sides, history))
+    described = with_teams.selectExpr(
         "match_id",
         "is_home",
         "result",
@@ -60,7 +61,7 @@ def venue_features(matches: DataFrame, history: int = 5) -> DataFrame:
         f"if(has_hosted, form, double({NEUTRAL_FORM})) AS form",
         *[f"if(has_hosted, {name}, NULL) AS {name}" for name in (*ROLLING_COLUMNS, "strength")],
     )
-    paired = pair_sides(sides, ["team", "form", "strength", *ROLLING_COLUMNS], ["match_id", "result"])
+    paired = pair_sides(described, ["team", "form", "strength", *ROLLING_COLUMNS], ["match_id", "result"])
     paired = paired.withColumnsRenamed(
         {f"{side}_{name}": f"{name}_{side}" for name in ROLLING_COLUMNS for side in SIDES}
     )

@@ -35,7 +35,7 @@ def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast once, however often it was delivered, with the result of its match."""
     calls = read_table(spark, data_dir, "forecasts").select("forecast_id", "match_id", "forecaster", "predicted")
     results = forecasts.known_results(read_table(spark, data_dir, "match_archive"))
-    return forecasts.with_results(calls.distinct(), results)
+    return forecasts.with_results(calls.distinct(), results.expecting(calls))
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:

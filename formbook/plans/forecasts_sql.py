@@ -53,7 +53,8 @@ BASELINE_ACCURACY = f"""
     scored AS (
         SELECT match_id, split, result, sign(sum(if(is_home = 1, wins, -wins))) + 1 AS by_form
         FROM recent WHERE result IS NOT NULL GROUP BY ALL),
-    commonest AS (SELECT result FROM scored WHERE split = 'train' GROUP BY result ORDER BY count(*) DESC, result LIMIT 1),
+    commonest AS (
+        SELECT result FROM scored WHERE split = 'train' GROUP BY result ORDER BY count(*) DESC, result LIMIT 1),
     calls AS (
         SELECT 'form' AS baseline, split, result = by_form AS correct FROM scored
         UNION ALL SELECT 'majority', split, result = coalesce((SELECT result FROM commonest), 0) FROM scored)

@@ -1,7 +1,6 @@
 """Queries on the recent form and long-run strength of teams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formbook.jobs.features import add_form_features, prepare_venue_table
 from formbook.operators import form, shrinkage, strength, training_tables, venue
@@ -119,4 +118,4 @@ def _rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_priors(found: DataFrame) -> DataFrame:
-    return name_positions(found, "stat", FORM_STATS).select("stat", "n_values", F.col("median").alias("prior")).fillna(0)
+    return name_positions(found, "stat", FORM_STATS).withColumnRenamed("median", "prior").fillna(0)

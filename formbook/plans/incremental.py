@@ -5,7 +5,6 @@ the same ``output_dir``, it takes in only what has been added since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formbook import schema
 from formbook.jobs.updates import refresh_form, store_archive, upsert_matches
@@ -55,9 +54,7 @@ def stream_clean_chances(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_first_seen_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the first sighting of every match among the scraped rows, and count all its sightings."""
     rows = stream_table(spark, data_dir, "raw_matches", schema.RAW_MATCH_SCHEMA)
-    first = follow_first_sightings(rows, Output.at(spark, output_dir, "live-sightings")).result()
-    first_day = F.col("scraped_at").cast("date").alias("first_day")
-    return first.select("match_id", "source_file", "line_no", *schema.TEAM_COLUMNS, first_day, "sightings")
+    return follow_first_sightings(rows, Output.at(spark, output_dir, "live-sightings")).result()
 
 
 def stream_team_form(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

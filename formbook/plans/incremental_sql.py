@@ -1,9 +1,9 @@
 """What the stored tables hold once all updates and stream rows are in, stated in DuckDB SQL."""
 
-from formbook.plans.common_sql import COMPLETENESS, TEXT_ID, each
+from formbook.plans.common_sql import COMPLETENESS, each
 from formbook.plans.forecasts_sql import CHECKED_FORECASTS
 from formbook.plans.form_sql import rolled, sides
-from formbook.plans.scraped_sql import CLEANED_ROWS
+from formbook.plans.scraped_sql import CLEANED_ROWS, FIRST_SEEN_MATCHES
 from formbook.schema import CHANCE_PARTS, MATCH_COLUMNS, SIDE_STATS
 
 UPSERT_MATCH_UPDATES = f"""
@@ -21,11 +21,7 @@ STREAM_CLEAN_CHANCES = f"""
         {each("avg(chances_#) AS mean_#", CHANCE_PARTS)}
     FROM ({CLEANED_ROWS}) GROUP BY ALL"""
 
-STREAM_FIRST_SEEN_MATCHES = f"""
-    SELECT match_id, source_file, line_no, teams_home, teams_away, scraped_at::DATE AS first_day,
-        count(*) OVER (PARTITION BY match_id) AS sightings
-    FROM (SELECT * REPLACE ({TEXT_ID} AS match_id) FROM raw_matches) WHERE match_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY scraped_at, source_file, line_no) = 1"""
+STREAM_FIRST_SEEN_MATCHES = FIRST_SEEN_MATCHES
 
 STREAM_TEAM_FORM = f"""
     SELECT team, count(*) AS n_sides, max(match_id) AS last_match_id,

@@ -11,6 +11,7 @@ from formbook.jobs.workflow import FROM_PAGES, run_stages
 from formbook.models.boosting import BoostedModel
 from formbook.models.data import MODEL_FORM, TREE_FEATURES, TrainingData
 from formbook.models.softmax import SOFTMAX_FEATURES, SOFTMAX_INPUTS, SoftmaxFeatures, SoftmaxModel
+from formbook.operators.metrics import class_report, confusion_counts
 from formbook.operators.splits import in_train
 from formbook.operators.team_ids import fit_team_ids, with_team_ids
 from formbook.operators.training_tables import split_features, walk_forward_features
@@ -32,6 +33,13 @@ def softmax_baseline(spark: SparkSession, data_dir: str, output_dir: str | None
     return train.train_softmax(_softmax_data(spark, data_dir), Output.at(spark, output_dir, "softmax")).predictions
 
 
+def softmax_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the softmax model's precision, recall, F1 and support per result on the validation and test sets."""
+    data = _softmax_data(spark, data_dir)
+    predicted = SoftmaxModel.fit(data.train).predict(data.held_out)
+    return class_report(confusion_counts(predicted, ["split"]), ["split"])
+
+
 def softmax_top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the twelve strongest features of the softmax model for each result."""
     return SoftmaxModel.fit(_softmax_data(spark, data_dir).train).top_coefficients()

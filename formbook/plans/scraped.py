@@ -53,6 +53,11 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.monthly_distinct_estimates(_rows(spark, data_dir))
 
 
+def first_seen_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the row in which the crawl first met each match, and count how often it met the match in all."""
+    return dedupe.first_sightings(_rows(spark, data_dir))
+
+
 def distinct_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of the rows that a file repeats exactly, with their number of copies."""
     return dedupe.drop_exact_copies(_cells(spark, data_dir)).select(*FILE_AND_LINE, *MATCH_CELLS, "copies")

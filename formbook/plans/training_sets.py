@@ -61,7 +61,8 @@ def raw_rows_to_splits(
     """
     output = Output.at(spark, output_dir, "rows-to-splits")
     table = run_stages(FROM_SCRAPED_ROWS, lambda: read_table(spark, data_dir, "raw_matches"), output, stage)
-    return table if stage else table.select("match_id", *TEAM_ID_COLUMNS, "split", "result", *DEFAULT_FORM.feature_columns)
+    columns = ("match_id", *TEAM_ID_COLUMNS, "split", "result", *DEFAULT_FORM.feature_columns)
+    return table if stage else table.select(*columns)
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:

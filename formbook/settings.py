@@ -18,5 +18,7 @@ class Limit:
 MAX_BROADCAST_BYTES = Limit("spark.formbook.maxBroadcastBytes", 32 * 1024 * 1024)
 # The size below which cutting a hot group any further doesn't pay.
 MIN_SLICE_ROWS = Limit("spark.formbook.minSliceRows", 1000)
-# The most rows of one group that a task holds in memory, for a median or for a model fit.
+# The largest group whose medians are taken in memory. A task works on up to 128 such groups at once.
+MAX_MEDIAN_ROWS = Limit("spark.formbook.maxMedianRows", 5000)
+# The most rows of one group that a single task ranks, or fits a model to.
 MAX_GROUP_ROWS = Limit("spark.formbook.maxGroupRows", 100_000)

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.functions.text import text_key
 from formbook.operators.crawl import MATCH_URL, latest_fetch_first, parse_match_pages, standard_cells
-from formbook.operators.dedupe import FILE_AND_LINE, best_per_key, keep_most_complete, rows_without_id
+from formbook.operators.dedupe import best_per_key, first_sightings, keep_most_complete, rows_without_id
 from formbook.operators.season_files import FILE_AND_RECORD, match_records, split_season_files
 from formbook.runtime import materialize
-from formbook.schema import TEAM_COLUMNS
 from formbook.sources.output import Output
 from formbook.streaming.sink import Batch, LiveTable, keep_current
 
@@ -29,7 +27,7 @@ def follow_match_pages(pages: DataFrame, output: Output, interval: str | None =
             .when(F.isnull("bars"), "no_data")
         )
         parsed = materialize(parse_match_pages(batch.rows).withColumn("reason", fault))
-        batch.append("unusable_pages", parsed.where("reason IS NOT NULL").select("page_id", "url", "fetched_at", "reason"))
+        batch.append("unusable_pages", parsed.where("reason IS NOT NULL").drop("bars", "n_records", "failed"))
         match_id = F.substr("url", F.lit(len(MATCH_URL) + 1)).alias("match_id")
         return latest(parsed.where("reason IS NULL").select(match_id, "page_id", *standard_cells()))
 
@@ -52,7 +50,4 @@ def follow_season_files(files: DataFrame, output: Output, interval: str | None =
 
 def follow_first_sightings(rows: DataFrame, output: Output, interval: str | None = None) -> LiveTable:
     """Keep the earliest scraped row of every match, whenever it arrives, and count its ``sightings``."""
-    sightings = rows.select(text_key("match_id").alias("match_id"), "scraped_at", *FILE_AND_LINE, *TEAM_COLUMNS)
-    earliest = [F.col(name) for name in ("scraped_at", *FILE_AND_LINE)]
-    first = best_per_key(sightings.where("match_id IS NOT NULL"), ["match_id"], earliest, F.count("*").alias("sightings"))
-    return keep_current(first, output, ["match_id"], lambda batch: batch.rows, None, interval)
+    return keep_current(first_sightings(rows), output, ["match_id"], lambda batch: batch.rows, None, interval)

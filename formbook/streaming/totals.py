@@ -37,14 +37,12 @@ def follow_chance_repairs(rows: DataFrame, output: Output, interval: str | None
 def follow_forecast_accuracy(
     forecasts: DataFrame, matches: DataFrame, output: Output, interval: str | None = None
 ) -> LiveTable:
-    """Keep each forecaster's weekly accuracy against the stored `matches`.
-
-    A forecast may be redelivered at any later time, so Spark's state store remembers every id.
-    """
+    """Keep each forecaster's weekly accuracy against the stored `matches`."""
     key, results = ["forecaster", "week_start"], known_results(matches)
 
     def add_up(parts: DataFrame) -> DataFrame:
-        return _sums(parts, key, ["n_forecasts", "scored", "hits"]).withColumn("accuracy", F.try_divide("hits", "scored"))
+        totals = _sums(parts, key, ["n_forecasts", "scored", "hits"])
+        return totals.withColumn("accuracy", F.try_divide("hits", "scored"))
 
     def score(batch: Batch) -> DataFrame:
         return add_up(
@@ -57,7 +55,18 @@ def follow_forecast_accuracy(
             )
         )
 
-    return keep_current(forecasts.dropDuplicates(["forecast_id"]), output, key, score, add_up, interval)
+    return keep_current(_first_deliveries(forecasts), output, key, score, add_up, interval)
+
+
+def _first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it, however much later it comes again.
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle. In a stream the current time
+    is that of the batch, and stays the same when the batch is replayed.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    deliveries = stamped.groupBy(*stream.columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_first"))
+    return deliveries.where("is_first").drop("is_first")
 
 
 def _sums(parts: DataFrame, key: list[str], amounts: list[str]) -> DataFrame:

@@ -11,7 +11,12 @@ from formbook.runtime import session_builder
 from formbook.schema import DETAIL_COLUMNS, MATCH_CELLS
 from formbook.sources.output import Output
 
-TINY_LIMITS = {settings.MAX_BROADCAST_BYTES: -1, settings.MIN_SLICE_ROWS: 2, settings.MAX_GROUP_ROWS: 60}
+TINY_LIMITS = {
+    settings.MAX_BROADCAST_BYTES: -1,
+    settings.MIN_SLICE_ROWS: 2,
+    settings.MAX_MEDIAN_ROWS: 60,
+    settings.MAX_GROUP_ROWS: 60,
+}
 
 
 @pytest.fixture(scope="session")

@@ -85,7 +85,8 @@ def test_encoding_orders_names_by_code_point_and_keeps_all_columns(spark, output
 
 
 def test_encoding_keeps_a_given_result_and_lists_headers_without_teams(spark, output):
-    games = make_table(spark, [("A", "B", result) for result in ("2.0", "1.5", "H")], "teams_home string, teams_away string, Result string")
+    rows = [("A", "B", result) for result in ("2.0", "1.5", "H")]
+    games = make_table(spark, rows, "teams_home string, teams_away string, Result string")
     assert_same_rows(encode_matches(games, output).select("result"), [(2,), (None,), (None,)])
     with pytest.raises(InputError, match="teams_home among the headers teams_away, result"):
         encode_matches(games.drop("teams_home"), output)

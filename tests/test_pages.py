@@ -76,7 +76,8 @@ def data_dir(medium_dir, tmp_path_factory):
             {"page_id": -place, "url": f"{SITE}/{kind}/Odd{place}{suffix}", "html": html, **shared}
             for place, html in enumerate([*odd, None])
         ]
-        pq.write_table(pa.concat_tables([stored, pa.Table.from_pylist(added, stored.schema)]), folder / f"{name}.parquet")
+        extended = pa.concat_tables([stored, pa.Table.from_pylist(added, stored.schema)])
+        pq.write_table(extended, folder / f"{name}.parquet")
     return str(folder)
 
 

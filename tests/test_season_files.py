@@ -25,22 +25,26 @@ from tests.brute_force import decimal
 from tests.support import assert_same_rows, make_table, stored_rows
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
+THREE_BLOCKS = "".join(f"m{n % 900},{n},7\n" for n in range(2 * RECORDS_PER_BLOCK + 1))
 ODD_FILES = {
     "empty_2020_clean.csv": "",
     "blank_2020_clean.csv": f"{BOM}\r\n\n",
     "header+only_2020_clean.csv": "match_id, XG_home ",
-    "a1999clean.csv b-2021-CLEAN.csv": f'{BOM}"Match ID",match_id,,Season,a.b\r\n\r\n1,2,3,4,5,6\r\n1,2,3,4,5\r\n1,9\r\n',
+    "a1999clean.csv b-2021-CLEAN.csv": "\r\n".join(
+        [f'{BOM}"Match ID",match_id,,Season,a.b', "", "1,2,3,4,5,6", "1,2,3,4,5", "1,9", ""]
+    ),
     "quoted_2022_clean.csv": 'match_id,teams_home,notes\n" 1 ","a ""b"", c","x\r\n\ny"\n""\n \n"NA",""""\n2,NA ,',
     "long_2022_clean.csv": 'match_id,notes,goal_h,away goals\n3,"' + 'a"",\n' * 20_000 + '",2%,1\n4,5" nail,1e0,+1',
     "typed_2023_clean.csv": "match_id,Result,big,huge\n5, 2.0," + "9" * 400 + ",1e999\n6,3,-1%,.5\n",
-    "many_2024_clean.csv": "match_id,fthg,ftag\n" + "".join(f"m{n % 900},{n},7\n" for n in range(2 * RECORDS_PER_BLOCK + 1)),
+    "many_2024_clean.csv": "match_id,fthg,ftag\n" + THREE_BLOCKS,
     "2024_clean.csv": "match_id\n1\n",
 }
 
 
 @pytest.fixture(scope="module")
 def files(medium_dir):
-    odd = [{"file_name": name, "modified_at": datetime(2024, 1, 1), "csv_text": text} for name, text in ODD_FILES.items()]
+    modified_at = datetime(2024, 1, 1)
+    odd = [{"file_name": name, "modified_at": modified_at, "csv_text": text} for name, text in ODD_FILES.items()]
     return stored_rows(medium_dir, "season_files") + odd
 
 
@@ -131,8 +135,8 @@ def test_merge_report(spark, data_dir, parsed, output):
     loaded = sum(len(file.records) for file in parsed)
     ids = Counter((file.standard(record)["match_id"] or "").strip() for file in parsed for record in set(file.records))
     distinct, without_id = ids.total(), ids.pop("")
-    duplicated = sum(count > 1 for count in ids.values())
-    expected = (len(parsed), loaded, distinct, loaded - distinct, without_id, duplicated, ids.total() - len(ids), len(ids))
+    duplicated, removed = sum(count > 1 for count in ids.values()), ids.total() - len(ids)
+    expected = (len(parsed), loaded, distinct, loaded - distinct, without_id, duplicated, removed, len(ids))
     assert_same_rows(seasons.merge_report(spark, data_dir, output.folder), [expected])
     report = report_text(output)
     assert all(part in report for part in (f"rows_loaded: {loaded}", "xpts_away", *[file.name for file in parsed]))

@@ -11,7 +11,7 @@ from formbook.models.data import FORM_FEATURES, TrainingData
 from formbook.models.grouped_softmax import fit_each_group
 from formbook.models.softmax import SOFTMAX_FEATURES, SoftmaxModel
 from formbook.plans import form_sql, predictions
-from formbook.schema import PROBABILITY_COLUMNS
+from formbook.schema import PROBABILITY_COLUMNS, RESULT_NAMES, TEAM_COLUMNS
 from formbook.sources.output import Output
 from formbook.sources.tables import read_table
 from tests.brute_force import softmax_chances, softmax_optimum
@@ -71,7 +71,13 @@ def test_baseline_predicts_at_the_optimum_and_reports_its_scores(baseline, plain
     assert report["dropped_without_result"]["train"] > 0
     assert report["scores"]["test"]["accuracy"] == (test.result == test.predicted).mean()
     assert report["scores"]["test"]["confusion_matrix"] == pd.crosstab(test.result, test.predicted).values.tolist()
-    assert list(report["scores"]["val"]["class_report"]) == ["Away Win", "Draw", "Home Win", "macro avg", "weighted avg"]
+    assert list(report["scores"]["val"]["class_report"]) == [*RESULT_NAMES, "macro avg", "weighted avg"]
+
+
+def test_class_report_table_equals_the_saved_report(spark, awkward_dir, baseline):
+    scores = read_report(baseline[1].folder)["scores"]
+    reported = [(name, label, *row.values()) for name in scores for label, row in scores[name]["class_report"].items()]
+    assert_same_rows(predictions.softmax_class_report(spark, awkward_dir), reported)
 
 
 def test_saved_model_lists_its_strongest_coefficients(baseline, plain):
@@ -104,7 +110,7 @@ def test_each_league_gets_its_own_optimum_or_is_listed_as_unfitted(spark, awkwar
     fitted = SoftmaxModel.load(output.within("model")).weights.table.select("league")
     unfitted = spark.read.parquet(output.path("unfitted_leagues")).select("league")
     assert not unfitted.isEmpty()
-    assert_same_rows(fitted.union(unfitted), read_table(spark, awkward_dir, "match_archive").select("league").distinct())
+    assert_same_rows(fitted.union(unfitted), tuples(run_sql("SELECT DISTINCT league FROM match_archive", awkward_dir)))
 
 
 def test_backtest_refits_before_each_season_even_if_the_unit_changes(spark, awkward_dir, tmp_path):
@@ -132,14 +138,14 @@ def test_a_group_spread_over_many_tasks_reaches_the_same_optimum(spark):
         weights = (size / (3 * np.bincount(results)))[results]
         rows += [(group, size, number, *row) for number, row in enumerate(zip(results, weights, *inputs.T))]
         optima[group] = softmax_optimum(inputs, results).T.ravel()
-    table = make_table(spark, rows, "part int, n_rows bigint, match_id bigint, result int, weight double, a double, b double")
-    fitted = dict(tuples(fit_each_group(table, ["a", "b"], ["part"], max_steps=100)))
+    columns = "part int, n_rows bigint, match_id bigint, result int, weight double, a double, b double"
+    fitted = dict(tuples(fit_each_group(make_table(spark, rows, columns), ["a", "b"], ["part"], max_steps=100)))
     assert fitted == {group: pytest.approx(optimum, abs=1e-6) for group, optimum in optima.items()}
 
 
 def test_constant_features_give_even_chances_and_a_missing_result_is_an_error(spark):
-    rows = spark.range(12).selectExpr("id AS match_id", "int(least(id, 2)) AS result", "'A' AS teams_home", "'B' AS teams_away")
-    rows = rows.withColumns(dict.fromkeys(FORM_FEATURES, F.lit(0.1)))
+    rows = spark.range(12).selectExpr("id AS match_id", "int(least(id, 2)) AS result")
+    rows = rows.withColumns(dict.fromkeys(FORM_FEATURES, F.lit(0.1)) | dict.fromkeys(TEAM_COLUMNS, F.lit("A")))
     assert_same_rows(SoftmaxModel.fit(rows).predict(rows).select(*PROBABILITY_COLUMNS), [[1 / 3] * 3] * 12, CLOSE)
     with pytest.raises(InputError, match="no Draw"):
         SoftmaxModel.fit(rows.where("result != 1"))

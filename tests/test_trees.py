@@ -79,7 +79,8 @@ def test_each_baseline_beats_guessing_and_is_compared_on_its_own_predictions(spa
         matrix = np.bincount(3 * rows.result + rows.predicted, minlength=9).reshape(3, 3)
         f1 = 2 * matrix.diagonal() / (matrix.sum(axis=0) + matrix.sum(axis=1))
         assert (scores.n_rows, scores.confusion) == (len(rows), matrix.ravel().tolist())
-        assert scores[-3:] == pytest.approx((matrix.trace() / len(rows), f1.mean(), f1 @ matrix.sum(axis=1) / len(rows)))
+        assert (scores.accuracy, scores.macro_f1) == pytest.approx((matrix.trace() / len(rows), f1.mean()))
+        assert scores.weighted_f1 == pytest.approx(np.average(f1, weights=matrix.sum(axis=1)))
 
 
 def test_boosting_stops_thirty_rounds_after_the_best_and_predicts_with_that_one(ensemble):
@@ -159,7 +160,8 @@ def test_boosting_learns_a_rule_without_the_test_set_and_survives_saving(puzzle,
     reloaded = BoostedModel.load(output.within("model")).predict(puzzle.held_out)
     assert_same_rows(reloaded.select(*train.LABELS, *PREDICTION_COLUMNS), run.predictions)
     without_test = TrainingData(puzzle.rows.where("split != 'test'"), puzzle.sizes, puzzle.dropped)
-    assert np.array(BoostedModel.fit(without_test, TREE_FEATURES, settings).curve) == pytest.approx(np.array(run.model.curve))
+    refitted = BoostedModel.fit(without_test, TREE_FEATURES, settings)
+    assert np.array(refitted.curve) == pytest.approx(np.array(run.model.curve))
 
 
 def test_a_boosted_split_is_the_best_of_all_cuts_and_its_leaves_are_newton_steps():

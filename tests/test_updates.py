@@ -12,7 +12,8 @@ UPDATE_SCHEMA = f"update_id bigint, {MATCH_SCHEMA}"
 
 
 def test_upsert_audits_every_loser_and_counts_the_changes(spark, output):
-    store_archive(make_table(spark, [{"match_id": number, "goals_home": 1} for number in (1, 2, 3)], MATCH_SCHEMA), output)
+    archive = [{"match_id": number, "goals_home": 1} for number in (1, 2, 3)]
+    store_archive(make_table(spark, archive, MATCH_SCHEMA), output)
     updates = [
         {"update_id": 10, "match_id": 1, "goals_home": 9},
         {"update_id": 12, "match_id": 2, "goals_home": 4, "goals_away": 4},
