@@ -5,8 +5,10 @@ step walks each page's tags in Python, one Arrow batch at a time.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -29,6 +31,17 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+# A div tag's closing slash and attributes, both None for any other markup, and the text that follows it.
+Tag = tuple[str | None, str | None, str]
+
+
+class Role(NamedTuple):
+    """What a div stands for."""
+
+    is_block: bool
+    is_bar: bool
+    cells: tuple[str, ...]
+
 
 def stat_bars(html: Column | str) -> Column:
     """A map from upper-cased bar title to the bar's ``home``, ``draw`` and ``away`` text.
@@ -41,53 +54,47 @@ def stat_bars(html: Column | str) -> Column:
 
 def _read_pages(pages: pa.Array) -> pa.Array:
     cells = pa.struct([(name, pa.string()) for name in ("home", "draw", "away")])
-    known_classes: dict[str, list[str]] = {}
-    bars = [_read_page(page.as_py() or "", known_classes) for page in pages]
-    return pa.array(bars, pa.map_(pa.string(), cells))
+    # Pages come from one template, so the same few tags recur.
+    role_of = lru_cache(maxsize=4096)(_role_of)
+    return pa.array([_read_page(page.as_py() or "", role_of) for page in pages], pa.map_(pa.string(), cells))
 
 
-def _read_page(html: str, known_classes: dict[str, list[str]]) -> dict[str, tuple] | None:
-    tags = _MARKUP.finditer(html)
-    for tag in tags:
-        if tag[1] == "" and _attributes(tag[2]).get(BLOCK_ATTRIBUTE) == BLOCK_VALUE:
-            bars = _walk_block(html, tags, known_classes)
-            texts = ([_cell_text(bar.get(name)) for name in CELL_CLASSES] for bar in bars)
-            return {title.upper(): tuple(sides) for title, *sides in texts if title is not None}
-    return None
+def _read_page(html: str, role_of: Callable[[str], Role]) -> dict[str, tuple] | None:
+    parts = _MARKUP.split(html)
+    tags = zip(parts[1::4], parts[2::4], parts[4::4])
+    if not any(slash == "" and role_of(attributes).is_block for slash, attributes, _ in tags):
+        return None
+    texts = (map(_cell_text, map(bar.get, CELL_CLASSES)) for bar in _walk_block(tags, role_of))
+    return {title.upper(): (home, draw, away) for title, home, draw, away in texts if title is not None}
 
 
-def _walk_block(
-    html: str, tags: Iterator[re.Match], known_classes: dict[str, list[str]]
-) -> list[dict[str, list[str]]]:
+def _walk_block(tags: Iterator[Tag], role_of: Callable[[str], Role]) -> list[dict[str, list[str]]]:
     """Consume `tags` to the end of the block; each bar maps its cells' classes to their pieces of text."""
     bars, open_bars, open_cells, enclosing = [], (), (), []
-    text_start = 0
-    for tag in tags:
-        for pieces in open_cells:
-            pieces.append(html[text_start : tag.start()])
-        text_start = tag.end()
-        slash, attributes = tag.group(1, 2)
+    for slash, attributes, text in tags:
         if slash:
             if not enclosing:
                 break
             open_bars, open_cells = enclosing.pop()
         elif attributes is not None:
             enclosing.append((open_bars, open_cells))
-            if attributes not in known_classes:
-                known_classes[attributes] = _attributes(attributes).get("class", "").split()
-            classes = known_classes[attributes]
-            for name in classes:
-                if name in CELL_CLASSES:
-                    open_cells += tuple([bar.setdefault(name, []) for bar in open_bars if name not in bar])
-            if BAR_CLASS in classes:
+            role = role_of(attributes)
+            for name in role.cells:
+                open_cells += tuple([bar.setdefault(name, []) for bar in open_bars if name not in bar])
+            if role.is_bar:
                 bars.append({})
                 open_bars += (bars[-1],)
+        for pieces in open_cells:
+            pieces.append(unescape(text) if "&" in text else text)
     return bars
 
 
-def _attributes(text: str) -> dict[str, str]:
-    return {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(text)}
+def _role_of(attributes: str) -> Role:
+    values = {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(attributes)}
+    classes = values.get("class", "").split()
+    cells = tuple(name for name in CELL_CLASSES if name in classes)
+    return Role(values.get(BLOCK_ATTRIBUTE) == BLOCK_VALUE, BAR_CLASS in classes, cells)
 
 
 def _cell_text(pieces: list[str] | None) -> str | None:
-    return None if pieces is None else "".join(map(unescape, pieces)).strip(WHITE_SPACE)
+    return None if pieces is None else "".join(pieces).strip(WHITE_SPACE)

@@ -1,7 +1,5 @@
 """Read ids and numbers from scraped text. Unreadable text gives null, never an error."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
@@ -31,8 +29,11 @@ def null_if_empty(text: Column | str) -> Column:
 
 
 def finite(number: Column) -> Column:
-    """Turn NaN and the infinities into null."""
-    return _null_if_infinite(F.nanvl(number, F.lit(None)))
+    """Turn NaN and the infinities into null.
+
+    Infinity minus itself is NaN. Unlike a ``when``, this lets Spark evaluate a costly `number` only once.
+    """
+    return F.nanvl(number + (number - number), F.lit(None))
 
 
 def text_key(text: Column | str) -> Column:
@@ -42,7 +43,7 @@ def text_key(text: Column | str) -> Column:
 
 def numeric_key(text: Column | str) -> Column:
     """An id of 1 to 18 digits as a number. Spreadsheets write 7 as ``7.0``, so that counts too."""
-    return _whole_cell(text, r"([0-9]{1,18})(?:\.0*+)?+").cast("bigint")
+    return null_if_empty(_whole_cell(text, r"([0-9]{1,18})(?:\.0*+)?+")).cast("bigint")
 
 
 def decimal_number(text: Column | str) -> Column:
@@ -50,7 +51,7 @@ def decimal_number(text: Column | str) -> Column:
 
     A plain cast would also accept ``12d``, ``0x1p3`` and ``inf``.
     """
-    return _null_if_infinite(_whole_cell(text, f"({_DECIMAL})").cast("double"))
+    return finite(_whole_cell(text, f"({_DECIMAL})").try_cast("double"))
 
 
 def stat_number(text: Column | str) -> Column:
@@ -70,7 +71,7 @@ def is_number(text: Column) -> Column:
 
 def percent_number(text: Column | str) -> Column:
     """A scraped percentage, read after deleting everything but digits, points and minus signs."""
-    return _null_if_infinite(F.regexp_replace(text, r"[^0-9.\-]+", "").try_cast("double"))
+    return finite(F.regexp_replace(text, r"[^0-9.\-]+", "").try_cast("double"))
 
 
 def number_in(frame: DataFrame, name: str) -> Column:
@@ -90,15 +91,10 @@ def key_in(frame: DataFrame, name: str) -> Column:
     return numeric_key(column(name))
 
 
-def _null_if_infinite(number: Column) -> Column:
-    """Unlike a ``when``, ``nullif`` evaluates its costly argument only once."""
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
-
-
 def _without_percent(text: Column | str) -> Column:
     return F.replace(text, F.lit("%"))
 
 
 def _whole_cell(text: Column | str, pattern: str) -> Column:
-    """The pattern's first group if the trimmed cell matches it from end to end, else null."""
-    return null_if_empty(F.regexp_extract(text, rf"\A{_PADDING}{pattern}{_PADDING}\z", 1))
+    """The pattern's first group if the trimmed cell matches it from end to end, else the empty string."""
+    return F.regexp_extract(text, rf"\A{_PADDING}{pattern}{_PADDING}\z", 1)

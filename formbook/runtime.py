@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run generates far more than the default of 100 classes, and many of them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so beyond it one fused stage is slower than separate operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 
