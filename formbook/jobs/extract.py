@@ -44,7 +44,8 @@ def _write_matches(crawl: Crawl, output: Output) -> DataFrame:
     matches = materialize(crawl.reached_matches())
     found = distinct_names(matches.select(F.explode(F.map_keys("bars"))), "bar titles")
     titles = [*USUAL_TITLES, *[title for title in found if title not in USUAL_TITLES]]
-    wide = matches.select(folder_name(F.col("league")).alias("league"), "season", "match_id", *titled_cells(titles))
+    wide = matches.select("match_id", *titled_cells(titles), F.col("league").alias("league_name"), "season")
+    wide = wide.withColumn("league", folder_name(F.col("league_name")))
     output.csv("matches", wide, partition_by=["league", "season"], order_by=["match_id"])
     return matches
 

@@ -94,9 +94,9 @@ def _extract(pages: Sequence[DataFrame], output: Output) -> None:
     output.table("rows", extract_matches(*pages, output).withColumns(origin))
 
 
-def _clean(rows: DataFrame, output: Output) -> None:
-    require_columns(rows, ["match_id"], "the table of scraped rows")
-    repairs = with_repairs(spread(rows, "match_id"))
+def _clean(origin: Sequence[str], rows: DataFrame, output: Output) -> None:
+    require_columns(rows, ["match_id", *origin], "the table of scraped rows")
+    repairs = with_repairs(spread(rows, *origin))
     run_together(
         output.spark, lambda: output.table("matches", apply_repairs(repairs)), lambda: report_repairs(repairs, output)
     )
@@ -126,12 +126,16 @@ def _train(split: DataFrame, output: Output) -> None:
 _TO_SPLITS = (Stage("encode", _encode), Stage("features", add_form_features), Stage("split", _split))
 
 # The source is the table of scraped rows.
-FROM_SCRAPED_ROWS = (Stage("clean", _clean), Stage("merge", partial(_merge, FILE_AND_LINE, "source_file")), *_TO_SPLITS)
+FROM_SCRAPED_ROWS = (
+    Stage("clean", partial(_clean, FILE_AND_LINE)),
+    Stage("merge", partial(_merge, FILE_AND_LINE, "source_file")),
+    *_TO_SPLITS,
+)
 
 # The source is the league, team and match page tables.
 FROM_PAGES = (
     Stage("extract", _extract, table="rows"),
-    Stage("clean", _clean),
+    Stage("clean", partial(_clean, SPELLING_AND_LISTING)),
     Stage("merge", partial(_merge, SPELLING_AND_LISTING, "listed_in")),
     *_TO_SPLITS,
     Stage("train", _train, table="predictions"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
+from formbook.functions.text import column
 from formbook.operators.skew import hot_rows
 from formbook.runtime import materialize, single_row, task_count
 from formbook.settings import MAX_BROADCAST_BYTES
@@ -64,14 +65,15 @@ class Lookup:
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], is_hot: Column, how: str) -> DataFrame:
     """Spread the rows of hot keys over many tasks, and repeat the table's row for such a key in each.
 
-    A row's salt follows from its partition, so a retried task sends it to the same place, and even
-    identical rows are spread.
+    A row's salt follows from its partition and its leading columns, so a retried task sends it to the same
+    place. Hashing all columns would keep Spark from pruning any, and would not spread identical rows.
     """
+    leading = [column(name) for name, kind in rows.dtypes if name not in on and "map<" not in kind][:2]
     salts = F.when(is_hot, min(MAX_SALTS, 4 * task_count(rows.sparkSession))).otherwise(1)
     # Equal keys hash alike only if they have the same type on both sides.
     table = table.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in on})
     return (
-        rows.withColumn("_salt", F.spark_partition_id() % salts)
+        rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *leading), salts))
         .join(table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))), [*on, "_salt"], how)
         .drop("_salt")
     )

@@ -48,7 +48,7 @@ def medians(stacked: DataFrame, by: Sequence[str] = (), copies: str = "1") -> Da
     return middles.select(*by, "position", "n_values", F.expr("low / 2 + high / 2 AS median"))
 
 
-def estimated_medians(stacked: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def estimated_medians(stacked: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Like `medians` in a single pass, giving a value whose rank is off by at most ``n_values`` / `accuracy`."""
     estimate = F.percentile_approx("value", 0.5, accuracy)
     return stacked.groupBy("position").agg(F.count("value").alias("n_values"), estimate.alias("median"))

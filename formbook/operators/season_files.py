@@ -37,8 +37,8 @@ RESERVED_NAMES = (
     *("copies", "completeness", "kept_file", "kept_line_no", "kept_completeness"),
 )
 RECORDS_PER_BLOCK = 2000
-# A file is one value of at most 2 GB, so it is no more work than this many input splits.
-WAVES_THAT_HIDE_A_LARGE_FILE = 16
+# A file is one value of at most 2 GB. With this many tasks per core, the others run while it is parsed.
+WAVES_THAT_HIDE_A_LARGE_FILE = 4
 
 
 def season_of(file_name: Column) -> Column:

@@ -35,10 +35,13 @@ def find_split_ends(matches: DataFrame, by: Sequence[str] = (), ends: tuple[floa
     return Lookup.compute(unstack_columns(last_ids, "low", ["last_train", "last_val"], by), by)
 
 
-def estimate_split_ends(matches: DataFrame, ends: tuple[float, float] = SPLIT_ENDS, accuracy: int = 10_000) -> Lookup:
+def estimate_split_ends(matches: DataFrame, ends: tuple[float, float] = SPLIT_ENDS, accuracy: int = 2000) -> Lookup:
     """Like `find_split_ends` in a single pass, with shares that are within 1 / `accuracy`."""
     last_ids = matches.agg(F.percentile_approx("match_id", list(ends), accuracy).alias("ids"))
-    return Lookup.compute(last_ids.selectExpr("ids[0] AS last_train", "ids[1] AS last_val"), ())
+    estimate = Lookup.compute(last_ids.selectExpr("ids[0] AS last_train", "ids[1] AS last_val"), ())
+    # The sketch works on doubles, which cannot tell larger ids apart.
+    too_large = any(abs(last_id or 0) >= 2**53 for last_id in estimate.table.first())
+    return find_split_ends(matches, ends=ends) if too_large else estimate
 
 
 def split_at(matches: DataFrame, ends: Lookup) -> DataFrame:

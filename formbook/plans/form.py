@@ -63,7 +63,7 @@ def form_priors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_form_priors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the priors in one pass that stores nothing, to within 0.01% of the values by rank."""
+    """Estimate the priors in one pass that stores nothing, to within 0.05% of the values by rank."""
     return _as_priors(estimated_medians(stack_columns(_rolling_means(spark, data_dir), DEFAULT_FORM.mean_columns)))
 
 

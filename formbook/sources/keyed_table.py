@@ -1,13 +1,12 @@
 """A Parquet table that takes upserts without being rewritten.
 
 Each commit puts its rows in a folder of its own, and a reader takes the newest row of every key. An
-update therefore costs what it changes, and a stop midway leaves the table as it was. Now and then the
-table is rewritten as one snapshot, so that readers never have many commits to combine.
+update therefore writes only what it changes, and a stop midway leaves the table as it was. Now and then
+the table is rewritten as one snapshot, so that readers never have many commits to combine.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from formbook.sources.output import Output
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Has one writer at a time. Older folders stay for readers that are still using them."""
+    """Has one writer at a time. Older versions stay for readers that are still using them."""
 
     output: Output
     key: Sequence[str]
@@ -28,7 +27,7 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The number of the latest commit; None before the first."""
-        return max(self._finished("commit"), default=None)
+        return max(self._finished("commits"), default=None)
 
     def holds(self, version: int) -> bool:
         """Whether that commit is already in the table, as when a stream replays its last batch."""
@@ -39,17 +38,17 @@ class KeyedTable:
         """Insert or replace `rows`, which hold each key once, as a version above all earlier ones."""
         if self.holds(version):
             raise InputError(f"{self.output.folder} already holds version {version}")
-        self._write("commit", version, rows)
-        if len(self._layers()) > self.commits_per_snapshot:
-            self._write("snapshot", version, self.read())
+        self._write("commits", version, rows)
+        if len(self._commits_after(self._base()[1])) >= self.commits_per_snapshot:
+            self._write("snapshots", version, self.read())
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        (base, _), *commits = self._layers()
-        stored = self.output.spark.read.parquet(base)
-        if not commits:
+        kind, version = self._base()
+        stored = self._scan(kind, [version]).drop("version")
+        if not self._commits_after(version):
             return stored
-        newer = self._newest_rows(commits)
+        newer = self.changes_after(version)
         return stored.join(newer, list(self.key), "left_anti").unionByName(newer).select(stored.columns)
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
@@ -58,31 +57,33 @@ class KeyedTable:
 
     def changes_after(self, version: int) -> DataFrame:
         """The current row of every key that a later commit wrote."""
-        later = [(self._path("commit", number), number) for number in self._finished("commit") if number > version]
-        return self._newest_rows(later) if later else self.read().limit(0)
-
-    def _newest_rows(self, commits: Sequence[tuple[str, int]]) -> DataFrame:
-        read = self.output.spark.read.parquet
-        if len(commits) == 1:
-            return read(commits[0][0])
-        numbered = [read(path).withColumn("_version", F.lit(version)) for path, version in commits]
-        return best_per_key(reduce(DataFrame.unionByName, numbered), self.key, [-F.col("_version")]).drop("_version")
-
-    def _layers(self) -> list[tuple[str, int]]:
-        """Path and version of the latest snapshot, if any, and of the commits after it."""
-        snapshots = self._finished("snapshot")[-1:]
-        commits = [version for version in self._finished("commit") if not snapshots or version > snapshots[0]]
-        if not snapshots and not commits:
-            raise InputError(f"no table at {self.output.folder}")
-        kinds = [("snapshot", snapshots), ("commit", commits)]
-        return [(self._path(kind, version), version) for kind, versions in kinds for version in versions]
+        later = self._commits_after(version)
+        if not later:
+            return self.read().limit(0)
+        rows = self._scan("commits", later)
+        newest = best_per_key(rows, self.key, [-F.col("version").cast("bigint")]) if len(later) > 1 else rows
+        return newest.drop("version")
+
+    def _base(self) -> tuple[str, int]:
+        """Where the last whole copy of the table lies: in the latest snapshot, or else in the first commit."""
+        if snapshots := self._finished("snapshots"):
+            return "snapshots", snapshots[-1]
+        if commits := self._finished("commits"):
+            return "commits", commits[0]
+        raise InputError(f"no table at {self.output.folder}")
+
+    def _commits_after(self, version: int) -> list[int]:
+        return [number for number in self._finished("commits") if number > version]
+
+    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
+        folder = self.output.within(kind)
+        paths = [folder.path(f"version={version}") for version in versions]
+        return self.output.spark.read.option("basePath", folder.folder).parquet(*paths)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        self.output.table(f"{kind}-{version:08d}", rows)
-        files.write_text(self.output.spark, self.output.path(f"_{kind}s/{version:08d}"), "")
+        """A version counts once its marker exists, which is created only after all its rows."""
+        self.output.within(kind).table(f"version={version}", rows)
+        files.write_text(self.output.spark, self.output.path(f"{kind}/_finished/{version}"), "")
 
     def _finished(self, kind: str) -> list[int]:
-        return sorted(map(int, files.list_names(self.output.spark, self.output.path(f"_{kind}s"))))
-
-    def _path(self, kind: str, version: int) -> str:
-        return self.output.path(f"{kind}-{version:08d}")
+        return sorted(map(int, files.list_names(self.output.spark, self.output.path(f"{kind}/_finished"))))

@@ -21,8 +21,8 @@ TINY_LIMITS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = session_builder("formbook-tests").master("local[*]").config("spark.sql.shuffle.partitions", "8")
-    session = builder.config("spark.ui.showConsoleProgress", "false").getOrCreate()
+    local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    session = session_builder("formbook-tests").master("local[*]").config(map=local).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -86,7 +86,7 @@ def test_keyed_table_gives_the_newest_row_across_commits_and_snapshots(spark, ou
 def test_keyed_table_ignores_a_commit_that_was_stopped_midway(spark, output):
     table = KeyedTable(output, ["key"])
     table.commit(make_table(spark, [(1, "first")], PAIRS), 0)
-    output.table("commit-00000001", make_table(spark, [(1, "unfinished")], PAIRS))
+    output.within("commits").table("version=1", make_table(spark, [(1, "unfinished")], PAIRS))
     assert_same_rows(table.read(), [(1, "first")])
 
     table.commit(make_table(spark, [(2, "second")], PAIRS), 1)

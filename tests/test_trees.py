@@ -1,5 +1,7 @@
 """Forests and boosted trees: held-out quality, exact scoring, pruning, early stopping and saved models."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -14,13 +16,13 @@ from formbook.models.boosted_trees import BoostingSettings
 from formbook.models.boosting import BoostedModel
 from formbook.models.data import PREDICTION_COLUMNS, TREE_FEATURES, TrainingData
 from formbook.models.forest import UNLIMITED, ForestModel, ForestSettings, tree_votes
-from formbook.models.forest_search import DEFAULT_GRID
 from formbook.operators.splits import split_by_time
 from formbook.operators.venue import VENUE_FEATURES
 from formbook.plans import predictions
+from formbook.plans.common_sql import labelled
 from formbook.schema import PROBABILITY_COLUMNS
 from formbook.sources.output import Output
-from tests.support import assert_same_rows, read_report
+from tests.support import assert_same_rows, read_report, run_sql, tuples
 
 MODELS = ("softmax", "forest", "boosted")
 # Guessing gets a third.
@@ -135,7 +137,6 @@ def test_saved_forest_scores_as_mllib_does_and_prunes_like_a_walk_down_its_trees
 
 
 def test_search_scores_every_setting_and_refits_the_best(puzzle, output):
-    assert len(set(DEFAULT_GRID)) == 36
     grid = [
         ForestSettings(1, 6),
         ForestSettings(12, 1),
@@ -188,3 +189,28 @@ def test_a_boosted_split_is_the_best_of_all_cuts_and_its_leaves_are_newton_steps
             if min(side.sum() for side in pair) * 4 / 9 >= 1
         ]
         assert scores[result] == pytest.approx(0.05 * max(steps, key=errors.dot), abs=1e-7)
+
+
+def test_model_queries_agree_with_each_other_on_awkward_data(spark, awkward_dir):
+    compared = {(row.model, row.split): row for row in predictions.model_comparison(spark, awkward_dir).collect()}
+    held_out = f"SELECT match_id, split, result FROM ({labelled()}) WHERE split != 'train' AND result IS NOT NULL"
+    forest, boosted = predictions.forest_baseline(spark, awkward_dir), predictions.boosted_baseline(spark, awkward_dir)
+    for name, predicted in (("forest", forest), ("boosted", boosted)):
+        assert_same_rows(predicted.select(*train.LABELS), tuples(run_sql(held_out, awkward_dir)))
+        rows = predicted.where("split = 'val'").toPandas()
+        assert compared[name, "val"].confusion == np.bincount(3 * rows.result + rows.predicted, minlength=9).tolist()
+
+    curve = predictions.boosting_validation_curve(spark, awkward_dir).toPandas()
+    [best] = curve[curve.is_best].itertuples()
+    val_loss = boosted.where("split = 'val'").agg(F.avg(-F.ln(F.get(F.array(*PROBABILITY_COLUMNS), "result"))))
+    assert list(curve.round_no) == list(range(1, best.round_no + 31))
+    assert best.val_loss == curve.val_loss.min() == pytest.approx(val_loss.first()[0])
+
+
+def test_default_search_covers_the_whole_grid(spark, medium_dir):
+    trials = predictions.forest_grid_search(spark, medium_dir).toPandas()
+    settings = trials[["n_trees", "max_depth", "min_split", "max_features"]].itertuples(index=False)
+    assert sorted(settings) == list(product((100, 200, 300), (0, 6, 10), (2, 5), ("log2", "sqrt")))
+    assert list(trials.mean_score) == pytest.approx([sum(scores) / 4 for scores in trials.fold_scores])
+    assert list(trials.mean_score[trials.is_best]) == [trials.mean_score.max()]
+    assert trials.mean_score.max() > LEAST_RECALL
