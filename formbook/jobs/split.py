@@ -11,9 +11,10 @@ from formbook.functions.text import key_in, number_in
 from formbook.operators.splits import fill_from_train, split_by_time
 from formbook.runtime import run_together
 from formbook.schema import SPLITS
-from formbook.sources import files
 from formbook.sources.csv_files import read_csv, read_foreign_csv
+from formbook.sources.files import child, list_names
 from formbook.sources.output import Output
+from formbook.sources.tables import read_parquet
 
 
 def write_splits(features: DataFrame, output: Output, history: int = 5) -> DataFrame:
@@ -21,35 +22,53 @@ def write_splits(features: DataFrame, output: Output, history: int = 5) -> DataF
 
     Writes ``train``, ``val`` and ``test`` as CSV, and their sizes as ``report.json``.
     """
-    require_columns(features, ["match_id"], "the feature table")
-    suffixes = (f"_shr{history}", f"matches_played_roll{history}")
-    as_text = [name for name, kind in features.dtypes if kind == "string" and name.endswith(suffixes)]
-    numbers = {"match_id": key_in(features, "match_id"), **{name: number_in(features, name) for name in as_text}}
-    table = fill_from_train(split_by_time(features.withColumns(numbers)), history)
+    table = _split_and_fill(features, history)
     writes = [partial(output.csv, name, rows) for name, rows in separate_splits(table).items()]
-    counts, *_ = run_together(output.spark, table.groupBy("split").count().collect, *writes)
-    sizes = dict.fromkeys(SPLITS, 0) | dict(counts)
-    output.report({"total": sum(sizes.values()), **sizes})
+    run_together(output.spark, *writes, partial(_report_sizes, table, output))
+    return table
+
+
+def store_split_table(features: DataFrame, output: Output, history: int = 5) -> DataFrame:
+    """Like `write_splits`, but write one Parquet table, ``matches``, which keeps its types."""
+    table = output.table("matches", _split_and_fill(features, history))
+    _report_sizes(table, output)
     return table
 
 
 def separate_splits(table: DataFrame) -> dict[str, DataFrame]:
     """The three sets of a table that has a ``split`` column."""
+    require_columns(table, ["split"], "the split table")
     return {name: table.where(F.col("split") == name).drop("split") for name in SPLITS}
 
 
 def read_splits(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The three sets as text: as `write_splits` stored them, or from files such as ``league_train.csv``."""
+    """The three sets as either job stored them, or from single files such as ``league_train.csv``."""
+    entries = list_names(spark, folder)
+    if "matches" in entries:
+        return separate_splits(read_parquet(spark, child(folder, "matches")))
     splits = {}
     for name in SPLITS:
-        found = [entry for entry in files.list_names(spark, folder) if re.fullmatch(rf"(.*_)?{name}\.csv", entry)]
-        if files.exists(spark, files.child(folder, name)):
-            splits[name] = read_csv(spark, files.child(folder, name))
-        elif len(found) > 1:
-            raise InputError(f"{folder} has several files for the {name} split: {', '.join(found)}")
-        elif found:
-            splits[name] = read_foreign_csv(spark, files.child(folder, found[0]))
+        single_files = [entry for entry in entries if re.fullmatch(rf"(.*_)?{name}\.csv", entry)]
+        if name in entries:
+            splits[name] = read_csv(spark, child(folder, name))
+        elif len(single_files) > 1:
+            raise InputError(f"{folder} has several files for the {name} split: {', '.join(single_files)}")
+        elif single_files:
+            splits[name] = read_foreign_csv(spark, child(folder, single_files[0]))
     missing = [name for name in SPLITS if name not in splits]
     if missing:
         raise InputError(f"{folder} lacks the splits {', '.join(missing)}")
     return splits
+
+
+def _split_and_fill(features: DataFrame, history: int) -> DataFrame:
+    require_columns(features, ["match_id"], "the feature table")
+    suffixes = (f"_shr{history}", f"matches_played_roll{history}")
+    as_text = [name for name, kind in features.dtypes if kind == "string" and name.endswith(suffixes)]
+    numbers = {"match_id": key_in(features, "match_id"), **{name: number_in(features, name) for name in as_text}}
+    return fill_from_train(split_by_time(features.withColumns(numbers)), history)
+
+
+def _report_sizes(table: DataFrame, output: Output) -> None:
+    sizes = dict.fromkeys(SPLITS, 0) | dict(table.groupBy("split").count().collect())
+    output.report({"total": sum(sizes.values()), **sizes})

@@ -23,7 +23,7 @@ from formbook.jobs.encode import encode_matches
 from formbook.jobs.extract import extract_matches
 from formbook.jobs.features import add_form_features
 from formbook.jobs.merge import write_merge
-from formbook.jobs.split import separate_splits, write_splits
+from formbook.jobs.split import separate_splits, store_split_table
 from formbook.jobs.train import train_softmax
 from formbook.models.data import TrainingData
 from formbook.models.softmax import SOFTMAX_INPUTS
@@ -115,11 +115,10 @@ def _encode(merged: DataFrame, output: Output) -> None:
 
 def _split(features: DataFrame, output: Output) -> None:
     require_columns(features, DEFAULT_FORM.feature_columns, "the feature table")
-    output.table("matches", write_splits(features, output))
+    store_split_table(features, output)
 
 
 def _train(split: DataFrame, output: Output) -> None:
-    require_columns(split, ["split"], "the split table")
     train_softmax(TrainingData.of(separate_splits(split), SOFTMAX_INPUTS), output)
 
 

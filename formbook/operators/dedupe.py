@@ -19,9 +19,9 @@ from formbook.schema import STAT_COLUMNS, TEAM_COLUMNS
 FILE_AND_LINE = ("source_file", "line_no")
 
 
-def completeness(stats: Sequence[str] = STAT_COLUMNS) -> Column:
+def completeness() -> Column:
     """How many of the stats are filled in a row."""
-    return F.expr(" + ".join(["0", *[f"int({name} IS NOT NULL)" for name in stats]]))
+    return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in STAT_COLUMNS))
 
 
 def best_per_key(rows: DataFrame, key: Sequence[str], preference: Sequence[Column], *totals: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from formbook.settings import MAX_GROUP_ROWS
 BINS = 4096
 
 # The first bins need no knowledge of the data: 64 for each doubling, on either side of zero.
-_MAGNITUDE = "coalesce(signum(value) * (floor(64 * log2(abs(double(value)))) + 100000), 0)"
+_MAGNITUDE = "coalesce(signum(value) * floor(64 * log2(abs(double(value))) + 100000), 0)"
 
 
 def stack_columns(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

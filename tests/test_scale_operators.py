@@ -80,6 +80,7 @@ def test_medians_are_exact_for_awkward_distributions(spark):
     columns = [
         [1.0, 2.0, 4.0, 5.0],
         [7.0],
+        [3.0, float("inf"), float("-inf")],
         [draw.gauss(0, 1) for _ in range(999)],
         [1 + draw.random() * 1e-13 for _ in range(900)] + [1.001, 1e300, -1e300],
         [-1.7e308] * 200 + [1.7e308] * 200,

@@ -34,6 +34,15 @@ def test_split_job_fills_from_train_and_writes_three_sets(spark, output):
         read_splits(spark, output.path("train"))
 
 
+def test_splits_can_come_as_single_files_of_another_tool(spark, tmp_path):
+    for name in ("train", "val", "test"):
+        (tmp_path / f"league_2024_{name}.csv").write_bytes(f"match_id,note\r\n1,{name}\r\n".encode())
+    assert_same_rows(read_splits(spark, str(tmp_path))["val"], [("1", "val")])
+    (tmp_path / "val.csv").write_text("match_id\n2\n")
+    with pytest.raises(InputError, match="several files for the val split"):
+        read_splits(spark, str(tmp_path))
+
+
 def test_holdout_takes_a_fifth_of_each_result_regardless_of_time_and_input_order(spark, medium_dir):
     table = training_sets.stratified_holdout(spark, medium_dir)
     rows = table.toPandas()
@@ -62,6 +71,12 @@ def test_rough_split_keeps_the_order_and_nearly_the_shares(spark, medium_dir):
         assert abs((stage <= last_stage).sum() - share * len(rows)) <= 0.001 * len(rows) + 2
 
 
+def test_rough_split_holds_for_ids_that_doubles_cannot_tell_apart(spark):
+    ids = spark.range(2**62, 2**62 + 100).toDF("match_id")
+    sizes = splits.split_at(ids, splits.estimate_split_ends(ids)).groupBy("split").count()
+    assert_same_rows(sizes, [("train", 70), ("val", 15), ("test", 15)])
+
+
 def test_distinct_estimates_are_within_five_percent(spark, medium_dir):
     exact = f"""
         SELECT coalesce(month, 'all'), count(*) // 2, count(DISTINCT id), count(DISTINCT team)

@@ -176,7 +176,7 @@ def test_a_boosted_split_is_the_best_of_all_cuts_and_its_leaves_are_newton_steps
         "scores": np.zeros((3, 300)),
     }
     seedling = settings.seedling(0, n_features=4)
-    losses, sums = boosted_trees.measure_block(block, [], {0: seedling}, settings)
+    losses, sums = boosted_trees.measure_block(block, {0: seedling}, settings)
     assert losses == pytest.approx([300 * np.log(3), 0])
     scores = boosted_trees.raw_scores(bins, [boosted_trees.deepen(seedling, sums, settings)])
 
