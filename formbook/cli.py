@@ -14,7 +14,7 @@ from formbook.jobs.encode import encode_matches
 from formbook.jobs.extract import extract_matches
 from formbook.jobs.features import add_form_features
 from formbook.jobs.merge import merge_season_files
-from formbook.jobs.split import read_splits, write_splits
+from formbook.jobs.split import DEFAULT_SPLIT, SplitSettings, read_splits, write_splits
 from formbook.models.data import TREE_FEATURES, TrainingData
 from formbook.models.softmax import SOFTMAX_INPUTS
 from formbook.operators.form import DEFAULT_FORM, FILL_CHOICES, FormSettings
@@ -89,7 +89,8 @@ def _features(arguments: Arguments, output: Output) -> None:
 
 def _split(arguments: Arguments, output: Output) -> None:
     """Cut a feature table by time into train, val and test."""
-    write_splits(_read(output.spark, arguments.features), output, arguments.history)
+    settings = SplitSettings(tuple(arguments.ends), arguments.history, arguments.fill)
+    write_splits(_read(output.spark, arguments.features), output, settings)
 
 
 def _softmax(arguments: Arguments, output: Output) -> None:
@@ -178,9 +179,11 @@ def _parser() -> argparse.ArgumentParser:
     command("encode", _encode, matches="merged match table")
     features = command("features", _features, matches="encoded match table")
     features.add_argument("--shrinkage", type=float, default=DEFAULT_FORM.shrinkage, help="weight of the prior")
-    features.add_argument("--fill", choices=FILL_CHOICES, default=DEFAULT_FORM.fill, help="how to close gaps")
-    for uses_history in (features, command("split", _split, features="feature table")):
-        uses_history.add_argument("--history", type=int, default=DEFAULT_FORM.history, help="matches of form")
+    split = command("split", _split, features="feature table")
+    split.add_argument("--ends", type=float, nargs=2, default=DEFAULT_SPLIT.ends, help="where train and val end")
+    for on_form in (features, split):
+        on_form.add_argument("--history", type=int, default=DEFAULT_FORM.history, help="matches that form covers")
+        on_form.add_argument("--fill", choices=FILL_CHOICES, default=DEFAULT_FORM.fill, help="how to close gaps")
 
     for name, run in (("softmax", _softmax), ("forest", _forest), ("boosted", _boosted)):
         model = command(name, run, splits="output folder of the split command")

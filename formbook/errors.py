@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 
 class InputError(ValueError):
-    """A job's input is missing, lacks columns or breaks a rule that the job depends on."""
+    """A job's input is missing or lacks columns, or it or a setting breaks a rule that the job depends on."""
 
 
 def require_columns(frame: DataFrame, required: Iterable[str], what: str) -> None:

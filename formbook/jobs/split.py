@@ -1,6 +1,7 @@
 """Cut a feature table by time into the three sets that models are trained and judged on."""
 
 import re
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from formbook.errors import InputError, require_columns
 from formbook.functions.text import key_in, number_in
-from formbook.operators.splits import fill_from_train, split_by_time
+from formbook.operators.form import DEFAULT_FORM, FILL_CHOICES
+from formbook.operators.splits import SPLIT_ENDS, fill_from_train, find_split_ends, split_at
 from formbook.runtime import run_together
 from formbook.schema import SPLITS
 from formbook.sources.csv_files import read_csv, read_foreign_csv
@@ -17,20 +19,38 @@ from formbook.sources.output import Output
 from formbook.sources.tables import read_parquet
 
 
-def write_splits(features: DataFrame, output: Output, history: int = 5) -> DataFrame:
+@dataclass(frozen=True)
+class SplitSettings:
+    ends: tuple[float, float] = SPLIT_ENDS
+    """The shares of all matches after which the training set and the validation set end."""
+    history: int = DEFAULT_FORM.history
+    """The history length that the features were built with, by which their columns are recognised."""
+    fill: str = DEFAULT_FORM.fill
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.ends[0] <= self.ends[1] <= 1:
+            raise InputError("the sets must end in order, at shares from 0 to 1")
+        if self.fill not in FILL_CHOICES:
+            raise InputError(f"fill must be one of {', '.join(FILL_CHOICES)}, not {self.fill}")
+
+
+DEFAULT_SPLIT = SplitSettings()
+
+
+def write_splits(features: DataFrame, output: Output, settings: SplitSettings = DEFAULT_SPLIT) -> DataFrame:
     """Return the table with its ``split`` and with gaps filled from the training period.
 
     Writes ``train``, ``val`` and ``test`` as CSV, and their sizes as ``report.json``.
     """
-    table = _split_and_fill(features, history)
+    table = _split_and_fill(features, settings)
     writes = [partial(output.csv, name, rows) for name, rows in separate_splits(table).items()]
     run_together(output.spark, *writes, partial(_report_sizes, table, output))
     return table
 
 
-def store_split_table(features: DataFrame, output: Output, history: int = 5) -> DataFrame:
+def store_split_table(features: DataFrame, output: Output, settings: SplitSettings = DEFAULT_SPLIT) -> DataFrame:
     """Like `write_splits`, but write one Parquet table, ``matches``, which keeps its types."""
-    table = output.table("matches", _split_and_fill(features, history))
+    table = output.table("matches", _split_and_fill(features, settings))
     _report_sizes(table, output)
     return table
 
@@ -61,12 +81,13 @@ def read_splits(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return splits
 
 
-def _split_and_fill(features: DataFrame, history: int) -> DataFrame:
+def _split_and_fill(features: DataFrame, settings: SplitSettings) -> DataFrame:
     require_columns(features, ["match_id"], "the feature table")
-    suffixes = (f"_shr{history}", f"matches_played_roll{history}")
+    suffixes = (f"_shr{settings.history}", f"matches_played_roll{settings.history}")
     as_text = [name for name, kind in features.dtypes if kind == "string" and name.endswith(suffixes)]
     numbers = {"match_id": key_in(features, "match_id"), **{name: number_in(features, name) for name in as_text}}
-    return fill_from_train(split_by_time(features.withColumns(numbers)), history)
+    typed = features.withColumns(numbers)
+    return fill_from_train(split_at(typed, find_split_ends(typed, ends=settings.ends)), settings.history, settings.fill)
 
 
 def _report_sizes(table: DataFrame, output: Output) -> None:

@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.outcomes import match_result, result_of
@@ -10,8 +10,8 @@ from formbook.operators.lookup import Lookup
 from formbook.operators.metrics import confusion_counts, with_scores
 from formbook.operators.sides import pair_sides, side_order, team_sides
 from formbook.operators.splits import in_train, split_by_time
-from formbook.operators.windows import over_previous_rows
-from formbook.runtime import local_copy
+from formbook.operators.windows import over_previous_rows, with_position
+from formbook.runtime import local_copy, materialize
 from formbook.schema import RESULTS
 
 
@@ -30,15 +30,11 @@ def with_results(forecasts: DataFrame, results: Lookup) -> DataFrame:
 
 def season_ranking(scored: DataFrame) -> DataFrame:
     """Each forecaster's accuracy, macro F1 and ``place`` by macro F1 within a season."""
+    scores = materialize(with_scores(confusion_counts(scored, ["season", "forecaster"])))
     # Rounding keeps the order of summation from deciding between equal scores.
-    by_score = Window.partitionBy("season").orderBy(F.round("macro_f1", 9).desc(), "forecaster")
-    return with_scores(confusion_counts(scored, ["season", "forecaster"])).select(
-        "season",
-        "forecaster",
-        F.col("n_rows").alias("scored"),
-        "accuracy",
-        "macro_f1",
-        F.row_number().over(by_score).alias("place"),
+    ranked = with_position(scores, "ahead", [-F.round("macro_f1", 9), F.col("forecaster")], by=["season"])
+    return ranked.selectExpr(
+        "season", "forecaster", "n_rows AS scored", "accuracy", "macro_f1", "int(ahead + 1) AS place"
     )
 
 

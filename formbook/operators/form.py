@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.errors import InputError
 from formbook.operators.chances import with_probabilities
 from formbook.operators.impute import fill_with_medians, learn_medians
 from formbook.operators.lookup import Lookup
@@ -40,9 +41,9 @@ class FormSettings:
 
     def __post_init__(self) -> None:
         if self.history < 1 or self.shrinkage < 0:
-            raise ValueError("history must be at least 1, and shrinkage must not be negative")
+            raise InputError("history must be at least 1, and shrinkage must not be negative")
         if self.fill not in FILL_CHOICES:
-            raise ValueError(f"fill must be one of {', '.join(FILL_CHOICES)}, not {self.fill}")
+            raise InputError(f"fill must be one of {', '.join(FILL_CHOICES)}, not {self.fill}")
 
     def mean(self, stat: str) -> str:
         return f"{stat}_roll{self.history}"

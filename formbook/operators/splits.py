@@ -59,15 +59,17 @@ def number_by_time(matches: DataFrame, ends: tuple[float, float] = SPLIT_ENDS) -
     return numbered.withColumns({"ordinal": ordinal, "split": _split_name(ordinal, last_train, last_val)})
 
 
-def fill_from_train(matches: DataFrame, history: int = 5, by: Sequence[str] = ()) -> DataFrame:
+def fill_from_train(matches: DataFrame, history: int = 5, fill: str = "median") -> DataFrame:
     """Close the last gaps of a split feature table without looking past the training period.
 
-    Shrunk form takes its train median, or 0 without one, and counts of matches played take 0.
+    Counts of matches played take 0. Shrunk form takes its train ``median``, or 0 without one, unless `fill`
+    is ``zero`` or ``none``.
     """
     shrunk = [name for name in matches.columns if name.endswith(f"_shr{history}")]
     played = [name for name in matches.columns if name.endswith(f"matches_played_roll{history}")]
-    filled = fill_with_medians(matches, columns_with_gaps(matches, shrunk), by, in_train(), default=0.0)
-    return filled.fillna(0, played) if played else filled
+    if fill == "median":
+        matches = fill_with_medians(matches, columns_with_gaps(matches, shrunk), learn_on=in_train(), default=0.0)
+    return matches.fillna(0, played + shrunk if fill == "zero" else played)
 
 
 def with_holdout(labelled: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:

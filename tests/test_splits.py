@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formbook.errors import InputError
-from formbook.jobs.split import read_splits, write_splits
+from formbook.jobs.split import SplitSettings, read_splits, write_splits
 from formbook.operators import splits
 from formbook.plans import training_sets, training_sets_sql
 from formbook.plans.common_sql import TEXT_ID
@@ -34,6 +34,14 @@ def test_split_job_fills_from_train_and_writes_three_sets(spark, output):
         read_splits(spark, output.path("train"))
 
 
+@pytest.mark.parametrize(("fill", "gap"), [("zero", 0.0), ("none", None)])
+def test_split_job_follows_its_settings(spark, output, fill, gap):
+    features = make_table(spark, [(1, 5.0), (2, None)], "match_id bigint, a_shr3 double")
+    table = write_splits(features, output, SplitSettings(ends=(0.5, 1.0), history=3, fill=fill))
+    assert_same_rows(table, [(1, 5.0, "train"), (2, gap, "val")])
+    assert read_splits(spark, output.folder)["test"].columns == ["match_id", "a_shr3"]
+
+
 def test_splits_can_come_as_single_files_of_another_tool(spark, tmp_path):
     for name in ("train", "val", "test"):
         (tmp_path / f"league_2024_{name}.csv").write_bytes(f"match_id,note\r\n1,{name}\r\n".encode())
