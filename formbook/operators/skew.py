@@ -4,7 +4,7 @@ A small random sample decides only where the cuts fall, as in Spark's own range
 is still processed, and no result depends on the cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,24 +26,30 @@ class Slices:
     """Whether a row's group is cut at all."""
     place: Column
     """A row's group and order keys, in the form of a cut."""
-    cuts: Column
-    n_cuts: int
+    cuts: Sequence[str]
+    """The cuts in order, as JSON, which carries keys of any type and makes a single constant of many."""
+    cut_type: str
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice. Within a group, numbers are consecutive and rise with the row order."""
-        return self._count_cuts(rows, name, "{cut} <= _place")
+        return self._count_cuts(rows, name, lambda cut: cut <= F.col("_place"))
 
     def last_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the highest slice number of each row's group."""
-        return self._count_cuts(rows, name, "{cut}.group <= _place.group")
+        return self._count_cuts(rows, name, lambda cut: cut["group"] <= F.col("_place.group"))
 
-    def _count_cuts(self, rows: DataFrame, name: str, is_passed: str) -> DataFrame:
-        """A binary search with one projection per step, which keeps it inside generated code."""
-        rows = rows.withColumns({"_cuts": self.cuts, "_place": F.when(self.is_hot, self.place), name: F.lit(0)})
-        for stride in [1 << power for power in reversed(range(self.n_cuts.bit_length()))]:
-            passed = is_passed.format(cut=f"get(_cuts, {name} + {stride - 1})")
-            rows = rows.withColumn(name, F.expr(f"{name} + if({passed}, {stride}, 0)"))
-        return rows.drop("_cuts", "_place")
+    def _count_cuts(self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column]) -> DataFrame:
+        """A binary search with one projection per step, which keeps it inside generated code.
+
+        Each step is given only the cuts that it can meet, so the plan holds every cut once.
+        """
+        rows = rows.withColumns({"_place": F.when(self.is_hot, self.place.cast(self.cut_type)), name: F.lit(0)})
+        for stride in [1 << power for power in reversed(range(len(self.cuts).bit_length()))]:
+            reachable = "[" + ",".join(self.cuts[stride - 1 :: 2 * stride]) + "]"
+            cuts = F.from_json(F.lit(reachable), f"array<{self.cut_type}>")
+            cut = F.get(cuts, F.expr(f"int({name} DIV {2 * stride})"))
+            rows = rows.withColumn(name, F.col(name) + F.when(is_passed(cut), stride).otherwise(0))
+        return rows.drop("_place")
 
 
 def hot_rows(frame: DataFrame, by: Sequence[str]) -> Column:
@@ -58,16 +64,15 @@ def find_slices(frame: DataFrame, by: Sequence[str], order: Sequence[Column]) ->
     sampled = _sample_hot_groups(frame, by, order)
     if sampled is None:
         return None
-    cuts = sampled.select("group", F.explode("cuts").alias("cut")).select("group", F.to_json("cut")).collect()
+    exploded = sampled.select("group", F.posexplode("cuts").alias("index", "cut"))
+    cuts = sorted(exploded.withColumn("cut", F.to_json("cut")).collect())
     if not cuts:
         return None
-    # Passing the cuts as one JSON text gives Spark a single constant, however many there are.
-    as_json = F.lit("[" + ",".join(cut for _, cut in cuts) + "]")
     return Slices(
-        is_hot=_group_hash(by).isin(sorted({group for group, _ in cuts})),
+        is_hot=_group_hash(by).isin(sorted({row.group for row in cuts})),
         place=_place(by, order),
-        cuts=F.sort_array(F.from_json(as_json, sampled.schema["cuts"].dataType.simpleString())),
-        n_cuts=len(cuts),
+        cuts=[row.cut for row in cuts],
+        cut_type=exploded.schema["cut"].dataType.simpleString(),
     )
 
 
