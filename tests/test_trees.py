@@ -165,6 +165,20 @@ def test_boosting_learns_a_rule_without_the_test_set_and_survives_saving(puzzle,
     assert np.array(refitted.curve) == pytest.approx(np.array(run.model.curve))
 
 
+def test_boosting_gives_the_same_model_after_losing_its_cached_blocks(spark, puzzle, monkeypatch):
+    settings = BoostingSettings(max_rounds=13, max_depth=2)
+    undisturbed = BoostedModel.fit(puzzle, TREE_FEATURES, settings)
+
+    def lose_cache_and_deepen(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return boosted_trees.deepen(*arguments)
+
+    monkeypatch.setattr("formbook.models.boosting.deepen", lose_cache_and_deepen)
+    disturbed = BoostedModel.fit(puzzle, TREE_FEATURES, settings)
+    assert np.array(disturbed.curve) == pytest.approx(np.array(undisturbed.curve))
+
+
 def test_a_boosted_split_is_the_best_of_all_cuts_and_its_leaves_are_newton_steps():
     draw, settings = np.random.default_rng(4), BoostingSettings(max_depth=1, row_share=1, feature_share=1)
     bins, results = draw.integers(boosted_trees.BINS, size=(4, 300), dtype=np.uint8), draw.integers(3, size=300)
