@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from formbook.functions.text import column
 from formbook.operators.skew import hot_rows
@@ -35,7 +35,7 @@ class Lookup:
             row = table.first()
             constants = tuple(F.lit(row[name]).cast(kind).alias(name) for name, kind in table.dtypes)
             return cls(single_row(spark, *constants), (), is_small=True, constants=constants)
-        row_bytes = " + ".join(_bytes_in(field) for field in table.schema)
+        row_bytes = " + ".join(_bytes_in(f"`{field.name}`", field.dataType) for field in table.schema)
         size = table.selectExpr(f"sum({row_bytes})").first()[0] or 0
         return cls(table, tuple(on), is_small=size <= MAX_BROADCAST_BYTES.read(spark))
 
@@ -79,10 +79,13 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], is_hot: C
     )
 
 
-def _bytes_in(field: StructField) -> str:
-    """SQL for the size of one cell. Lookup tables hold numbers, texts and arrays of numbers."""
-    if isinstance(field.dataType, StringType):
-        return f"16L + coalesce(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"24L + 8L * coalesce(array_size(`{field.name}`), 0)"
+def _bytes_in(cell: str, kind: DataType) -> str:
+    """SQL for the size of one cell."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"16L + coalesce(octet_length({cell}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *[_bytes_in(f"{cell}.`{field.name}`", field.dataType) for field in kind]])
+    if isinstance(kind, ArrayType):
+        item_bytes = _bytes_in("item", kind.elementType)
+        return f"24L + coalesce(aggregate({cell}, 0L, (total, item) -> total + {item_bytes}), 0)"
     return "8L"

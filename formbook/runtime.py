@@ -56,6 +56,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, label: str) -> DataFrame:
+    """Like `materialize`, but as Parquet: compressed, and later passes read only the columns they need."""
+    path = new_folder(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def local_copy(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and hold it in memory. Its row count must not depend on the data."""
     return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)
