@@ -119,7 +119,7 @@ def cut_chunks(text: str, chunk_chars: int, overlap: int) -> list[str]:
 
 
 def stitch(
-    chunks: Sequence[str], piece_lengths: Sequence[Sequence[int]], chunk_chars: int, splitter: regex.Pattern
+    chunks: Sequence[str], piece_lengths: Sequence[Sequence[int]], chunk_chars: int, splitter: "regex.Pattern"
 ) -> list[str]:
     """The pre-tokens of a whole text, from those of its chunks.
 
