@@ -24,6 +24,7 @@ REGION_WORDS = {
 }
 REGION_OF_WORD = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
 CONTENT_REGIONS = frozenset({"article", "main"})
+LAYOUT_REGIONS = frozenset({"header", "menu", "sidebar", "advert", "form"})
 # Such a class describes a state or a topic, and doesn't name the element.
 MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|is|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -42,6 +43,7 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
     regions, containers = _regions(page, headline), _containers(page)
     core = _densest_container(page, regions, containers, headline)
     named = CONTENT_REGIONS & regions[core]
+    paragraph_tag = _commonest_tag(page.blocks[core.first : core.end])
     ancestry = {}
     features, edges = [], []
     for number, block in enumerate(page.blocks):
@@ -59,6 +61,7 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
             [
                 *ancestry[inside],
                 *_text_features(block),
+                f"tag={element.tag},usual={element.tag == paragraph_tag}",
                 f"tag={element.tag}",
                 f"parent={element.parent.tag if element.parent else ''}",
                 f"zone={zone}",
@@ -84,6 +87,14 @@ def _text_features(block: Block) -> list[str]:
     return found
 
 
+def _commonest_tag(blocks: list[Block]) -> str:
+    """The tag that holds the most text."""
+    chars: Counter[str] = Counter()
+    for block in blocks:
+        chars[block.element.tag] += len(block.text)
+    return max(chars, key=chars.get)
+
+
 def _edge_kind(
     one: Element, other: Element, regions: dict[Element, frozenset[str]], containers: dict[Element, Element]
 ) -> int:
@@ -95,14 +106,13 @@ def _edge_kind(
 
 
 def _headline(page: Page) -> int | None:
-    """The number of the heading that repeats most of the page's title, or else of the last top-level heading."""
+    """The number of the heading that repeats most of the page's title, or else of the longest of the highest level."""
     ranked = [
-        (len(block.text) if block.text in page.title else 0, block.element.tag == "h1", number)
+        (len(block.text) if block.text in page.title else 0, -int(block.element.tag[1]), len(block.text), number)
         for number, block in enumerate(page.blocks)
         if block.element.tag in HEADINGS
     ]
-    in_title, is_top_level, number = max(ranked, default=(0, False, None))
-    return number if in_title or is_top_level else None
+    return max(ranked)[-1] if ranked else None
 
 
 def _regions(page: Page, headline: int | None) -> dict[Element, frozenset[str]]:
@@ -119,7 +129,7 @@ def _regions(page: Page, headline: int | None) -> dict[Element, frozenset[str]]:
         own = {REGION_OF_WORD[word] for word in words if word in REGION_OF_WORD}
         if own and headline is not None and element.first <= headline < element.end - 1:
             if chars_before[element.end] - chars_before[element.first] > 0.8 * chars_before[-1]:
-                own &= CONTENT_REGIONS
+                own -= LAYOUT_REGIONS
         regions[element] = regions[element.parent] | own if own else regions[element.parent]
     return regions
 

@@ -128,7 +128,7 @@ class _Site:
 
     def advert(self) -> str:
         text = self.sentences(self.chance.randint(1, 3))
-        text = self.link(text) if self.markup == "none" else self.maybe_link(text)
+        text = self.link(text) if (self.markup, self.paragraph_tag) == ("none", "div") else self.maybe_link(text)
         return self.region("advert", self.chance.choice(["{}", "<p>{}</p>"]).format(text))
 
     def notice(self) -> str:
