@@ -107,7 +107,7 @@ def _with_tokens_before(rows: DataFrame) -> DataFrame:
     Keys are uniform, so equal ranges of them hold about equally many rows. Each range is sorted on its own, and
     only the ranges' totals are summed per stream.
     """
-    fraction = F.shiftrightunsigned("key", 11) / float(1 << 53)
+    fraction = F.shiftright("key", 11) / float(1 << 53) + 0.5
     ranged = rows.withColumn("range", F.floor(fraction * F.coalesce("n_ranges", F.lit(task_count(rows.sparkSession)))))
     starts = (
         ranged.groupBy("stream", "range")
