@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 BLOCK_BYTES = 64
-HEADER = struct.Struct("<IIB")
+HEADER = "<IIB"
 """The number of values, of blocks, and of low bits per value."""
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -47,8 +47,8 @@ class EliasFano:
     @classmethod
     def from_bytes(cls, data: bytes, start: int = 0) -> tuple["EliasFano", int]:
         """The sequence that begins at `start`, and where it ends."""
-        count, n_blocks, low_width = HEADER.unpack_from(data, start)
-        start += HEADER.size
+        count, n_blocks, low_width = struct.unpack_from(HEADER, data, start)
+        start += struct.calcsize(HEADER)
         arrays = []
         for kind, length in (("<u4", n_blocks), ("u1", n_blocks * BLOCK_BYTES), ("u1", (count * low_width + 7) // 8)):
             arrays.append(np.frombuffer(data, kind, length, start))
@@ -56,7 +56,7 @@ class EliasFano:
         return cls(count, low_width, arrays[0], arrays[1].reshape(n_blocks, BLOCK_BYTES), arrays[2]), start
 
     def to_bytes(self) -> bytes:
-        header = HEADER.pack(self.count, len(self.high_blocks), self.low_width)
+        header = struct.pack(HEADER, self.count, len(self.high_blocks), self.low_width)
         return header + self.ones_before_block.tobytes() + self.high_blocks.tobytes() + self.low_bytes.tobytes()
 
     def select(self, places: np.ndarray) -> np.ndarray:

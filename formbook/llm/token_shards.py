@@ -20,7 +20,7 @@ from formbook.llm.batches import offsets_of
 from formbook.llm.elias_fano import EliasFano
 
 MAGIC = b"EFTOKEN1"
-HEADER = struct.Struct("<8sBq")
+HEADER = "<8sBq"
 """`MAGIC`, the bytes per id, and the first ``doc_id``."""
 
 
@@ -49,7 +49,7 @@ class ShardWriter:
         doc_ids = np.concatenate(self._doc_ids)
         first = int(doc_ids[0]) if len(doc_ids) else 0
         with self._files.open_output_stream(f"{self._path}.idx") as index:
-            index.write(HEADER.pack(MAGIC, self._id_bytes, first))
+            index.write(struct.pack(HEADER, MAGIC, self._id_bytes, first))
             index.write(EliasFano.encode(offsets_of(np.concatenate(self._lengths))).to_bytes())
             index.write(EliasFano.encode((doc_ids - first).view(np.uint64)).to_bytes())
 
@@ -72,8 +72,8 @@ class Shard:
             index = stream.readall()
         if not index.startswith(MAGIC):
             raise ValueError(f"{folder}/{name}.idx is not the index of a token shard")
-        _, id_bytes, first_doc_id = HEADER.unpack_from(index)
-        boundaries, end = EliasFano.from_bytes(index, HEADER.size)
+        _, id_bytes, first_doc_id = struct.unpack_from(HEADER, index)
+        boundaries, end = EliasFano.from_bytes(index, struct.calcsize(HEADER))
         return cls(files, f"{folder}/{name}", id_bytes, first_doc_id, boundaries, EliasFano.from_bytes(index, end)[0])
 
     def __len__(self) -> int:
