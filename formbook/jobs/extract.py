@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formbook.errors import require_columns
 from formbook.operators.crawl import Crawl, bar_title, standard_cells, titled_cells
-from formbook.operators.match_table import distinct_names
+from formbook.operators.match_table import FURTHER_CELLS, commonest_names
 from formbook.runtime import materialize, run_together
 from formbook.schema import SIDE_STATS
 from formbook.sources.csv_files import folder_name
@@ -42,9 +42,13 @@ def extract_matches(
 
 def _write_matches(crawl: Crawl, output: Output) -> DataFrame:
     matches = materialize(crawl.reached_matches())
-    found = distinct_names(matches.select(F.explode(F.map_keys("bars"))), "bar titles")
-    titles = [*USUAL_TITLES, *[title for title in found if title not in USUAL_TITLES]]
-    wide = matches.select("match_id", *titled_cells(titles), F.col("league").alias("league_name"), "season")
+    found = commonest_names(matches.select(F.explode(F.map_keys("bars"))), USUAL_TITLES)
+    titles = [*USUAL_TITLES, *[title for title in found.names if title not in USUAL_TITLES]]
+    cells = titled_cells(titles)
+    if not found.is_complete:
+        further = F.map_filter("bars", lambda title, _: ~title.isin(titles))
+        cells.append(F.when(F.size(further) > 0, F.to_json(further)).alias(FURTHER_CELLS))
+    wide = matches.select("match_id", *cells, F.col("league").alias("league_name"), "season")
     wide = wide.withColumn("league", folder_name(F.col("league_name")))
     output.csv("matches", wide, partition_by=["league", "season"], order_by=["match_id"])
     return matches

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.errors import InputError
+from formbook.functions.text import numeric_key, text_key
 from formbook.operators.dedupe import match_versions, merge_counts, merge_versions
 from formbook.operators.season_files import (
     FILE_AND_RECORD,
@@ -27,22 +28,23 @@ def require_season_files(files: DataFrame) -> DataFrame:
     return split
 
 
-def merge_season_files(files: DataFrame, output: Output) -> DataFrame:
+def merge_season_files(files: DataFrame, output: Output, for_training: bool = False) -> DataFrame:
     """Merge a table of CSV files, as `read_file_folder` gives it, and return the merged records as text.
 
-    The result has every column that any file has. See `write_merge` for what is written.
+    The result has every column that any file has. See `write_merge` for what is written. `for_training` compares
+    ids as numbers, so that 7 and 7.0 are one match, and adds the ``result`` that each record's own file gives it.
     """
     split = require_season_files(files)
-    names = names_in_use(split)
-    if "match_id" not in names:
-        raise InputError(f"no season file has a match_id column; their headers are {', '.join(names)}")
+    found = names_in_use(split)
+    if "match_id" not in found.names:
+        raise InputError(f"no season file has a match_id column; their headers are {', '.join(found.names)}")
     return write_merge(
-        match_versions(match_records(split), FILE_AND_RECORD),
+        match_versions(match_records(split, for_training), FILE_AND_RECORD, numeric_key if for_training else text_key),
         FILE_AND_RECORD,
         output,
         file_names=split.select("source_file"),
-        scored_stats=[name for name in STAT_COLUMNS if name in names],
-        present=lambda records: with_other_columns(records, names),
+        scored_stats=[name for name in STAT_COLUMNS if name in found.names],
+        present=lambda records: with_other_columns(records, found),
     )
 
 
@@ -50,12 +52,12 @@ def report_season_merge(files: DataFrame, output: Output) -> dict[str, int]:
     """Write the report that merging `files` would give, without merging them, and return its counts."""
     split = split_season_files(files)
     file_names = split.select("source_file")
-    counts, names = run_together(
+    counts, found = run_together(
         output.spark,
         lambda: _count(match_versions(match_records(split), FILE_AND_RECORD), file_names),
         lambda: names_in_use(split),
     )
-    _write_report(counts, [name for name in STAT_COLUMNS if name in names], file_names, output)
+    _write_report(counts, [name for name in STAT_COLUMNS if name in found.names], file_names, output)
     return counts
 
 

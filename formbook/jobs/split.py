@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from formbook.schema import SPLITS
 from formbook.sources.csv_files import read_csv, read_foreign_csv
 from formbook.sources.files import child, list_names
 from formbook.sources.output import Output
-from formbook.sources.tables import read_parquet
+from formbook.sources.tables import read_stored
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ def write_splits(features: DataFrame, output: Output, settings: SplitSettings =
     Writes ``train``, ``val`` and ``test`` as CSV, and their sizes as ``report.json``.
     """
     table = _split_and_fill(features, settings)
-    writes = [partial(output.csv, name, rows) for name, rows in separate_splits(table).items()]
+    writes = [partial(output.as_csv().table, name, rows) for name, rows in separate_splits(table).items()]
     run_together(output.spark, *writes, partial(_report_sizes, table, output))
     return table
 
@@ -61,11 +61,17 @@ def separate_splits(table: DataFrame) -> dict[str, DataFrame]:
     return {name: table.where(F.col("split") == name).drop("split") for name in SPLITS}
 
 
+def read_split_table(spark: SparkSession, folder: str) -> DataFrame:
+    """What `write_splits` returned, read back from its three sets with their types."""
+    parts = [read_stored(spark, child(folder, name)).withColumn("split", F.lit(name)) for name in SPLITS]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_splits(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The three sets as either job stored them, or from single files such as ``league_train.csv``."""
     entries = list_names(spark, folder)
     if "matches" in entries:
-        return separate_splits(read_parquet(spark, child(folder, "matches")))
+        return separate_splits(read_stored(spark, child(folder, "matches")))
     splits = {}
     for name in SPLITS:
         single_files = [entry for entry in entries if re.fullmatch(rf"(.*_)?{name}\.csv", entry)]

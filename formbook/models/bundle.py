@@ -16,7 +16,7 @@ DESCRIPTION = "model.json"
 def save_bundle(output: Output, kind: str, parts: Mapping[str, Lookup], **facts: Any) -> None:
     """The description is blanked first and written last, so a half-saved model cannot be loaded."""
     withdraw_bundle(output)
-    run_together(output.spark, *[partial(output.table, name, part.table) for name, part in parts.items()])
+    run_together(output.spark, *[partial(output.parquet, name, part.table) for name, part in parts.items()])
     output.json(DESCRIPTION, {"kind": kind, "parts": {name: part.on for name, part in parts.items()}, **facts})
 
 

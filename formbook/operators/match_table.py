@@ -1,6 +1,7 @@
 """Bring a match table with any known header spellings, typed or as text, to the standard columns."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,24 @@ from formbook.errors import InputError
 from formbook.functions.headers import chance_rule, find_goal_pair, stat_rule
 from formbook.functions.outcomes import result_of
 from formbook.functions.text import column, key_in, number_in
-from formbook.schema import DETAIL_COLUMNS, STAT_COLUMNS, TEAM_COLUMNS
+from formbook.schema import DETAIL_COLUMNS, SIDES, STAT_COLUMNS, TEAM_COLUMNS
+from formbook.settings import MAX_FOUND_COLUMNS
 
-# The widest table that a job will build from column names found in the data.
-MAX_FOUND_COLUMNS = 2000
+FURTHER_CELLS = "further_cells"
+
+
+class MatchSummary(NamedTuple):
+    n_matches: int
+    max_chances_home: float | None
+    max_chances_away: float | None
+
+
+class FoundNames(NamedTuple):
+    """The names found in the data that get columns of their own."""
+
+    names: list[str]
+    is_complete: bool
+    """Whether there are no others."""
 
 
 def find_match_columns(matches: DataFrame, required: Sequence[str] = ()) -> dict[str, str]:
@@ -46,17 +61,24 @@ def result_in(matches: DataFrame) -> Column | None:
     return result_of(*[number_in(matches, name) for name in goals]) if goals else None
 
 
-def require_unique_ids(matches: DataFrame) -> None:
-    """Raise `InputError` if a ``match_id`` is null or comes twice, for it is both key and time order."""
-    faulty = matches.groupBy("match_id").count().where("count > 1 OR match_id IS NULL")
-    examples = [str(row.match_id) for row in faulty.orderBy("match_id").take(5)]
-    if examples:
-        raise InputError(f"match_id must be a unique number, but is repeated or missing: {', '.join(examples)}")
+def check_and_summarize(matches: DataFrame) -> MatchSummary:
+    """In one pass, measure a table and raise `InputError` if a ``match_id`` is null or comes twice.
+
+    The id is both key and time order.
+    """
+    maxima = [F.max(f"chances_{side}").alias(f"chances_{side}") for side in SIDES]
+    per_id = matches.groupBy("match_id").agg(F.count("*").alias("copies"), *maxima)
+    fault = F.expr("min(struct(match_id)) FILTER (WHERE copies > 1 OR match_id IS NULL)")
+    faulty, *summary = per_id.agg(fault, F.count("*"), *maxima).first()
+    if faulty is not None:
+        raise InputError(f"match_id must be a unique number, but is repeated or missing: {faulty.match_id}")
+    return MatchSummary(*summary)
 
 
-def distinct_names(names: DataFrame, what: str) -> list[str]:
-    """The sorted, distinct values of a single text column that are to become column names."""
-    found = names.distinct().orderBy(names.columns[0]).take(MAX_FOUND_COLUMNS + 1)
-    if len(found) > MAX_FOUND_COLUMNS:
-        raise InputError(f"more than {MAX_FOUND_COLUMNS} different {what} cannot be the columns of one table")
-    return [name for (name,) in found]
+def commonest_names(names: DataFrame, standard: Sequence[str]) -> FoundNames:
+    """The `standard` values of a single text column and its `MAX_FOUND_COLUMNS` commonest others, sorted."""
+    limit = MAX_FOUND_COLUMNS.read(names.sparkSession)
+    counts = names.toDF("name").groupBy("name").count()
+    ranked = counts.orderBy(~F.col("name").isin(*standard), F.desc("count"), "name").take(len(standard) + limit + 1)
+    others = [name for name, _ in ranked if name not in standard]
+    return FoundNames(sorted([name for name, _ in ranked if name in standard] + others[:limit]), len(others) <= limit)

@@ -13,7 +13,7 @@ from formbook.functions.csv_text import csv_cells, csv_header, csv_records, null
 from formbook.functions.headers import GOAL_PAIRS, fuzzy_goal_rule, stat_rule
 from formbook.functions.outcomes import result_of
 from formbook.functions.text import decimal_number, is_integer, is_number, trim
-from formbook.operators.match_table import distinct_names
+from formbook.operators.match_table import FURTHER_CELLS, FoundNames, commonest_names
 from formbook.runtime import spread
 from formbook.schema import MATCH_CELLS, RESULTS, SIDE_STATS, SIDES
 
@@ -33,7 +33,7 @@ FILE_AND_RECORD = ("source_file", "record_no")
 # Columns that the jobs add to a record. A file's column of the same name gets the prefix ``file_``.
 RESERVED_NAMES = (
     *FILE_AND_RECORD,
-    *("line_no", "season", "file", "reason", "other_names", "other_cells"),
+    *("line_no", "season", "file", "reason", "other_names", "other_cells", FURTHER_CELLS),
     *("copies", "completeness", "kept_file", "kept_line_no", "kept_completeness"),
 )
 RECORDS_PER_BLOCK = 2000
@@ -87,10 +87,11 @@ def record_cells(split: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     )
 
 
-def match_records(split: DataFrame) -> DataFrame:
+def match_records(split: DataFrame, with_result: bool = False) -> DataFrame:
     """One row of text per record, under the standard column names; the first of equal headers wins.
 
     What stands under any other header is kept in the arrays ``other_names`` and ``other_cells``.
+    `with_result` adds the ``result`` of `result_labels`.
     """
     all_places = F.transform("names", lambda _, place: place)
     layouts = (
@@ -99,29 +100,37 @@ def match_records(split: DataFrame) -> DataFrame:
         .withColumn("other_places", F.array_except(all_places, "places"))
         .withColumn("other_names", F.transform("other_places", lambda place: F.get("names", place)))
     )
-    return record_cells(layouts).selectExpr(
+    return (_labelled_cells(layouts) if with_result else record_cells(layouts)).selectExpr(
         "source_file",
         "record_no",
         "season",
         *[f"get(cells, places[{index}]) AS {name}" for index, name in enumerate(MATCH_CELLS)],
+        *(["result"] if with_result else []),
         "other_names",
         "transform(other_places, place -> get(cells, place)) AS other_cells",
     )
 
 
-def names_in_use(split: DataFrame) -> list[str]:
+def names_in_use(split: DataFrame) -> FoundNames:
     """The column names that any of the files has."""
-    return distinct_names(split.select(F.explode(column_names())), "headers")
+    return commonest_names(split.select(F.explode(column_names())), MATCH_CELLS)
 
 
-def with_other_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Give each non-standard header among `names` a column of its own in `match_records`."""
-    columns = {}
-    for name in (name for name in names if name not in MATCH_CELLS):
+def with_other_columns(records: DataFrame, found: FoundNames) -> DataFrame:
+    """Give each non-standard header among those `found` a column of its own in `match_records`.
+
+    The cells under any others go to `FURTHER_CELLS`, as a JSON list of ``name`` and ``cell``.
+    """
+    columns, taken = {}, {*RESERVED_NAMES, *records.columns}
+    for name in (name for name in found.names if name not in MATCH_CELLS):
         free = name
-        while not free or free in RESERVED_NAMES or (free != name and free in names):
+        while not free or free in taken or (free != name and free in found.names):
             free = f"file_{free}"
         columns[free] = F.get("other_cells", _place_of(F.lit(name), "other_names"))
+    if not found.is_complete:
+        cells = F.arrays_zip(F.col("other_names").alias("name"), F.col("other_cells").alias("cell"))
+        further = F.filter(cells, lambda cell: ~cell["name"].isin(found.names))
+        columns[FURTHER_CELLS] = F.when(F.size(further) > 0, F.to_json(further))
     return records.withColumns(columns).drop("other_names", "other_cells")
 
 
@@ -162,6 +171,10 @@ def stat_headers(split: DataFrame) -> DataFrame:
 
 def result_labels(split: DataFrame) -> DataFrame:
     """Each record's ``result`` and its ``basis``: a ``given`` column, ``named`` or ``fuzzy`` goals, or ``none``."""
+    return _labelled_cells(split).select("source_file", "record_no", "basis", "result")
+
+
+def _labelled_cells(split: DataFrame) -> DataFrame:
     known_pairs = F.array(*[F.lit(list(pair)) for pair in GOAL_PAIRS])
     named = F.get(F.filter(known_pairs, lambda pair: F.size(F.array_except(pair, "headers")) == 0), 0)
     fuzzy = F.array(*[fuzzy_goal_rule(side).find_in_array("headers") for side in SIDES])
@@ -187,7 +200,7 @@ def result_labels(split: DataFrame) -> DataFrame:
     )
     given = F.when(F.col("given").isin(*RESULTS), F.col("given").cast("int"))
     result = F.when(F.col("basis") == "given", given).otherwise(result_of(F.col("home"), F.col("away")))
-    return numbers.select("source_file", "record_no", "basis", result.alias("result"))
+    return numbers.withColumn("result", result)
 
 
 def column_types(split: DataFrame) -> DataFrame:

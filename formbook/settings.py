@@ -1,4 +1,4 @@
-"""Size limits that choose between execution strategies. Set them like any Spark setting; none changes a result."""
+"""Size limits that choose between strategies. Set them like any Spark setting; none loses or alters a value."""
 
 from dataclasses import dataclass
 
@@ -22,3 +22,6 @@ MIN_SLICE_ROWS = Limit("spark.formbook.minSliceRows", 1000)
 MAX_MEDIAN_ROWS = Limit("spark.formbook.maxMedianRows", 5000)
 # The most rows of one group that a single task ranks, or fits a model to.
 MAX_GROUP_ROWS = Limit("spark.formbook.maxGroupRows", 100_000)
+# The most headers or bar titles found in the data that get columns of their own. The cells of rarer ones are kept
+# as JSON in the column ``further_cells``.
+MAX_FOUND_COLUMNS = Limit("spark.formbook.maxFoundColumns", 2000)

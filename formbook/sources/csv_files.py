@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from formbook.errors import InputError
 from formbook.functions.csv_text import null_if_token
 from formbook.functions.text import column
 from formbook.schema import MATCH_COLUMNS, MATCH_SCHEMA
-from formbook.sources.files import full_url, require_path
-from formbook.sources.tables import EVERY_FILE
+from formbook.sources.files import EVERY_FILE, find_below, full_url, require_path
 
 # Standard CSV: doubled quotes rather than backslashes, and every character of a cell kept.
 CSV_DIALECT = {
@@ -23,7 +24,9 @@ CSV_DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, what: str = "CSV input") -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, what: str = "CSV input"
+) -> DataFrame:
     """Read CSV that a job wrote, under `schema` or as text. A record that doesn't fit is an error."""
     require_path(spark, path, what)
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
@@ -52,13 +55,13 @@ def read_archive_csv(
 
 def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file below a folder: ``file_name``, its path from there, and the whole ``csv_text``."""
-    require_path(spark, folder, "folder of CSV files")
+    _require_readable_folder(spark, folder)
     file_name = _path_below(spark, folder)
     texts = spark.read.text(str(folder), wholetext=True, recursiveFileLookup=True)
     files = texts.selectExpr("_metadata.file_path AS url", "value").select(file_name, "value")
 
     # Scans skip files of no length. The listing that Spark made for the scan still has them.
-    listed = spark.createDataFrame([(url,) for url in texts.inputFiles()], "url string").select(file_name)
+    listed = _listing_of(texts).select(file_name)
     sized = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True).where("length > 0")
     empty = listed.subtract(sized.selectExpr("_metadata.file_path AS url").select(file_name))
     return files.union(empty.withColumn("value", F.lit(""))).toDF("file_name", "csv_text")
@@ -66,7 +69,7 @@ def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_file_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """The non-empty files of `read_file_folder` as a stream that takes in each new one once."""
-    require_path(spark, folder, "folder of CSV files")
+    _require_readable_folder(spark, folder)
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **EVERY_FILE)
     texts = reader.text(str(folder), wholetext=True, recursiveFileLookup=True)
     return texts.selectExpr("_metadata.file_path AS url", "value AS csv_text").select(
@@ -80,6 +83,21 @@ def folder_name(text: Column) -> Column:
     return F.when(text.rlike(r"\A[\w.-]{1,100}\z"), text).otherwise(F.concat_ws("-", F.md5(text), readable))
 
 
+def _require_readable_folder(spark: SparkSession, folder: str) -> None:
+    """Spark would pass over names that begin with an underscore or a dot without a word."""
+    require_path(spark, folder, "folder of CSV files")
+    if hidden := find_below(spark, folder, "[_.]*.csv", limit=10):
+        raise InputError(f"Spark cannot read files whose names begin with _ or .; rename {', '.join(hidden)}")
+
+
+def _listing_of(scan: DataFrame) -> DataFrame:
+    """The ``url`` of every file in the listing that Spark holds for a scan. The names never leave the JVM."""
+    spark = scan.sparkSession
+    urls = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(urls, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("url")
+
+
 def _path_below(spark: SparkSession, folder: str) -> Column:
     """``file_name`` from a file's ``url``, which is percent-encoded but leaves plus signs as they are."""
     depth = len([part for part in full_url(spark, folder).split("/") if part])

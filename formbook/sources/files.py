@@ -1,11 +1,17 @@
 """Small-file access through Hadoop, so that any path Spark can write to works here too."""
 
+import re
+from collections.abc import Sequence
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from formbook.errors import InputError
 
+# By default a file stream passes over files whose time stamp is a week behind the newest it has seen.
+EVERY_FILE = {"maxFileAge": "36500d"}
+
 
 def child(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}"
@@ -16,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder_with(spark: SparkSession, path: str, name: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location) and exists(spark, child(path, name))
+
+
 def full_url(spark: SparkSession, path: str) -> str:
     """`path` with its scheme, and made absolute."""
     file_system, location = _locate(spark, path)
@@ -36,6 +47,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def find_below(spark: SparkSession, folder: str, name_pattern: str, limit: int) -> list[str]:
+    """Up to `limit` paths at any depth below `folder` whose last part matches a glob pattern."""
+    file_system, found = _locate(spark, folder)[0], []
+    level = re.sub(r"[][{}*?\\]", r"\\\g<0>", str(folder))
+    while len(found) < limit and file_system.globStatus(_locate(spark, child(level, "*"))[1]):
+        matches = file_system.globStatus(_locate(spark, child(level, name_pattern))[1])
+        found += [status.getPath().toString() for status in islice(matches, limit - len(found))]
+        level = child(level, "*")
+    return found
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A text that changes whenever a file below `paths` is added, removed or rewritten. No content is read."""
+    for path in paths:
+        require_path(spark, path, "input")
+    listing = spark.read.load([str(path) for path in paths], "binaryFile", recursiveFileLookup=True)
+    n_files, n_bytes, digest = listing.selectExpr(
+        "count(*)", "sum(length)", "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+    ).first()
+    return f"{', '.join(full_url(spark, path) for path in paths)}: {n_files} files, {n_bytes or 0} bytes, {digest}"
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)

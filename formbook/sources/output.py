@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,13 @@ from formbook.errors import InputError
 from formbook.runtime import new_folder, task_count
 from formbook.sources import files
 from formbook.sources.csv_files import CSV_DIALECT
+from formbook.sources.tables import SCHEMA_FILE, read_stored
 
 log = logging.getLogger(__name__)
 
 # A CSV file with quoted line breaks cannot be split between readers, so none may grow large.
 MAX_CSV_RECORDS = 1_000_000
+TABLE_FORMATS = ("parquet", "csv")
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,8 @@ class Output:
 
     spark: SparkSession
     folder: str
+    table_format: str = "parquet"
+    """One of `TABLE_FORMATS`. CSV doesn't tell an empty text from null."""
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None, label: str) -> "Output":
@@ -35,7 +39,10 @@ class Output:
         return files.child(self.folder, name)
 
     def within(self, name: str) -> "Output":
-        return Output(self.spark, self.path(name))
+        return replace(self, folder=self.path(name))
+
+    def as_csv(self) -> "Output":
+        return replace(self, table_format="csv")
 
     def claim(self, name: str) -> str:
         """The path for a result, refused if it holds something that no job of this library put there."""
@@ -47,7 +54,15 @@ class Output:
         return self.path(name)
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write Parquet and return the stored table."""
+        """Write a table and return it as stored. CSV gets a note of its types, and nested columns stay Parquet."""
+        if self.table_format == "parquet" or any("<" in kind for _, kind in rows.dtypes):
+            return self.parquet(name, rows)
+        path = self.csv(name, rows)
+        files.write_text(self.spark, files.child(path, SCHEMA_FILE), rows.schema.json())
+        return read_stored(self.spark, path)
+
+    def parquet(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write Parquet, whatever the format of other tables, and return the stored table."""
         path = self.claim(name)
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)

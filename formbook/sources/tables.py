@@ -1,11 +1,15 @@
-"""Read Parquet tables, at once or as a stream. In a data folder, table NAME is ``NAME.parquet``."""
+"""Read stored tables, at once or as a stream. In a data folder, table NAME is ``NAME.parquet``."""
+
+import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from formbook.sources.files import child, require_path
+from formbook.sources.csv_files import read_csv
+from formbook.sources.files import EVERY_FILE, child, is_folder_with, read_text, require_path
 
-# By default a file stream passes over files whose time stamp is a week behind the newest it has seen.
-EVERY_FILE = {"maxFileAge": "36500d"}
+PAGE_TABLES = ("league_pages", "team_pages", "match_pages")
+SCHEMA_FILE = "_schema.json"
 
 
 def read_parquet(spark: SparkSession, path: str, what: str = "table") -> DataFrame:
@@ -13,20 +17,35 @@ def read_parquet(spark: SparkSession, path: str, what: str = "table") -> DataFra
     return spark.read.parquet(str(path))
 
 
+def read_stored(spark: SparkSession, path: str, what: str = "table") -> DataFrame:
+    """A Parquet table, or one that a job wrote as CSV, with its types."""
+    if not is_folder_with(spark, path, SCHEMA_FILE):
+        return read_parquet(spark, path, what)
+    return read_csv(spark, path, StructType.fromJson(json.loads(read_text(spark, child(path, SCHEMA_FILE)))))
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return child(data_dir, f"{name}.parquet")
+
+
+def page_paths(data_dir: str) -> list[str]:
+    return [table_path(data_dir, name) for name in PAGE_TABLES]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_parquet(spark, child(data_dir, f"{name}.parquet"), f"table {name}")
+    return read_parquet(spark, table_path(data_dir, name), f"table {name}")
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The league, team and match page tables."""
-    return [read_table(spark, data_dir, name) for name in ("league_pages", "team_pages", "match_pages")]
+    return [read_table(spark, data_dir, name) for name in PAGE_TABLES]
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Read a table's files as a stream; files added to the table later are picked up too."""
-    require_path(spark, child(data_dir, f"{name}.parquet"), f"table {name}")
+    require_path(spark, table_path(data_dir, name), f"table {name}")
     # A file stream takes a folder or a pattern. As a pattern, the name also works for a single file.
     pattern = child(data_dir, f"{{{name}.parquet}}")
     return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, **EVERY_FILE).parquet(pattern)

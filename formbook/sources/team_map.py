@@ -1,7 +1,7 @@
 """The team id map as JSON, in three views: ``classes``, ``id_to_team`` and ``team_to_id``.
 
 Each file is one JSON object for a run of consecutive ids, so that no task holds the whole map. A map of
-up to `TEAMS_PER_FILE` teams is a single file.
+up to `TEAMS_PER_FILE` teams is a single file; each further one says at which ``first_id`` its classes begin.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ def write_team_map(
             F.col("entries.team").alias("classes"),
             F.map_from_entries("entries").alias("id_to_team"),
             F.map_from_arrays("entries.team", "entries.team_id").alias("team_to_id"),
+            F.expr("nullif(entries[0].team_id, 0) AS first_id"),
         )
         .write.mode("overwrite")
         .option("maxRecordsPerFile", 1)

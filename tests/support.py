@@ -2,7 +2,9 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -65,6 +67,30 @@ def read_report(folder: str | Path, name: str = "report.json") -> dict:
     return json.loads((Path(folder) / name).read_text())
 
 
+@contextmanager
+def scans_of(spark: SparkSession, path_part: str) -> Iterator[list[int]]:
+    """Gives a list that afterwards holds the number of rows read by each scan of files with that in their path."""
+    history, rows_read = spark._jsparkSession.sharedState().statusStore(), []
+
+    def items(sequence):
+        return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(sequence)
+
+    def latest_execution():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    before = latest_execution()
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    yield rows_read
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for execution in range(before + 1, latest_execution() + 1):
+        values = items(history.executionMetrics(execution).toSeq())
+        for node in items(history.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan parquet") and path_part in node.desc():
+                [counter] = [it.accumulatorId() for it in items(node.metrics()) if it.name() == "number of output rows"]
+                rows_read += [int(n.replace(",", "")) for n in re.findall(rf"\({counter},([\d,]+)\)", values.toString())]
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values come first, so that rounding noise cannot reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -1,6 +1,7 @@
 """Page extraction against the standard library's HTML parser. The odd pages are made up for the tests."""
 
 import csv
+import json
 from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
@@ -11,6 +12,7 @@ import pytest
 
 from formbook.functions.embedded_json import listed_match_ids
 from formbook.functions.stat_bars import stat_bars
+from formbook.jobs.extract import extract_matches
 from formbook.plans import pages
 from formbook.plans.incremental import stream_match_pages
 from tests import brute_force
@@ -175,3 +177,20 @@ def test_hostile_pages_neither_fail_nor_stall(spark):
     ids, bars = zip(*tuples(table.select(listed_match_ids("html"), stat_bars("html"))))
     assert ids == (None, None, ["?"], None, None, None)
     assert bars == (None, None, None, None, None, [])
+
+
+@pytest.mark.usefixtures("tiny_limits")
+def test_thousands_of_titles_lose_nothing_and_stop_nothing(spark, output):
+    def table(address, html):
+        columns = "page_id long, url string, html string, league string, season int"
+        return make_table(spark, [(1, f"{SITE}/{address}", html, "L", 2020)], columns)
+
+    extract_matches(
+        table("league/L/2020", script("teamsData", '{"1": {"title": "A"}}')),
+        table("team/A/2020", script("datesData", '[{"id": "7"}]')),
+        table("match/7", block(*[bar(f"T{number}", home=number) for number in range(2001)])),
+        output,
+    )
+    [row] = spark.read.csv(output.path("matches"), header=True, escape='"').collect()
+    cells = row.asDict() | {f"{title}_home": sides["home"] for title, sides in json.loads(row.further_cells).items()}
+    assert all(cells[f"T{number}_home"] == str(number) for number in range(2001))

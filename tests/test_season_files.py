@@ -3,6 +3,7 @@
 The odd files are made up for the tests.
 """
 
+import json
 import re
 from collections import Counter
 from datetime import datetime
@@ -14,12 +15,12 @@ import pytest
 
 from formbook.errors import InputError
 from formbook.functions.headers import GOAL_PAIRS, find_goal_pair, stat_rule
-from formbook.jobs.merge import merge_season_files
+from formbook.jobs.merge import merge_season_files, report_season_merge
 from formbook.operators.season_files import RECORDS_PER_BLOCK, REQUIRED_COLUMNS
 from formbook.plans import seasons
 from formbook.plans.incremental import stream_season_merge
 from formbook.schema import SIDE_STATS, SIDES
-from formbook.sources.csv_files import read_file_folder
+from formbook.sources.csv_files import read_file_folder, stream_file_folder
 from tests import brute_force
 from tests.brute_force import decimal
 from tests.support import assert_same_rows, make_table, stored_rows
@@ -182,3 +183,25 @@ def test_a_folder_reads_like_the_table_of_its_files(spark, tmp_path):
         (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(text.encode())
     assert_same_rows(read_file_folder(spark, str(folder)), files.items())
+
+
+@pytest.mark.parametrize("read", [read_file_folder, stream_file_folder])
+@pytest.mark.parametrize("name", ["_b_2021_clean.csv", "deep/er/.b_2021_clean.csv"])
+def test_a_file_that_spark_would_skip_is_named(spark, tmp_path, read, name):
+    (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / name).write_text("match_id\n1\n")
+    with pytest.raises(InputError, match=name):
+        read(spark, str(tmp_path))
+
+
+@pytest.mark.usefixtures("tiny_limits")
+def test_thousands_of_headers_lose_nothing_and_stop_nothing(spark, output):
+    junk = {f"h{number}": f"v{number}" for number in range(2001)}
+    files = {
+        "a_2020_clean.csv": f"{','.join(junk)},match_id,xpts_away,venue\n{','.join(junk.values())},1,2,here\n",
+        "b_2020_clean.csv": "match_id,venue\n2,there\n",
+    }
+    wide, plain = merge_season_files(table_of(spark, files), output).orderBy("match_id").collect()
+    found = wide.asDict() | {cell["name"]: cell["cell"] for cell in json.loads(wide.further_cells)}
+    assert junk.items() < found.items() and (wide.xpts_away, wide.venue, plain.further_cells) == ("2", "here", None)
+    assert report_season_merge(table_of(spark, files), output)["final_rows"] == 2
