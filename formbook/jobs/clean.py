@@ -1,12 +1,12 @@
 """Repair the outcome percentages of scraped rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from formbook.errors import require_columns
-from formbook.operators.chances import apply_repairs, count_repairs, with_repairs
+from formbook.operators.chances import REPAIR_REASONS, apply_repairs, with_repairs
 from formbook.operators.dedupe import FILE_AND_LINE
-from formbook.runtime import run_together
+from formbook.runtime import spread
 from formbook.schema import CHANCE_PARTS
 from formbook.sources.csv_files import folder_name
 from formbook.sources.output import Output
@@ -15,30 +15,34 @@ from formbook.sources.output import Output
 def clean_files(rows: DataFrame, output: Output) -> DataFrame:
     """Return the rows with chances that sum to 100, and the ``reason`` for each repair.
 
-    Writes ``report.json`` and ``cleaned``: CSV per source file in line order, all other cells unchanged,
-    named so that the merge takes them as season files.
+    Writes ``report.json`` and ``cleaned``: CSV per source file, all other cells unchanged, named so that the
+    merge takes them as season files. Each task writes its part of a file in line order.
     """
     require_columns(rows, FILE_AND_LINE, "the table of scraped rows")
-    repairs = with_repairs(rows)
-    cleaned = apply_repairs(repairs)
+    cleaned, counts = repair_and_count(spread(rows, "source_file"))
     clean_name = F.concat(F.regexp_replace("source_file", r"\.csv\z", ""), F.lit("_clean.csv"))
     per_file = cleaned.drop("reason").withColumn("file", clean_name).withColumn("file", folder_name(F.col("file")))
-    run_together(
-        output.spark,
-        lambda: output.csv("cleaned", per_file, partition_by=["file"], order_by=["line_no"]),
-        lambda: report_repairs(repairs, output),
-    )
-    return cleaned
+    output.csv("cleaned", per_file.sortWithinPartitions("file", "line_no"), partition_by=["file"])
+    report_repairs(counts, output)
+    return apply_repairs(with_repairs(rows))
+
+
+def repair_and_count(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The repaired rows, and counts that are taken as those are written."""
+    missing = [F.expr(f"count_if(before_{part} IS NULL) AS {part}") for part in CHANCE_PARTS]
+    reasons = [F.count_if(F.col("reason") == reason).alias(reason) for reason in REPAIR_REASONS]
+    counts = Observation()
+    return apply_repairs(with_repairs(rows).observe(counts, F.count("*").alias("rows"), *missing, *reasons)), counts
 
 
-def report_repairs(repairs: DataFrame, output: Output) -> None:
-    """Report the cells that were missing before the repair and the rows that it changed."""
-    counts = sorted(count_repairs(repairs).collect())
-    changed = {row.reason: row.n_rows for row in counts if row.reason != "unchanged"}
+def report_repairs(observed: Observation, output: Output) -> None:
+    """Once the rows are written, report the cells that were missing and the rows that the repair changed."""
+    counts = observed.get
+    changed = {reason: counts[reason] for reason in REPAIR_REASONS if counts[reason]}
     output.report(
         {
-            "rows": sum(row.n_rows for row in counts),
-            "missing_before": {part: sum(row[f"missing_{part}"] for row in counts) for part in CHANCE_PARTS},
+            "rows": counts["rows"],
+            "missing_before": {part: counts[part] for part in CHANCE_PARTS},
             "rows_changed": sum(changed.values()),
             "changed_by_reason": changed,
         }

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from formbook.functions.headers import with_plain_headers
 from formbook.functions.text import column, key_in
 from formbook.operators.form import DEFAULT_FORM, FormSettings, form_features, upcoming_features
-from formbook.operators.match_table import find_match_columns, require_unique_ids, standard_matches
+from formbook.operators.match_table import check_and_summarize, find_match_columns, standard_matches
 from formbook.operators.venue import VENUE_FEATURES, venue_features
 from formbook.schema import STAT_COLUMNS, TEAM_COLUMNS
 from formbook.sources.output import Output
@@ -19,8 +19,9 @@ REQUIRED_COLUMNS = (*FIXTURE_COLUMNS, "goals_home", "goals_away")
 def add_form_features(matches: DataFrame, output: Output, settings: FormSettings = DEFAULT_FORM) -> DataFrame:
     """Return the input columns and both teams' shrunk form; write that as ``matches``, and ``report.json``."""
     matches = with_plain_headers(matches).drop(*settings.feature_columns)
-    standard, found = _checked_input(matches)
-    features = form_features(standard, settings, keep=matches.withColumn("match_id", key_in(matches, "match_id")))
+    found = find_match_columns(matches, REQUIRED_COLUMNS)
+    standard, keyed = standard_matches(matches, found), matches.withColumn("match_id", key_in(matches, "match_id"))
+    features = form_features(standard, settings, keep=keyed, summary=check_and_summarize(standard))
     stored = output.table("matches", features.table.select(*map(column, matches.columns), *settings.feature_columns))
     priors = features.priors.first()
     output.report(
@@ -37,7 +38,7 @@ def add_form_features(matches: DataFrame, output: Output, settings: FormSettings
 
 def prepare_venue_table(matches: DataFrame, output: Output) -> DataFrame:
     """Return the venue features and label of every match; write them as ``matches``, and ``report.json``."""
-    standard, _ = _checked_input(with_plain_headers(matches))
+    standard = _checked_input(with_plain_headers(matches))
     stored = output.table("matches", venue_features(standard))
     output.report({"n_features": len(VENUE_FEATURES), "features": VENUE_FEATURES})
     return stored
@@ -47,12 +48,11 @@ def form_for_upcoming(played: DataFrame, upcoming: DataFrame, settings: FormSett
     """Check both tables and return the ids, teams and form features of the `upcoming` matches."""
     played, upcoming = with_plain_headers(played), with_plain_headers(upcoming)
     history = standard_matches(played, find_match_columns(played, REQUIRED_COLUMNS))
-    fixtures, _ = _checked_input(upcoming, FIXTURE_COLUMNS)
+    fixtures = _checked_input(upcoming, FIXTURE_COLUMNS)
     return upcoming_features(history, fixtures.select(*FIXTURE_COLUMNS), settings)
 
 
-def _checked_input(matches: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> tuple[DataFrame, dict[str, str]]:
-    found = find_match_columns(matches, required)
-    standard = standard_matches(matches, found)
-    require_unique_ids(standard)
-    return standard, found
+def _checked_input(matches: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    standard = standard_matches(matches, find_match_columns(matches, required))
+    check_and_summarize(standard)
+    return standard

@@ -20,6 +20,14 @@ LARGEST_FRACTION = 1.5
 
 BEFORE_COLUMNS = tuple(f"before_{part}" for part in CHANCE_PARTS)
 AFTER_COLUMNS = tuple(f"after_{part}" for part in CHANCE_PARTS)
+REPAIR_REASONS = (
+    "all_missing",
+    "one_missing_filled",
+    "scale_overflow",
+    "scaled",
+    "two_missing_overflow",
+    "two_missing_split",
+)
 
 
 def find_chance_columns(rows: DataFrame) -> dict[str, str]:
@@ -88,21 +96,30 @@ def first_repairs(repairs: DataFrame, per_file: int) -> DataFrame:
     return repairs.where("reason IS NOT NULL").withColumn("place", place).where(F.col("place") <= per_file)
 
 
-def with_probabilities(matches: DataFrame, by: Sequence[str] = (), learn_on: Column | None = None) -> DataFrame:
+def learn_units(matches: DataFrame, by: Sequence[str] = ()) -> Lookup:
+    """Per group and side, whether the chances are percentages rather than fractions, by their largest value."""
+    in_percent = [F.expr(f"max(chances_{side}) > {LARGEST_FRACTION} AS _percent_{side}") for side in SIDES]
+    return Lookup.compute(matches.groupBy(*by).agg(*in_percent), by)
+
+
+def with_side_probability(sides: DataFrame, units: Lookup) -> DataFrame:
+    """Add ``chance_prob`` to rows that have a side's own ``chances``."""
+    share = F.expr("chances / if(if(is_home = 1, _percent_home, _percent_away), 100, 1)")
+    return units.attach(sides).withColumn("chance_prob", share).drop("_percent_home", "_percent_away")
+
+
+def with_probabilities(
+    matches: DataFrame, by: Sequence[str] = (), learn_on: Column | None = None, units: Lookup | None = None
+) -> DataFrame:
     """Add ``home_prob`` and ``away_prob`` from numeric chances, and ``draw_prob`` as what they leave of 1.
 
-    Whether a side's chances are percentages or fractions is decided per group, by their largest value
-    among the rows meeting `learn_on`.
+    Unless the `units` are given, they are learnt per group from the rows meeting `learn_on`.
     """
-    source = matches if learn_on is None else matches.where(learn_on)
-    units = source.groupBy(*by).agg(
-        *[F.expr(f"max(chances_{side}) > {LARGEST_FRACTION} AS _percent_{side}") for side in SIDES]
-    )
+    units = units or learn_units(matches if learn_on is None else matches.where(learn_on), by)
     side_shares = {f"{side}_prob": F.expr(f"chances_{side} / if(_percent_{side}, 100, 1)") for side in SIDES}
     rest = F.expr("1 - home_prob - away_prob")
     return (
-        Lookup.compute(units, by)
-        .attach(matches)
+        units.attach(matches)
         .withColumns(side_shares)
         .withColumn("draw_prob", F.when(rest < 0, 0.0).when(rest > 1, 1.0).otherwise(rest))
         .drop("_percent_home", "_percent_away")

@@ -14,6 +14,7 @@ from formbook.functions.embedded_json import listed_match_ids, listed_teams
 from formbook.functions.stat_bars import stat_bars
 from formbook.functions.text import null_if_empty, trim
 from formbook.operators.dedupe import best_per_key
+from formbook.operators.lookup import Lookup
 from formbook.runtime import materialize, run_together, spread
 from formbook.schema import CHANCE_PARTS, DETAIL_COLUMNS, SIDES
 
@@ -113,13 +114,10 @@ class Crawl:
     def reached_matches(self) -> DataFrame:
         """``league``, ``season``, ``match_id`` and ``bars`` of each listed match whose page has a stats block."""
         squads = teams_listed(self.leagues).select("league", "season", F.col("team_url").alias("url")).distinct()
-        fixtures = matches_listed(squads.join(self.teams.select("url", "match_ids"), "url"))
-        return (
-            fixtures.select("league", "season", "match_id", F.col("match_url").alias("url"))
-            .distinct()
-            .join(self.matches.where("bars IS NOT NULL"), "url")
-            .select("league", "season", "match_id", "bars")
-        )
+        fixtures = matches_listed(Lookup.of(self.teams.select("url", "match_ids"), ["url"]).attach(squads, "inner"))
+        wanted = fixtures.select("league", "season", "match_id", F.col("match_url").alias("url")).distinct()
+        pages = Lookup.of(self.matches.where("bars IS NOT NULL").select("url", "bars"), ["url"])
+        return pages.attach(wanted if pages.is_small else materialize(wanted), "inner").drop("url")
 
     def pages_without_data(self) -> DataFrame:
         """The pages that gave nothing. A league page is an error, since a whole season hangs on it."""

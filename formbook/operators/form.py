@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.errors import InputError
-from formbook.operators.chances import with_probabilities
+from formbook.operators.chances import learn_units, with_probabilities
 from formbook.operators.impute import fill_with_medians, learn_medians
 from formbook.operators.lookup import Lookup
+from formbook.operators.match_table import MatchSummary
 from formbook.operators.sides import pair_sides, side_order, team_sides
 from formbook.operators.windows import over_previous_rows
-from formbook.runtime import materialize
+from formbook.runtime import materialize, single_row, store
 from formbook.schema import SIDE_STATS, SIDES
 
 FORM_STATS = (*SIDE_STATS, "chance_prob", "chance_draw_prob", "win_rate")
@@ -97,6 +98,7 @@ def rolling_form(
     settings: FormSettings = DEFAULT_FORM,
     by: Sequence[str] = (),
     is_played: Column | None = None,
+    n_sides: int | None = None,
 ) -> DataFrame:
     """Add each stat's mean and non-null count over the team's previous sides, and their number.
 
@@ -108,7 +110,7 @@ def rolling_form(
         aggregates.setdefault(settings.count(stat), F.count(stat))
     match, venue = side_order()
     order = [match, venue] if is_played is None else [match, is_played, venue]
-    rolled = over_previous_rows(sides, [*by, "team"], order, settings.history, aggregates, is_played)
+    rolled = over_previous_rows(sides, [*by, "team"], order, settings.history, aggregates, is_played, n_sides)
     counts = {settings.played, *map(settings.count, settings.stats)}
     return rolled.withColumns({name: F.expr(f"int(coalesce({name}, 0))") for name in sorted(counts)})
 
@@ -140,21 +142,29 @@ def form_features(
     by: Sequence[str] = (),
     learn_on: Column | None = None,
     keep: DataFrame | None = None,
+    summary: MatchSummary | None = None,
 ) -> FormFeatures:
     """Give every match both teams' shrunk form and the differences between them.
 
     Each `by` group is treated as if it were the whole table. With `learn_on`, the chances' unit, the priors
     and the fill values come from those matches alone, so that others leak nothing into them. `keep` holds
     the columns to return beside the features, one row per match; by default it is `matches` itself.
+    A `summary` of the table saves two passes where there are no groups and no `learn_on`.
     """
-    paired = paired_form(with_probabilities(matches, by, learn_on), settings, by)
+    units = n_sides = None
+    if summary and not by and learn_on is None:
+        maxima = [F.lit(largest).cast("double").alias(f"chances_{side}") for side, largest in zip(SIDES, summary[1:])]
+        units, n_sides = learn_units(single_row(matches.sparkSession, *maxima)), 2 * summary.n_matches
+    paired = paired_form(with_probabilities(matches, by, learn_on, units), settings, by, n_sides)
     joined = (matches if keep is None else keep).join(paired, "match_id")
-    return finish_features(materialize(joined), settings, by, learn_on)
+    return finish_features(store(joined, "paired-form"), settings, by, learn_on)
 
 
-def paired_form(matches: DataFrame, settings: FormSettings, by: Sequence[str] = ()) -> DataFrame:
+def paired_form(
+    matches: DataFrame, settings: FormSettings, by: Sequence[str] = (), n_sides: int | None = None
+) -> DataFrame:
     """``match_id`` and both teams' rolling columns, from matches that have their probabilities."""
-    return pair_sides(rolling_form(team_sides(matches, by), settings, by), settings.rolling_columns)
+    return pair_sides(rolling_form(team_sides(matches, by), settings, by, n_sides=n_sides), settings.rolling_columns)
 
 
 def finish_features(
@@ -166,7 +176,7 @@ def finish_features(
     sides = source.withColumn("is_home", F.expr("explode(array(true, false))")).selectExpr(*by, *side_means)
     priors = learn_priors(sides, settings, by)
 
-    table = _shrink_and_compare(paired, priors, settings)
+    table = shrink_and_compare(paired, priors, settings)
     if settings.fill == "median":
         default = None if learn_on is None else 0.0
         table = fill_with_medians(table, settings.shrunk_columns, by, learn_on, default)
@@ -179,16 +189,21 @@ def upcoming_features(
     played: DataFrame, upcoming: DataFrame, settings: FormSettings = DEFAULT_FORM
 ) -> DataFrame:
     """Give unplayed matches both teams' form as of their place in the match order. Nothing is filled."""
-    is_played = F.col("is_played")
-    sides = team_sides(with_probabilities(played)).withColumn("is_played", F.lit(True))
+    rolled = materialize(roll_up_to_fixtures(team_sides(with_probabilities(played)), upcoming, settings))
+    paired = upcoming.join(pair_sides(rolled.where("NOT is_played"), settings.rolling_columns), "match_id")
+    return shrink_and_compare(paired, learn_priors(rolled.where("is_played"), settings), settings)
+
+
+def roll_up_to_fixtures(played_sides: DataFrame, upcoming: DataFrame, settings: FormSettings) -> DataFrame:
+    """``match_id``, ``is_home``, ``is_played`` and the rolling columns of both played and `upcoming` sides."""
     waiting = team_sides(upcoming).withColumn("is_played", F.lit(False))
-    rolled = rolling_form(sides.unionByName(waiting, allowMissingColumns=True), settings, is_played=is_played)
-    rolled = materialize(rolled.select("match_id", "is_home", "is_played", *settings.rolling_columns))
-    paired = upcoming.join(pair_sides(rolled.where(~is_played), settings.rolling_columns), "match_id")
-    return _shrink_and_compare(paired, learn_priors(rolled.where(is_played), settings), settings)
+    sides = played_sides.withColumn("is_played", F.lit(True)).unionByName(waiting, allowMissingColumns=True)
+    rolled = rolling_form(sides, settings, is_played=F.col("is_played"))
+    return rolled.select("match_id", "is_home", "is_played", *settings.rolling_columns)
 
 
-def _shrink_and_compare(paired: DataFrame, priors: Lookup, settings: FormSettings) -> DataFrame:
+def shrink_and_compare(paired: DataFrame, priors: Lookup, settings: FormSettings) -> DataFrame:
+    """Turn both teams' rolling columns into their shrunk form and its differences."""
     shrunk = {
         f"{side}_{settings.shrunk(stat)}": shrunk_mean(stat, settings, f"{side}_")
         for stat in settings.stats

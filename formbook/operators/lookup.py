@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from formbook.functions.text import column
 from formbook.operators.skew import hot_rows
@@ -88,4 +88,7 @@ def _bytes_in(cell: str, kind: DataType) -> str:
     if isinstance(kind, ArrayType):
         item_bytes = _bytes_in("item", kind.elementType)
         return f"24L + coalesce(aggregate({cell}, 0L, (total, item) -> total + {item_bytes}), 0)"
+    if isinstance(kind, MapType):
+        keys = _bytes_in(f"map_keys({cell})", ArrayType(kind.keyType))
+        return f"{keys} + {_bytes_in(f'map_values({cell})', ArrayType(kind.valueType))}"
     return "8L"

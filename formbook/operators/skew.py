@@ -59,9 +59,14 @@ def hot_rows(frame: DataFrame, by: Sequence[str]) -> Column:
     return _group_hash(by).isin(groups) if groups else F.lit(False)
 
 
-def find_slices(frame: DataFrame, by: Sequence[str], order: Sequence[Column]) -> Slices | None:
-    """Cut each hot group along `order` (ascending, nulls first); None if no group is hot."""
-    sampled = _sample_hot_groups(frame, by, order)
+def find_slices(
+    frame: DataFrame, by: Sequence[str], order: Sequence[Column], n_rows: int | None = None
+) -> Slices | None:
+    """Cut each hot group along `order` (ascending, nulls first); None if no group is hot.
+
+    Giving `n_rows` saves the pass that counts them.
+    """
+    sampled = _sample_hot_groups(frame, by, order, n_rows)
     if sampled is None:
         return None
     exploded = sampled.select("group", F.posexplode("cuts").alias("index", "cut"))
@@ -76,13 +81,15 @@ def find_slices(frame: DataFrame, by: Sequence[str], order: Sequence[Column]) ->
     )
 
 
-def _sample_hot_groups(frame: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame | None:
+def _sample_hot_groups(
+    frame: DataFrame, by: Sequence[str], order: Sequence[Column], n_rows: int | None = None
+) -> DataFrame | None:
     """The hash and the cut points of each group that is more than a fair share for one task.
 
     The sample has about `SAMPLES_PER_SLICE` rows for each of at most `MAX_SLICES` slices, which bounds
     both the lists gathered here and the result.
     """
-    spark, total = frame.sparkSession, frame.count()
+    spark, total = frame.sparkSession, frame.count() if n_rows is None else n_rows
     n_slices = min(MAX_SLICES, SLICES_PER_TASK * task_count(spark))
     slice_rows = max(MIN_SLICE_ROWS.read(spark), total // n_slices)
     if total <= SLICES_PER_TASK * slice_rows:

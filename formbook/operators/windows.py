@@ -36,20 +36,22 @@ def over_previous_rows(
     length: int,
     aggregates: Mapping[str, Column],
     among: Column | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add each aggregate over the `length` rows before a row in its group.
 
     With `among`, only rows meeting that condition enter a history, while every row still gets one: an
     as-of join. All aggregates, counts included, are then null for a row without any history.
+    Giving `n_rows` saves the pass that counts them.
     """
     if among is None:
-        return with_history(
-            frame, by, order, length, lambda window: _over(aggregates, window.rowsBetween(-length, -1))
-        )
+        previous = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(-length, -1)
+        overlapping = _overlapping_slices(frame, by, order, length, F.lit(True), n_rows)
+        return _own_rows(overlapping.withColumns(_over(aggregates, previous)))
     up_to_row = Window.partitionBy(*by, "_slice", among).orderBy(*order).rowsBetween(1 - length, 0)
     earlier = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     measured = (
-        _overlapping_slices(frame, by, order, length, among)
+        _overlapping_slices(frame, by, order, length, among, n_rows)
         .repartition(*by, "_slice")
         .withColumn("_after", F.when(among, _struct(_over(aggregates, up_to_row))))
         .withColumn("_before", F.last("_after", ignorenulls=True).over(earlier))
@@ -91,10 +93,10 @@ def with_position(frame: DataFrame, name: str, order: Sequence[Column], by: Sequ
 
 
 def _overlapping_slices(
-    frame: DataFrame, by: Sequence[str], order: Sequence[Column], reach: int, among: Column
+    frame: DataFrame, by: Sequence[str], order: Sequence[Column], reach: int, among: Column, n_rows: int | None = None
 ) -> DataFrame:
     """Put each row in its ``_slice``, and lend every slice the `reach` history rows before it."""
-    slices = find_slices(frame, by, order)
+    slices = find_slices(frame, by, order, n_rows)
     if slices is None:
         return frame.withColumns({"_slice": F.lit(0), "_lent": F.lit(False)})
 

@@ -7,6 +7,7 @@ import pytest
 
 from formbook.cli import named_queries
 from formbook.runtime import new_folder, run_together, shared_folder
+from tests.support import scans_of
 
 
 @pytest.fixture
@@ -45,6 +46,18 @@ def test_one_pruned_scan_and_no_needless_shuffle(plan_of, name, shuffles, column
     assert (steps(plan, "Exchange"), len(read.split(","))) == (shuffles, columns)
 
 
+@pytest.mark.usefixtures("tiny_limits")
+@pytest.mark.parametrize(
+    ("name", "table", "most"), [("clean_chances", "raw_matches", 2), ("rolling_features", "match_archive", 5)]
+)
+def test_a_whole_job_scans_its_input_only_a_few_times(spark, awkward_dir, name, table, most):
+    n_rows = spark.read.parquet(f"{awkward_dir}/{table}.parquet").count()
+    with scans_of(spark, f"{table}.parquet") as rows_read:
+        named_queries()[name](spark, awkward_dir).write.format("noop").mode("append").save()
+    # The sample for a range shuffle would show as a scan that reads every row twice.
+    assert 0 < len(rows_read) <= most and max(rows_read) == n_rows
+
+
 def test_filters_do_not_repeat_costly_parsing(plan_of):
     assert steps(plan_of("match_stat_bars"), "ArrowEvalPython") == 1
     assert steps(plan_of("page_extraction_audit"), "ArrowEvalPython") == 3
