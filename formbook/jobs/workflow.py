@@ -1,8 +1,9 @@
-"""Run the jobs in a row, from scraped rows or stored pages to training sets or a model, with restarts.
+"""Run the jobs in a row, from scraped rows, season files or stored pages to training sets or a model, with restarts.
 
 Each stage has a folder and hands its ``matches`` table to the next. Only when all its output is written
-does it record a run id in ``stage.json``, with that of the input it read. A restart skips the stages whose
-record is complete and still matches their input, and so never reads half-written or outdated output.
+does it record a run id in ``stage.json``, with that of the input it read; the first stage records a fingerprint
+of the source's files. A restart skips the stages whose record is complete and still matches their input, and so
+never reads half-written or outdated output.
 """
 
 import json
@@ -18,22 +19,22 @@ from pyspark.sql import functions as F
 
 from formbook.errors import InputError, require_columns
 from formbook.functions.text import numeric_key, stat_number
-from formbook.jobs.clean import report_repairs
+from formbook.jobs.clean import repair_and_count, report_repairs
 from formbook.jobs.encode import encode_matches
 from formbook.jobs.extract import extract_matches
 from formbook.jobs.features import add_form_features
-from formbook.jobs.merge import write_merge
-from formbook.jobs.split import separate_splits, store_split_table
+from formbook.jobs.merge import merge_season_files, write_merge
+from formbook.jobs.split import separate_splits, store_split_table, write_splits
 from formbook.jobs.train import train_softmax
 from formbook.models.data import TrainingData
 from formbook.models.softmax import SOFTMAX_INPUTS
-from formbook.operators.chances import apply_repairs, with_repairs
 from formbook.operators.dedupe import FILE_AND_LINE, match_versions
 from formbook.operators.form import DEFAULT_FORM
-from formbook.runtime import run_together, spread
-from formbook.schema import MATCH_CELLS, PLAY_COLUMNS
+from formbook.runtime import spread
+from formbook.schema import MATCH_CELLS, PLAY_COLUMNS, STAT_COLUMNS, TRAIN
+from formbook.sources.files import fingerprint
 from formbook.sources.output import Output
-from formbook.sources.tables import read_parquet
+from formbook.sources.tables import read_stored
 
 log = logging.getLogger(__name__)
 
@@ -52,17 +53,21 @@ class Stage:
 
 
 def run_stages(
-    stages: Sequence[Stage], read_source: Callable[[], Any], output: Output, only: str | None = None
+    stages: Sequence[Stage],
+    read_source: Callable[[], Any],
+    output: Output,
+    only: str | None = None,
+    source_paths: Sequence[str] = (),
 ) -> DataFrame:
     """Run the unfinished stages, or rerun the one named by `only`, and return the last one's table.
 
-    Rerunning a stage outdates all later ones. To take in a changed source, rerun the first.
+    Rerunning a stage outdates all later ones, and any change to the files at `source_paths` outdates them all.
     """
     names = [stage.name for stage in stages]
     if only is not None and only not in names:
         raise InputError(f"there is no stage {only}; choose from {', '.join(names)}")
 
-    read_input, input_id = read_source, None
+    read_input, input_id = read_source, fingerprint(output.spark, source_paths) if source_paths else None
     for stage in stages[: names.index(only) + 1] if only else stages:
         folder = output.within(stage.name)
         run_id = None if stage.name == only else _finished_run(folder, input_id)
@@ -76,7 +81,7 @@ def run_stages(
             stage.run(source, folder)
             run_id = uuid.uuid4().hex
             folder.json(RECORD, {"run_id": run_id, "input_id": input_id})
-        read_input = partial(read_parquet, output.spark, folder.path(stage.table), f"the output of stage {stage.name}")
+        read_input = partial(read_stored, output.spark, folder.path(stage.table), f"the output of stage {stage.name}")
         input_id = run_id
     return read_input()
 
@@ -96,10 +101,9 @@ def _extract(pages: Sequence[DataFrame], output: Output) -> None:
 
 def _clean(origin: Sequence[str], rows: DataFrame, output: Output) -> None:
     require_columns(rows, ["match_id", *origin], "the table of scraped rows")
-    repairs = with_repairs(spread(rows, *origin))
-    run_together(
-        output.spark, lambda: output.table("matches", apply_repairs(repairs)), lambda: report_repairs(repairs, output)
-    )
+    cleaned, counts = repair_and_count(spread(rows, *origin))
+    output.table("matches", cleaned)
+    report_repairs(counts, output)
 
 
 def _merge(origin: Sequence[str], listed_by: str, cleaned: DataFrame, output: Output) -> None:
@@ -113,16 +117,31 @@ def _encode(merged: DataFrame, output: Output) -> None:
     encode_matches(merged.withColumns({name: stat_number(name) for name in PLAY_COLUMNS}), output)
 
 
-def _split(features: DataFrame, output: Output) -> None:
+def _encode_records(merged: DataFrame, output: Output) -> None:
+    columns = ("source_file", "season", *MATCH_CELLS, "result")
+    require_columns(merged, columns, "the merged table")
+    encode_matches(merged.select(*columns).withColumns({name: stat_number(name) for name in STAT_COLUMNS}), output)
+
+
+def _split(write: Callable[[DataFrame, Output], DataFrame], features: DataFrame, output: Output) -> None:
     require_columns(features, DEFAULT_FORM.feature_columns, "the feature table")
-    store_split_table(features, output)
+    write(features, output)
 
 
 def _train(split: DataFrame, output: Output) -> None:
     train_softmax(TrainingData.of(separate_splits(split), SOFTMAX_INPUTS), output)
 
 
-_TO_SPLITS = (Stage("encode", _encode), Stage("features", add_form_features), Stage("split", _split))
+_FEATURES = Stage("features", add_form_features)
+_TO_SPLITS = (Stage("encode", _encode), _FEATURES, Stage("split", partial(_split, store_split_table)))
+
+# The source is a table of season files, as `read_file_folder` gives it. The last stage writes three CSV sets.
+FROM_SEASON_FILES = (
+    Stage("merge", partial(merge_season_files, for_training=True)),
+    Stage("encode", _encode_records),
+    _FEATURES,
+    Stage("split", partial(_split, write_splits), table=TRAIN),
+)
 
 # The source is the table of scraped rows.
 FROM_SCRAPED_ROWS = (

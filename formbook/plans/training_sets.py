@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.functions.outcomes import lenient_result, match_result
+from formbook.functions.text import column
 from formbook.jobs.encode import encode_matches, extend_team_map
-from formbook.jobs.split import write_splits
-from formbook.jobs.workflow import FROM_SCRAPED_ROWS, run_stages
+from formbook.jobs.split import read_split_table, write_splits
+from formbook.jobs.workflow import FROM_SCRAPED_ROWS, FROM_SEASON_FILES, run_stages
 from formbook.operators import splits
 from formbook.operators.dedupe import completeness
 from formbook.operators.form import DEFAULT_FORM, form_features
 from formbook.operators.impute import fill_with_medians
 from formbook.operators.target_encoding import TeamEncodings
-from formbook.operators.team_ids import fit_team_ids
-from formbook.schema import AWAY_WIN, DRAW, HOME_WIN, STAT_COLUMNS, TEAM_COLUMNS, TEAM_ID_COLUMNS
+from formbook.operators.team_ids import fit_team_ids, with_team_ids
+from formbook.schema import AWAY_WIN, DETAIL_COLUMNS, DRAW, HOME_WIN, STAT_COLUMNS, TEAM_COLUMNS, TEAM_ID_COLUMNS
 from formbook.sources.output import Output
-from formbook.sources.tables import read_table
+from formbook.sources.tables import read_table, table_path
 from formbook.sources.team_map import read_team_map, write_team_map
 
 
@@ -46,8 +47,10 @@ def team_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut the form feature table by time into train, validation and test sets, and write the three."""
-    labelled = _archive(spark, data_dir).withColumn("result", match_result())
-    features = form_features(labelled, keep=labelled.select("match_id", *TEAM_COLUMNS, "result")).table
+    archive = _archive(spark, data_dir)
+    encoded = with_team_ids(archive, fit_team_ids(archive))
+    labelled = encoded.select(*map(column, archive.columns), *TEAM_ID_COLUMNS).withColumn("result", match_result())
+    features = form_features(archive, keep=labelled).table
     table = write_splits(features, Output.at(spark, output_dir, "splits"))
     return table.select("match_id", "split", "result", *DEFAULT_FORM.feature_columns)
 
@@ -60,11 +63,21 @@ def raw_rows_to_splits(
     With `stage`, only that one runs, and its whole table is returned.
     """
     output = Output.at(spark, output_dir, "rows-to-splits")
-    table = run_stages(FROM_SCRAPED_ROWS, lambda: read_table(spark, data_dir, "raw_matches"), output, stage)
+    source = [table_path(data_dir, "raw_matches")]
+    table = run_stages(FROM_SCRAPED_ROWS, lambda: read_table(spark, data_dir, "raw_matches"), output, stage, source)
     columns = ("match_id", *TEAM_ID_COLUMNS, "split", "result", *DEFAULT_FORM.feature_columns)
     return table if stage else table.select(*columns)
 
 
+def season_folder_to_split_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge, encode, add form to and split the season files, all as CSV, and give the three sets as read back."""
+    output = Output.at(spark, output_dir, "files-to-splits").as_csv()
+    source = [table_path(data_dir, "season_files")]
+    run_stages(FROM_SEASON_FILES, lambda: read_table(spark, data_dir, "season_files"), output, source_paths=source)
+    columns = ("source_file", "season", *DETAIL_COLUMNS, *TEAM_ID_COLUMNS, "result", *DEFAULT_FORM.feature_columns)
+    return read_split_table(spark, output.path("split")).select("match_id", "split", *columns)
+
+
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all matches in time order and assign the first 70% to train, 15% to validation and 15% to test."""
     return splits.number_by_time(_archive(spark, data_dir).select("match_id"))
