@@ -30,7 +30,8 @@ TREE_FEATURES = FORM_FEATURES + TEAM_ID_COLUMNS
 MODEL_FORM = FormSettings(stats=("xg", "chance_prob", "win_rate"))
 
 PREDICTION_COLUMNS = (*PROBABILITY_COLUMNS, "predicted")
-MAX_ROWS_PER_TASK = 2_000_000
+MAX_ROWS_PER_TASK = 500_000
+TASKS_FOR_A_SMALL_FIT = 8
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,8 @@ class TrainingData:
     """Labelled matches per set."""
     dropped: Mapping[str, int]
     """Matches per set that were left out for lack of a result."""
+    teams_by_id: bool = False
+    """Whether team ids stand in for the names."""
 
     @classmethod
     def of(
@@ -48,11 +51,15 @@ class TrainingData:
     ) -> "TrainingData":
         """Check and combine the three sets, which may be typed or text.
 
-        A set without a ``result`` column takes it from the `encoded` match table.
+        A set without a ``result`` column takes it from the `encoded` match table. If the inputs include the
+        teams' names and a set has only their ids, the ids serve as names in all sets.
         """
         missing = [name for name in SPLITS if name not in splits]
         if missing:
             raise InputError(f"the splits {', '.join(missing)} are missing")
+        teams_by_id = set(TEAM_COLUMNS) <= set(inputs) and any(map(_has_only_team_ids, splits.values()))
+        if teams_by_id:
+            splits = {name: _with_ids_as_names(name, splits[name]) for name in SPLITS}
         parts = [_typed_split(name, splits[name], inputs, encoded) for name in SPLITS]
         rows = materialize(reduce(DataFrame.unionByName, parts))
         counts = rows.groupBy("split").agg(F.count("result"), F.count_if(F.isnull("result"))).collect()
@@ -60,7 +67,7 @@ class TrainingData:
         dropped = dict.fromkeys(SPLITS, 0) | {name: unlabelled for name, _, unlabelled in counts}
         if not sizes[TRAIN]:
             raise InputError("the training set has no match with a result")
-        return cls(rows.where("result IS NOT NULL"), sizes, dropped)
+        return cls(rows.where("result IS NOT NULL"), sizes, dropped, teams_by_id)
 
     @property
     def train(self) -> DataFrame:
@@ -74,10 +81,10 @@ class TrainingData:
 def in_training_tasks(rows: DataFrame, n_rows: int, fewest_rows: int) -> DataFrame:
     """Partition `n_rows` matches for a fit of many passes, in an order that depends on their ids alone.
 
-    Every pass pays for each task, so a small table gets no more tasks than it has `fewest_rows` for.
+    Every pass pays for each task, so a small table gets no more tasks than it has `fewest_rows` for. The cluster
+    has no say, because MLlib draws its samples per partition and a seed must give one model everywhere.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, n_rows // fewest_rows), n_rows // MAX_ROWS_PER_TASK)
+    tasks = max(2, min(TASKS_FOR_A_SMALL_FIT, n_rows // fewest_rows), n_rows // MAX_ROWS_PER_TASK)
     return rows.repartition(tasks, "match_id").sortWithinPartitions("match_id")
 
 
@@ -92,6 +99,21 @@ def with_prediction(rows: DataFrame, scores: Column) -> DataFrame:
     )
 
 
+def log_loss() -> Column:
+    """Minus the natural logarithm of the probability given to a row's true result."""
+    return -F.ln(F.get(F.array(*PROBABILITY_COLUMNS), "result"))
+
+
+def _has_only_team_ids(rows: DataFrame) -> bool:
+    return set(TEAM_ID_COLUMNS) <= set(rows.columns) and not set(TEAM_COLUMNS) <= set(rows.columns)
+
+
+def _with_ids_as_names(name: str, rows: DataFrame) -> DataFrame:
+    require_columns(rows, TEAM_ID_COLUMNS, f"the {name} split")
+    ids = [number_in(rows, column).cast("string") for column in TEAM_ID_COLUMNS]
+    return rows.withColumns(dict(zip(TEAM_COLUMNS, ids)))
+
+
 def _typed_split(name: str, rows: DataFrame, inputs: Sequence[str], encoded: DataFrame | None) -> DataFrame:
     if "result" not in rows.columns and encoded is not None:
         require_columns(rows, ["match_id", *inputs], f"the {name} split")

@@ -87,6 +87,15 @@ def with_folds(labelled: DataFrame, folds: int = 4, seed: int = SEED) -> DataFra
     return _shuffled_per_result(labelled, seed).withColumn("fold", fold).drop("_drawn")
 
 
+def sample_per_result(labelled: DataFrame, max_rows: int, seed: int = SEED) -> DataFrame:
+    """At most `max_rows` random matches, in which every result keeps its share."""
+    class_rows = count_results(labelled).table.first().class_rows
+    if sum(class_rows) <= max_rows:
+        return labelled
+    quotas = F.lit([n_rows * max_rows // sum(class_rows) for n_rows in class_rows])
+    return _shuffled_per_result(labelled, seed).where(F.col("_drawn") < F.get(quotas, "result")).drop("_drawn")
+
+
 def count_results(labelled: DataFrame, by: Sequence[str] = ()) -> Lookup:
     """Per group, ``class_rows``: the number of matches with each result, indexed by result."""
     counts = ", ".join(f"count_if(result = {result})" for result in RESULTS)
