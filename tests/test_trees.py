@@ -1,6 +1,8 @@
 """Forests and boosted trees: held-out quality, exact scoring, pruning, early stopping and saved models."""
 
+from dataclasses import replace
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,7 +17,9 @@ from formbook.models import boosted_trees
 from formbook.models.boosted_trees import BoostingSettings
 from formbook.models.boosting import BoostedModel
 from formbook.models.data import PREDICTION_COLUMNS, TREE_FEATURES, TrainingData
-from formbook.models.forest import UNLIMITED, ForestModel, ForestSettings, tree_votes
+from formbook.models.forest import UNLIMITED, ForestInput, ForestModel, ForestSettings
+from formbook.models.forest_search import cross_validate
+from formbook.models.pruned_votes import load_nodes, tree_votes
 from formbook.operators.splits import split_by_time
 from formbook.operators.venue import VENUE_FEATURES
 from formbook.plans import predictions
@@ -102,8 +106,9 @@ def test_venue_forest_beats_guessing_and_relies_on_strength(spark, medium_dir, o
     assert list(top.place) == list(range(1, 11)) and top.importance.is_monotonic_decreasing
     assert "strength_diff" in set(top.feature) <= set(VENUE_FEATURES)
     assert 10 / 26 <= top.importance.sum() <= 1
+    assert not Path(output.path("predictions")).exists()
 
-    rows = spark.read.parquet(output.path("predictions")).toPandas()
+    rows = predictions.venue_forest(spark, medium_dir, output.folder).toPandas()
     assert_sound_predictions(rows)
     assert len(rows) == spark.read.parquet(output.path("prepared/matches")).count()
     assert mean_recall(rows.query("split == 'test'")) > LEAST_RECALL
@@ -114,6 +119,7 @@ def test_saved_forest_scores_as_mllib_does_and_prunes_like_a_walk_down_its_trees
     run = train.train_forest(puzzle, output, ForestSettings(n_trees=5, max_depth=UNLIMITED))
     loaded = ForestModel.load(output.within("model"))
     assert_same_rows(loaded.predict(puzzle.held_out).select(run.predictions.columns), run.predictions)
+    assert "Python" not in loaded.predict(puzzle.held_out)._jdf.queryExecution().executedPlan().toString()
 
     grove = output.path("model/grove-0")
     nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{grove}/data").collect()}
@@ -129,7 +135,7 @@ def test_saved_forest_scores_as_mllib_does_and_prunes_like_a_walk_down_its_trees
     prunings = [(30, 2), (2, 2), (30, 40)]
     rows = VectorAssembler(inputCols=list(TREE_FEATURES), outputCol="features").transform(puzzle.held_out.fillna(0.5))
     rows = RandomForestClassificationModel.load(grove).transform(rows)
-    votes = tree_votes(loaded.groves, TREE_FEATURES, prunings)
+    votes = tree_votes([load_nodes(spark, grove)], TREE_FEATURES, prunings)
     for inputs, by_mllib, found in rows.select("features", vector_to_array("rawPrediction"), votes).collect():
         walked = [sum(walk(tree, inputs, *pruning) for tree in range(5)) for pruning in prunings]
         assert found == pytest.approx(np.concatenate(walked), abs=1e-5)
@@ -152,6 +158,58 @@ def test_search_scores_every_setting_and_refits_the_best(puzzle, output):
     assert read_report(output.folder, "search.json")["best"]["mean_score"] == full
 
 
+def test_no_tree_setting_depends_on_the_number_of_rows(spark, tmp_path):
+    rows = spark.range(140_000).selectExpr("id AS match_id", "int(id % 4 % 3) AS result", "1D AS weight", "id % 4 AS x")
+    for settings, n_rows in ((ForestSettings(max_depth=20), 140_000), (ForestSettings(max_depth=UNLIMITED), 65_536)):
+        data = ForestInput.of(rows, ["x"], settings)
+        assert dict(data.rows.groupBy("label").count().collect()) == {0: n_rows / 2, 1: n_rows / 4, 2: n_rows / 4}
+        grove = data.grow(settings, 0, 1, str(tmp_path / str(n_rows)))
+        assert (grove.getMinInstancesPerNode(), grove.getMaxDepth()) == (1, settings.depth)
+
+
+def test_the_row_limit_reaches_only_trees_of_unlimited_depth(puzzle):
+    limited = ForestSettings(8, 6, max_unlimited_rows=9)
+    rows = puzzle.train.fillna(0.5)
+    shallow, deep = cross_validate(rows, TREE_FEATURES, [limited, replace(limited, max_depth=UNLIMITED)], folds=2)
+    assert shallow.fold_scores == cross_validate(rows, TREE_FEATURES, [ForestSettings(8, 6)], folds=2)[0].fold_scores
+    assert deep.mean_score < 0.55 < shallow.mean_score
+
+
+def test_a_forest_keeps_its_minimum_split_when_saved(puzzle, output):
+    run = train.train_forest(puzzle, output, ForestSettings(2, 4, min_split=5000))
+    reloaded = ForestModel.load(output.within("model")).predict(puzzle.held_out)
+    assert reloaded.select("p_home").union(run.predictions.select("p_home")).distinct().count() == 1
+
+
+def test_boosting_equals_plain_sequential_boosting(puzzle):
+    settings = BoostingSettings(max_rounds=4, max_depth=3, learning_rate=0.5, min_leaf_curvature=5)
+    model = BoostedModel.fit(puzzle, TREE_FEATURES, settings)
+    rows = model.scaler.apply(puzzle.train).withColumn("hash", F.xxhash64("match_id")).toPandas()
+    bins = boosted_trees.bin_features(rows[list(TREE_FEATURES)].to_numpy(), model.edges)
+    truth, scores, losses = np.eye(3)[rows.result], np.zeros((len(rows), 3)), []
+
+    def tree(here, slopes, curvatures, tried, depth):
+        def value(side):
+            return -slopes[side].sum() / (curvatures[side].sum() + 1)
+
+        cuts = [(here & (bins[at] <= cut), here & (bins[at] > cut)) for at in tried for cut in range(31) if depth]
+        allowed = [(here,)] + [sides for sides in cuts if min(curvatures[side].sum() for side in sides) >= 5]
+        best = max(allowed, key=lambda sides: sum(-slopes[side].sum() * value(side) for side in sides))
+        return here * value(here) if len(best) == 1 else sum(tree(s, slopes, curvatures, tried, depth - 1) for s in best)
+
+    def chances():
+        return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+
+    for number in range(4):
+        drawn = settings.draws(number, rows.hash.to_numpy().astype(np.uint64))[:, None]
+        slopes, curvatures = drawn * (chances() - truth), drawn * 2 * chances() * (1 - chances())
+        tried = settings.seedling(number, len(TREE_FEATURES))["tried"]
+        for result in range(3):
+            scores[:, result] += 0.5 * tree(np.full(len(rows), True), slopes[:, result], curvatures[:, result], tried, 3)
+        losses.append(-np.log((chances() * truth).sum(axis=1)).mean())
+    assert [round_losses.train for round_losses in model.curve] == pytest.approx(losses, abs=1e-6)
+
+
 def test_boosting_learns_a_rule_without_the_test_set_and_survives_saving(puzzle, output):
     settings = BoostingSettings(max_rounds=20, max_depth=3, learning_rate=0.2)
     run = train.train_boosted(puzzle, output, settings)
@@ -190,7 +248,7 @@ def test_a_boosted_split_is_the_best_of_all_cuts_and_its_leaves_are_newton_steps
         "scores": np.zeros((3, 300)),
     }
     seedling = settings.seedling(0, n_features=4)
-    losses, sums = boosted_trees.measure_block(block, {0: seedling}, settings)
+    losses, sums = boosted_trees.measure_block(boosted_trees.begin_round(block, [], 0, settings), seedling)
     assert losses == pytest.approx([300 * np.log(3), 0])
     scores = boosted_trees.raw_scores(bins, [boosted_trees.deepen(seedling, sums, settings)])
 
