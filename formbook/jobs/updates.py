@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.errors import require_columns
+from formbook.errors import InputError, require_columns
 from formbook.operators.dedupe import best_per_key, completeness
 from formbook.operators.form import FormSettings, rolling_form
 from formbook.operators.lookup import Lookup
@@ -15,6 +15,8 @@ from formbook.sources.output import Output
 
 STORED_FORM = FormSettings(stats=(*SIDE_STATS, "win_rate"))
 FORM_COLUMNS = ("match_id", "is_home", "team", *STORED_FORM.mean_columns, STORED_FORM.played)
+# What the form table keeps of each side itself, so that a team's history can be read from it alone.
+SIDE_COLUMNS = ("match_id", "is_home", "team", *SIDE_STATS, "chances", "win_flag", "update_id")
 
 
 def match_store(output: Output) -> KeyedTable:
@@ -23,15 +25,21 @@ def match_store(output: Output) -> KeyedTable:
 
 
 def form_store(output: Output) -> KeyedTable:
-    """The stored form per side. Its version is that of the match table it was computed from."""
-    return KeyedTable(output.within("form"), ["match_id", "is_home"])
+    """The stored sides and their form, by team. Its version is that of the match table it was computed from."""
+    return KeyedTable(output.within("form"), ["team", "match_id", "is_home"])
 
 
-def store_archive(archive: DataFrame, output: Output) -> None:
-    """Start the stored match table as a copy of `archive`, unless it has been started already."""
+def store_archive(archive: DataFrame, output: Output, source: str | None = None) -> None:
+    """Start the stored match table as a copy of `archive`, unless it has been started already.
+
+    `source` is the `fingerprint` of the input's files. It is an error if the table was started from other ones.
+    """
     store = match_store(output)
     if store.version() is None:
+        output.json("source.json", {"source": source})
         store.commit(archive.withColumn("update_id", F.lit(None).cast("bigint")), version=0)
+    elif (started_from := output.read_json("source.json")["source"]) != source:
+        raise InputError(f"{output.folder} was started from {started_from}, not from {source}; choose another folder")
 
 
 def upsert_matches(updates: DataFrame, output: Output) -> DataFrame:
@@ -58,11 +66,11 @@ def upsert_matches(updates: DataFrame, output: Output) -> DataFrame:
     # The audit comes before the commit: after a stop in between, the rerun writes the same audit again.
     rows_before, (inserted, replaced), _ = run_together(
         output.spark,
-        before.count,
+        store.count,
         changes.selectExpr("count_if(NOT was_known)", "count_if(was_known)").first,
-        lambda: output.within("audit").table(f"version={version}", _losers(candidates, winners)),
+        lambda: output.within("audit").parquet(f"version={version}", _losers(candidates, winners)),
     )
-    store.commit(changes.select(*before.columns), version)
+    store.commit(changes.select(*before.columns), version, n_added=inserted)
     output.report(
         {"version": version, "inserted": inserted, "replaced": replaced, "untouched": rows_before - replaced}
     )
@@ -76,13 +84,36 @@ def refresh_form(output: Output) -> DataFrame:
     only the rows that come out different.
     """
     matches, form = match_store(output), form_store(output)
-    sides = team_sides(matches.read())
     wanted, reached = matches.version(), form.version()
     if reached is None:
-        form.commit(rolling_form(sides, STORED_FORM).select(*FORM_COLUMNS), wanted)
+        form.commit(_with_form(_stored_sides(matches.read())), wanted)
     elif reached < wanted:
-        form.commit(_changed_form(sides, team_sides(matches.changes_after(reached)), form), wanted)
-    return form.read()
+        changed = matches.changes_after(reached)
+        stale = materialize(form.read_keys(teams_changed(output, reached)))
+        unchanged = stale.join(changed, "match_id", "left_anti").select(*SIDE_COLUMNS)
+        fresh = materialize(_with_form(materialize(unchanged.union(_stored_sides(changed)))))
+        gone = stale.select(*form.key).subtract(fresh.select(*form.key))
+        form.commit(fresh.subtract(stale), wanted, removed=gone)
+    return form.read().select(*FORM_COLUMNS)
+
+
+def teams_changed(output: Output, after_version: int) -> DataFrame:
+    """Every ``team`` that plays in a match changed since that version, or did before the change."""
+    matches = match_store(output)
+    changed = matches.changes_after(after_version)
+    audits = [output.path(f"audit/version={version + 1}") for version in range(after_version, matches.version())]
+    if audits:
+        replaced = output.spark.read.parquet(*audits).where("outcome = 'replaced'")
+        changed = changed.unionByName(replaced.select(changed.columns))
+    return team_sides(changed).select("team").distinct()
+
+
+def _stored_sides(matches: DataFrame) -> DataFrame:
+    return team_sides(matches, ["update_id"]).select(*SIDE_COLUMNS)
+
+
+def _with_form(sides: DataFrame) -> DataFrame:
+    return rolling_form(sides, STORED_FORM).select(*dict.fromkeys([*SIDE_COLUMNS, *FORM_COLUMNS]))
 
 
 def _losers(candidates: DataFrame, winners: DataFrame) -> DataFrame:
@@ -94,13 +125,3 @@ def _losers(candidates: DataFrame, winners: DataFrame) -> DataFrame:
         .withColumn("outcome", F.expr("if(is_stored, 'replaced', 'rejected')"))
         .drop("is_stored")
     )
-
-
-def _changed_form(sides: DataFrame, changed_sides: DataFrame, form: KeyedTable) -> DataFrame:
-    # The stored rows of a changed match name the teams it had before, whose histories have lost it.
-    touched = changed_sides.select("team", "match_id").union(form.read_keys(changed_sides).select("team", "match_id"))
-    teams = Lookup.compute(touched.groupBy("team").agg(F.min("match_id").alias("changed_from")), ["team"])
-    affected = "match_id >= changed_from"
-    fresh = rolling_form(materialize(teams.attach(sides, "inner")), STORED_FORM).where(affected)
-    stale = teams.attach(form.read(), "inner").where(affected)
-    return fresh.select(*FORM_COLUMNS).subtract(stale.select(*FORM_COLUMNS))

@@ -1,21 +1,45 @@
-"""A Parquet table that takes upserts without being rewritten.
+"""A Parquet table that takes upserts without being rewritten or read in full.
 
-Each commit puts its rows in a folder of its own, and a reader takes the newest row of every key. An
-update therefore writes only what it changes, and a stop midway leaves the table as it was. Now and then
-the table is rewritten as one snapshot, so that readers never have many commits to combine.
+Each commit puts its rows in a folder of its own, partitioned by a hash of the first key column. A reader takes
+the newest row of every key, and opens only the partitions of the keys that it wants. A stop midway leaves the
+table as it was. When many folders have gathered, the newest are merged into one snapshot; an older, larger one
+joins them only once they have grown to about its size.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formbook.errors import InputError
 from formbook.operators.dedupe import best_per_key
+from formbook.operators.lookup import Lookup
+from formbook.runtime import materialize
 from formbook.sources import files
 from formbook.sources.output import Output
 
+MAX_BUCKETS = 1 << 17
+# From so many rows on a folder has two buckets, and twice as many for every fourfold growth.
+ROWS_FOR_TWO_BUCKETS = 256
+
+
+class Layer(NamedTuple):
+    """One folder of rows."""
+
+    kind: str
+    version: int
+    n_rows: int
+
+    @property
+    def n_buckets(self) -> int:
+        """A power of two, so that each bucket of a larger layer lies within one bucket of a smaller."""
+        return min(1 << math.isqrt(self.n_rows // ROWS_FOR_TWO_BUCKETS).bit_length(), MAX_BUCKETS)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -27,63 +51,119 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The number of the latest commit; None before the first."""
-        return max(self._finished("commits"), default=None)
+        return max(self._finished(), default=None)
 
     def holds(self, version: int) -> bool:
         """Whether that commit is already in the table, as when a stream replays its last batch."""
         latest = self.version()
         return latest is not None and latest >= version
 
-    def commit(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace `rows`, which hold each key once, as a version above all earlier ones."""
+    def count(self) -> int:
+        """The number of keys. It is known without a scan as long as every commit has said how many it adds."""
+        known = self._state()["n_keys"]
+        return self.read().count() if known is None else known
+
+    def commit(
+        self, rows: DataFrame, version: int, removed: DataFrame | None = None, n_added: int | None = None
+    ) -> None:
+        """Insert or replace `rows` and delete the `removed` keys, as a version above all earlier ones.
+
+        No key may come twice. `n_added` is by how much the number of keys grows, if that is known.
+        """
         if self.holds(version):
             raise InputError(f"{self.output.folder} already holds version {version}")
-        self._write("commits", version, rows)
-        if len(self._commits_after(self._base()[1])) >= self.commits_per_snapshot:
-            self._write("snapshots", version, self.read())
+        changes = rows.withColumn("_removed", F.lit(False))
+        if removed is not None:
+            changes = changes.unionByName(removed.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
+        before = None if self.version() is None else self._state()
+        # Equal keys hash alike only if every layer gives them the same type.
+        schema = StructType.fromJson(before["schema"]) if before else changes.schema.toNullable()
+        changes = materialize(changes.to(schema))
+        layers = [*map(Layer._make, before["layers"] if before else []), Layer("commits", version, changes.count())]
+        self._write(layers[-1], changes)
+        if before is None:
+            n_keys = layers[-1].n_rows if removed is None else None
+        else:
+            n_keys = None if None in (before["n_keys"], n_added) else before["n_keys"] + n_added
+        if len(layers) > self.commits_per_snapshot:
+            layers = self._merge_newest(layers, schema)
+        state = {"layers": layers, "n_keys": n_keys, "schema": schema.jsonValue()}
+        self.output.within("states").json(f"{version}.json", state)
+        files.write_text(self.output.spark, self.output.path(f"states/_finished/{version}"), "")
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        kind, version = self._base()
-        stored = self._scan(kind, [version]).drop("version")
-        if not self._commits_after(version):
-            return stored
-        newer = self.changes_after(version)
-        return stored.join(newer, list(self.key), "left_anti").unionByName(newer).select(stored.columns)
+        layers, schema = self._layers()
+        return _present(self._newest([self._scan(layer, schema) for layer in layers]))
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys that occur in `wanted`."""
-        return self.read().join(wanted.select(*self.key), list(self.key), "left_semi")
+        """The current rows for the keys that occur in `wanted`, which may lack all but the first key column."""
+        layers, schema = self._layers()
+        on = [name for name in self.key if name in wanted.columns]
+        keys = Lookup.compute(wanted.select([F.col(name).cast(schema[name].dataType) for name in on]).distinct(), on)
+        finest = self._bucket(max(layer.n_buckets for layer in layers))
+        buckets = [bucket for (bucket,) in keys.table.select(finest).distinct().collect()]
+        scans = [self._scan(layer, schema, buckets) for layer in layers]
+        found = keys.attach(reduce(DataFrame.unionByName, scans), "inner")
+        return _present(self._latest_versions(found).select(schema.names))
 
     def changes_after(self, version: int) -> DataFrame:
         """The current row of every key that a later commit wrote."""
-        later = self._commits_after(version)
-        if not later:
-            return self.read().limit(0)
-        rows = self._scan("commits", later)
-        newest = best_per_key(rows, self.key, [-F.col("version").cast("bigint")]) if len(later) > 1 else rows
-        return newest.drop("version")
-
-    def _base(self) -> tuple[str, int]:
-        """Where the last whole copy of the table lies: in the latest snapshot, or else in the first commit."""
-        if snapshots := self._finished("snapshots"):
-            return "snapshots", snapshots[-1]
-        if commits := self._finished("commits"):
-            return "commits", commits[0]
-        raise InputError(f"no table at {self.output.folder}")
-
-    def _commits_after(self, version: int) -> list[int]:
-        return [number for number in self._finished("commits") if number > version]
-
-    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        folder = self.output.within(kind)
-        paths = [folder.path(f"version={version}") for version in versions]
-        return self.output.spark.read.option("basePath", folder.folder).parquet(*paths)
-
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        """A version counts once its marker exists, which is created only after all its rows."""
-        self.output.within(kind).table(f"version={version}", rows)
-        files.write_text(self.output.spark, self.output.path(f"{kind}/_finished/{version}"), "")
-
-    def _finished(self, kind: str) -> list[int]:
-        return sorted(map(int, files.list_names(self.output.spark, self.output.path(f"{kind}/_finished"))))
+        _, schema = self._layers()
+        scans = [self._scan(Layer("commits", later, 0), schema) for later in self._finished() if later > version]
+        return _present(self._newest(scans)) if scans else self.read().limit(0)
+
+    def _merge_newest(self, layers: list[Layer], schema: StructType) -> list[Layer]:
+        first = len(layers) - 2
+        while first and layers[first - 1].n_rows <= 2 * sum(layer.n_rows for layer in layers[first:]):
+            first -= 1
+        merged = self._newest([self._scan(layer, schema) for layer in layers[first:]])
+        merged = materialize(merged if first else merged.where("NOT _removed"))
+        snapshot = Layer("snapshots", layers[-1].version, merged.count())
+        self._write(snapshot, merged)
+        return [*layers[:first], snapshot]
+
+    def _newest(self, scans: Sequence[DataFrame]) -> DataFrame:
+        """Each key's last row. The oldest layer is the largest, and is only filtered rather than aggregated."""
+        oldest = scans[0].drop("_version")
+        if len(scans) == 1:
+            return oldest
+        newer = reduce(DataFrame.unionByName, scans[1:])
+        newer = (self._latest_versions(newer) if len(scans) > 2 else newer).drop("_version")
+        return oldest.join(newer, list(self.key), "left_anti").unionByName(newer).select(oldest.columns)
+
+    def _latest_versions(self, rows: DataFrame) -> DataFrame:
+        return best_per_key(rows, self.key, [-F.col("_version")])
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), n_buckets).cast("int")
+
+    def _scan(self, layer: Layer, schema: StructType, buckets: Sequence[int] | None = None) -> DataFrame:
+        path = self.output.path(f"{layer.kind}/version={layer.version}")
+        rows = self.output.spark.read.schema(StructType([*schema]).add("_bucket", "integer")).parquet(path)
+        if buckets is not None:
+            wanted = sorted({-1, *[bucket % layer.n_buckets for bucket in buckets]})
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, wanted))})")
+        return rows.drop("_bucket").withColumn("_version", F.lit(layer.version))
+
+    def _write(self, layer: Layer, rows: DataFrame) -> None:
+        path = self.output.within(layer.kind).claim(f"version={layer.version}")
+        bucketed = rows.withColumn("_bucket", self._bucket(layer.n_buckets)).hint("rebalance", "_bucket")
+        bucketed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_bucket").parquet(path)
+
+    def _layers(self) -> tuple[list[Layer], StructType]:
+        state = self._state()
+        return list(map(Layer._make, state["layers"])), StructType.fromJson(state["schema"])
+
+    def _state(self) -> dict[str, Any]:
+        if (version := self.version()) is None:
+            raise InputError(f"no table at {self.output.folder}")
+        return self.output.within("states").read_json(f"{version}.json")
+
+    def _finished(self) -> list[int]:
+        """A version counts once its marker exists, which is created only after its rows and its state."""
+        return sorted(map(int, files.list_names(self.output.spark, self.output.path("states/_finished"))))
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT _removed").drop("_removed")

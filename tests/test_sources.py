@@ -60,7 +60,7 @@ def test_team_map_is_split_into_files_whose_views_agree(spark, output):
 
     documents = [json.loads(text) for part in Path(path).glob("*.json") if (text := part.read_text("utf-8"))]
     assert len(documents) == 3
-    assert {"classes": ["é"], "id_to_team": {"4": "é"}, "team_to_id": {"é": 4}} in documents
+    assert {"classes": ["é"], "id_to_team": {"4": "é"}, "team_to_id": {"é": 4}, "first_id": 4} in documents
 
 
 def test_team_map_with_views_that_disagree_is_refused(spark, tmp_path):
@@ -93,3 +93,13 @@ def test_keyed_table_ignores_a_commit_that_was_stopped_midway(spark, output):
     assert_same_rows(table.read(), [(1, "first"), (2, "second")])
     with pytest.raises(InputError, match="already holds"):
         table.commit(make_table(spark, [], PAIRS), 1)
+
+
+def test_keyed_table_merges_small_commits_without_rewriting_the_large_one(spark, output):
+    table = KeyedTable(output, ["key"], commits_per_snapshot=2)
+    table.commit(make_table(spark, [(key, "old") for key in range(1100)], PAIRS), 0)
+    table.commit(make_table(spark, [(1, "new")], PAIRS), 1, removed=make_table(spark, [(2,)], "key int"), n_added=-1)
+    table.commit(make_table(spark, [(-1, "added")], PAIRS), 2, n_added=1)
+    assert spark.read.parquet(output.path("snapshots")).count() == 3
+    assert_same_rows(table.read_keys(spark.range(-2, 3).toDF("key")), [(-1, "added"), (0, "old"), (1, "new")])
+    assert table.count() == table.read().count() == 1100

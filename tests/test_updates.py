@@ -1,12 +1,15 @@
 """Merging updates into the stored matches, and refreshing the stored form."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from formbook.errors import InputError
 from formbook.jobs.updates import form_store, refresh_form, store_archive, upsert_matches
+from formbook.plans.incremental import stream_team_form
 from formbook.plans.incremental_sql import REFRESH_TEAM_FORM, UPSERT_MATCH_UPDATES
 from formbook.schema import MATCH_SCHEMA
 from formbook.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, make_table, read_report
+from tests.support import assert_matches_sql, assert_same_rows, make_table, read_report, scans_of
 
 UPDATE_SCHEMA = f"update_id bigint, {MATCH_SCHEMA}"
 
@@ -40,7 +43,7 @@ def test_a_late_or_renamed_match_rewrites_only_the_form_it_touches(spark, output
 
     next_five = [(match_id, "A") for start in (60, 210) for match_id in range(start, start + 50, 10)]
     written = form_store(output).changes_after(0).select("match_id", "team")
-    assert_same_rows(written, [(55, "A"), (55, "B55"), (200, "Renamed"), *next_five])
+    assert_same_rows(written, [(55, "A"), (55, "B55"), (200, "Renamed"), (200, "B200"), *next_five])
     refresh_form(output)
     assert form_store(output).version() == 1
 
@@ -55,3 +58,38 @@ def test_updates_in_batches_and_then_once_more_give_the_same_tables(spark, awkwa
     assert_matches_sql(table, UPSERT_MATCH_UPDATES, awkward_dir)
     assert read_report(output.folder)["untouched"] == table.count()
     assert_matches_sql(refresh_form(output), REFRESH_TEAM_FORM, awkward_dir)
+
+
+def many_matches(spark, count):
+    numbered = spark.range(count).selectExpr(
+        "id AS match_id", "string(id % 10007) AS teams_home", "string(id * 7 % 10009) AS teams_away"
+    )
+    return make_table(spark, [], MATCH_SCHEMA).unionByName(numbered, allowMissingColumns=True)
+
+
+def test_one_update_and_its_refresh_read_a_small_part_of_the_stores(spark, output):
+    store_archive(many_matches(spark, 20_000), output)
+    refresh_form(output)
+    update = {"update_id": 1, "match_id": 5, "teams_home": "5", "teams_away": "35", "xg_home": 1.0}
+    with scans_of(spark, output.folder) as for_upsert:
+        upsert_matches(make_table(spark, [update], UPDATE_SCHEMA), output)
+    with scans_of(spark, output.folder) as for_refresh:
+        form = refresh_form(output)
+    assert 0 < sum(for_upsert) < 0.1 * 20_000 and 0 < sum(for_refresh) < 0.15 * 40_000
+    later = [(match_id, "5") for match_id in range(6, 20_000) if 5 in (match_id % 10007, match_id * 7 % 10009)]
+    assert_same_rows(form.where("xg_roll5 IS NOT NULL").select("match_id", "team"), later)
+
+
+def test_a_stream_batch_of_one_match_reads_a_small_part_of_its_table(spark, tmp_path, output):
+    for count in (20_000, 1):
+        many_matches(spark, count).write.mode("append").parquet(str(tmp_path / "match_archive.parquet"))
+        with scans_of(spark, output.folder) as rows_read:
+            table = stream_team_form(spark, str(tmp_path), output.folder)
+    assert 0 < sum(rows_read) < 0.15 * table.count()
+
+
+def test_a_store_refuses_another_archive(spark, output):
+    for _ in range(2):
+        store_archive(many_matches(spark, 1), output, source="first")
+    with pytest.raises(InputError, match="was started from first"):
+        store_archive(many_matches(spark, 2), output, source="second")
