@@ -1,29 +1,36 @@
-"""Run the jobs and queries from the command line. A table is Parquet, or CSV if its path ends in .csv."""
+"""Run the jobs and queries from the command line. A table is Parquet, a job's output, or CSV named *.csv."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.errors import InputError
-from formbook.jobs import train, updates, workflow
+from formbook.jobs import match_day, train, updates, workflow
 from formbook.jobs.clean import clean_files
 from formbook.jobs.encode import encode_matches
 from formbook.jobs.extract import extract_matches
 from formbook.jobs.features import add_form_features
 from formbook.jobs.merge import merge_season_files
 from formbook.jobs.split import DEFAULT_SPLIT, SplitSettings, read_splits, write_splits
+from formbook.models.boosted_trees import BoostingSettings
 from formbook.models.data import TREE_FEATURES, TrainingData
+from formbook.models.forest import ForestSettings
+from formbook.models.forest_search import DEFAULT_FOLDS, GRID_VALUES
 from formbook.models.softmax import SOFTMAX_INPUTS
 from formbook.operators.form import DEFAULT_FORM, FILL_CHOICES, FormSettings
 from formbook.operators.season_files import scraped_rows
+from formbook.operators.target_encoding import SMOOTHING
 from formbook.plans import forecasts, form, incremental, pages, predictions, scraped, seasons, training_sets
 from formbook.runtime import session_builder
 from formbook.sources.csv_files import read_file_folder, read_foreign_csv, stream_file_folder
-from formbook.sources.output import Output
-from formbook.sources.tables import read_pages, read_parquet
+from formbook.sources.files import fingerprint
+from formbook.sources.output import TABLE_FORMATS, Output
+from formbook.sources.tables import page_paths, read_pages, read_parquet, read_stored
 from formbook.streaming.matches import follow_season_files
 
 log = logging.getLogger(__name__)
@@ -31,6 +38,8 @@ log = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 PAGES_HELP = "folder with the tables league_pages, team_pages and match_pages"
 ROWS_HELP = "folder of raw CSV files, or a table of scraped rows whose path ends in .parquet"
+SEASONS_HELP = "folder of cleaned season files"
+STORE_HELP = {"archive": "matches to start the store from", "updates": "feed of whole match rows"}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -39,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("formbook").setLevel(logging.INFO)
     try:
-        arguments.run(arguments, Output(session_builder().getOrCreate(), arguments.output))
+        arguments.run(arguments, Output(session_builder().getOrCreate(), arguments.output, arguments.format))
     except InputError as error:
         log.error("%s", error)
         return 1
@@ -95,17 +104,31 @@ def _split(arguments: Arguments, output: Output) -> None:
 
 def _softmax(arguments: Arguments, output: Output) -> None:
     """Train the softmax regression."""
-    train.train_softmax(_training_data(output.spark, arguments, SOFTMAX_INPUTS), output)
+    train.train_softmax(_training_data(output.spark, arguments, SOFTMAX_INPUTS), output, arguments.smoothing)
+
+
+def _tune_smoothing(arguments: Arguments, output: Output) -> None:
+    """Compare smoothing weights for the team encodings by the softmax model's validation loss."""
+    train.tune_smoothing(_training_data(output.spark, arguments, SOFTMAX_INPUTS), output, arguments.weights)
 
 
 def _forest(arguments: Arguments, output: Output) -> None:
     """Train the random forest, if asked after searching for its best settings."""
-    train.tune_forest(_training_data(output.spark, arguments, TREE_FEATURES), output, tune=arguments.tune)
+    data = _training_data(output.spark, arguments, TREE_FEATURES)
+    train.tune_forest(data, output, _forest_grid(arguments), arguments.tune, arguments.folds)
 
 
 def _boosted(arguments: Arguments, output: Output) -> None:
     """Train the gradient-boosted trees."""
-    train.train_boosted(_training_data(output.spark, arguments, TREE_FEATURES), output)
+    train.train_boosted(_training_data(output.spark, arguments, TREE_FEATURES), output, _boosting(arguments))
+
+
+def _train(arguments: Arguments, output: Output) -> None:
+    """Train several models side by side, knowing teams by id only."""
+    grid = _forest_grid(arguments)
+    settings = train.ModelSettings(arguments.smoothing, _boosting(arguments), arguments.tune, grid, arguments.folds)
+    splits = read_splits(output.spark, arguments.splits)
+    train.train_by_team_id(splits, output, arguments.models, settings, _encoded(output.spark, arguments))
 
 
 def _venue_forest(arguments: Arguments, output: Output) -> None:
@@ -121,23 +144,38 @@ def _score(arguments: Arguments, output: Output) -> None:
 
 def _from_rows(arguments: Arguments, output: Output) -> None:
     """Go from scraped rows to training sets, continuing after finished stages."""
-    stages = workflow.FROM_SCRAPED_ROWS
-    workflow.run_stages(stages, lambda: _read_rows(output.spark, arguments.rows), output, arguments.stage)
+    stages, source = workflow.FROM_SCRAPED_ROWS, arguments.rows
+    workflow.run_stages(stages, lambda: _read_rows(output.spark, source), output, arguments.stage, [source])
+
+
+def _from_seasons(arguments: Arguments, output: Output) -> None:
+    """Go from a folder of season files to split files, continuing after finished stages."""
+    stages, source = workflow.FROM_SEASON_FILES, arguments.folder
+    workflow.run_stages(stages, lambda: read_file_folder(output.spark, source), output, arguments.stage, [source])
 
 
 def _from_pages(arguments: Arguments, output: Output) -> None:
     """Go from stored pages to an evaluated softmax model, continuing after finished stages."""
-    stages = workflow.FROM_PAGES
-    workflow.run_stages(stages, lambda: read_pages(output.spark, arguments.pages), output, arguments.stage)
+    stages, source = workflow.FROM_PAGES, arguments.pages
+    workflow.run_stages(stages, lambda: read_pages(output.spark, source), output, arguments.stage, page_paths(source))
 
 
 def _update(arguments: Arguments, output: Output) -> None:
     """Merge updates into the stored matches and refresh the stored form."""
-    updates.store_archive(read_parquet(output.spark, arguments.archive), output)
+    source = fingerprint(output.spark, [arguments.archive])
+    updates.store_archive(read_parquet(output.spark, arguments.archive), output, source)
     updates.upsert_matches(read_parquet(output.spark, arguments.updates), output)
     updates.refresh_form(output)
 
 
+def _match_day(arguments: Arguments, output: Output) -> None:
+    """Merge updates and republish the predictions of unplayed matches; the first run trains the model."""
+    paths = [arguments.archive, arguments.upcoming]
+    archive, upcoming = (read_parquet(output.spark, path) for path in paths)
+    match_day.start_predicting(archive, upcoming, output, fingerprint(output.spark, paths))
+    match_day.run_match_day(read_parquet(output.spark, arguments.updates), output)
+
+
 def _query(arguments: Arguments, output: Output) -> None:
     """Run a named query and write its rows as the table result."""
     queries = named_queries()
@@ -149,7 +187,7 @@ def _query(arguments: Arguments, output: Output) -> None:
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
-    return read_foreign_csv(spark, path) if path.endswith(".csv") else read_parquet(spark, path)
+    return read_foreign_csv(spark, path) if path.endswith(".csv") else read_stored(spark, path)
 
 
 def _read_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -157,9 +195,38 @@ def _read_rows(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path) if is_table else scraped_rows(read_file_folder(spark, path))
 
 
+def _encoded(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
+    return _read(spark, arguments.encoded) if arguments.encoded else None
+
+
 def _training_data(spark: SparkSession, arguments: Arguments, inputs: Sequence[str]) -> TrainingData:
-    encoded = _read(spark, arguments.encoded) if arguments.encoded else None
-    return TrainingData.of(read_splits(spark, arguments.splits), inputs, encoded)
+    return TrainingData.of(read_splits(spark, arguments.splits), inputs, _encoded(spark, arguments))
+
+
+def _boosting(arguments: Arguments) -> BoostingSettings:
+    return BoostingSettings(**{name: getattr(arguments, name) for name in asdict(train.DEFAULT_BOOSTING)})
+
+
+def _forest_grid(arguments: Arguments) -> list[ForestSettings]:
+    choices = product(*[getattr(arguments, f"grid_{name}") for name in GRID_VALUES])
+    return [ForestSettings(*values, max_unlimited_rows=arguments.max_unlimited_rows) for values in choices]
+
+
+def _add_model_options(command: argparse.ArgumentParser, models: Sequence[str]) -> None:
+    command.add_argument("--encoded", help="table to take results from if the splits have none")
+    if "softmax" in models:
+        command.add_argument("--smoothing", type=float, default=SMOOTHING, help="weight of the overall team rates")
+    if "forest" in models:
+        search = command.add_argument_group("forest search")
+        search.add_argument("--tune", action="store_true", help="cross-validate the grid of settings first")
+        search.add_argument("--folds", type=int, default=DEFAULT_FOLDS)
+        search.add_argument("--max-unlimited-rows", type=int, default=train.DEFAULT_FOREST.max_unlimited_rows)
+        for name, values in GRID_VALUES.items():
+            search.add_argument(f"--grid-{name.replace('_', '-')}", type=type(values[0]), nargs="+", default=values)
+    if "boosted" in models:
+        boosting = command.add_argument_group("boosting")
+        for name, default in asdict(train.DEFAULT_BOOSTING).items():
+            boosting.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -170,12 +237,13 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for argument, meaning in {**inputs, "output": "folder for the results"}.items():
             added.add_argument(argument, help=meaning)
+        added.add_argument("--format", choices=TABLE_FORMATS, default="parquet", help="of the tables written")
         added.set_defaults(run=run)
         return added
 
     command("extract", _extract, pages=PAGES_HELP)
     command("clean", _clean, rows=ROWS_HELP)
-    command("merge", _merge, folder="folder of cleaned season files")
+    command("merge", _merge, folder=SEASONS_HELP)
     command("encode", _encode, matches="merged match table")
     features = command("features", _features, matches="encoded match table")
     features.add_argument("--shrinkage", type=float, default=DEFAULT_FORM.shrinkage, help="weight of the prior")
@@ -185,20 +253,27 @@ def _parser() -> argparse.ArgumentParser:
         on_form.add_argument("--history", type=int, default=DEFAULT_FORM.history, help="matches that form covers")
         on_form.add_argument("--fill", choices=FILL_CHOICES, default=DEFAULT_FORM.fill, help="how to close gaps")
 
+    splits = "output folder of the split command"
     for name, run in (("softmax", _softmax), ("forest", _forest), ("boosted", _boosted)):
-        model = command(name, run, splits="output folder of the split command")
-        model.add_argument("--encoded", help="table to take results from if the splits have none")
-    commands.choices["forest"].add_argument("--tune", action="store_true", help="cross-validate 36 settings first")
+        _add_model_options(command(name, run, splits=splits), [name])
+    _add_model_options(several := command("train", _train, splits=splits), train.MODELS)
+    several.add_argument("--models", nargs="+", choices=train.MODELS, default=train.MODELS)
+    _add_model_options(tuning := command("tune-smoothing", _tune_smoothing, splits=splits), [])
+    tuning.add_argument("--weights", type=float, nargs="+", default=train.SMOOTHING_WEIGHTS)
     command("venue-forest", _venue_forest, matches="encoded match table")
     command("score", _score, model="saved softmax model", played="played matches", upcoming="matches to predict")
 
-    from_rows = command("from-rows", _from_rows, rows=ROWS_HELP)
-    from_pages = command("from-pages", _from_pages, pages=PAGES_HELP)
-    for staged, stages in ((from_rows, workflow.FROM_SCRAPED_ROWS), (from_pages, workflow.FROM_PAGES)):
+    for staged, stages in (
+        (command("from-rows", _from_rows, rows=ROWS_HELP), workflow.FROM_SCRAPED_ROWS),
+        (command("from-seasons", _from_seasons, folder=SEASONS_HELP), workflow.FROM_SEASON_FILES),
+        (command("from-pages", _from_pages, pages=PAGES_HELP), workflow.FROM_PAGES),
+    ):
         staged.add_argument("--stage", choices=[stage.name for stage in stages], help="rerun only this stage")
+    commands.choices["from-seasons"].set_defaults(format="csv")
 
-    command("update", _update, archive="matches to start the store from", updates="feed of whole match rows")
-    follow = command("follow", _follow, folder="folder of cleaned season files")
+    command("update", _update, **STORE_HELP)
+    command("match-day", _match_day, **STORE_HELP, upcoming="matches to predict")
+    follow = command("follow", _follow, folder=SEASONS_HELP)
     follow.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, such as '1 minute'")
     command("query", _query, name="a function of formbook.plans", data="folder of Parquet tables")
     return parser

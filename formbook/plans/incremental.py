@@ -7,9 +7,12 @@ the same ``output_dir``, it takes in only what has been added since.
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook import schema
-from formbook.jobs.updates import refresh_form, store_archive, upsert_matches
+from formbook.jobs.match_day import run_match_day, start_predicting
+from formbook.jobs.updates import match_store, refresh_form, store_archive, upsert_matches
+from formbook.operators.standings import project_standings
+from formbook.sources.files import fingerprint
 from formbook.sources.output import Output
-from formbook.sources.tables import read_table, stream_table
+from formbook.sources.tables import read_table, stream_table, table_path
 from formbook.streaming.form import follow_team_form
 from formbook.streaming.matches import follow_first_sightings, follow_match_pages, follow_season_files
 from formbook.streaming.totals import follow_chance_repairs, follow_forecast_accuracy
@@ -18,19 +21,34 @@ from formbook.streaming.totals import follow_chance_repairs, follow_forecast_acc
 def upsert_match_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new, late and corrected matches into a stored copy of the archive; the most complete version wins."""
     output = Output.at(spark, output_dir, "stored-matches")
-    store_archive(read_table(spark, data_dir, "match_archive"), output)
+    store_archive(read_table(spark, data_dir, "match_archive"), output, _source(spark, data_dir, "match_archive"))
     return upsert_matches(read_table(spark, data_dir, "match_updates"), output)
 
 
 def refresh_team_form(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the archive's form table, apply the updates, and rewrite only the form rows that they change."""
     output = Output.at(spark, output_dir, "stored-form")
-    store_archive(read_table(spark, data_dir, "match_archive"), output)
+    store_archive(read_table(spark, data_dir, "match_archive"), output, _source(spark, data_dir, "match_archive"))
     refresh_form(output)
     upsert_matches(read_table(spark, data_dir, "match_updates"), output)
     return refresh_form(output)
 
 
+def updates_to_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict the upcoming matches from the archive, then take in the updates and republish without retraining."""
+    output, names = Output.at(spark, output_dir, "match-day"), ("match_archive", "upcoming_matches")
+    start_predicting(*[read_table(spark, data_dir, name) for name in names], output, _source(spark, data_dir, *names))
+    return run_match_day(read_table(spark, data_dir, "match_updates"), output)
+
+
+def projected_standings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank the teams of every league season by their points so far and those expected from their remaining matches."""
+    output = Output.at(spark, output_dir, "standings")
+    predictions = updates_to_predictions(spark, data_dir, output.folder)
+    fixtures = read_table(spark, data_dir, "upcoming_matches").join(predictions, "match_id")
+    return project_standings(match_store(output).read(), fixtures)
+
+
 def stream_match_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract statistics from match pages as they are fetched, keeping each match's latest usable page."""
     pages = stream_table(spark, data_dir, "match_pages", schema.PAGE_SCHEMA)
@@ -68,3 +86,7 @@ def stream_forecast_accuracy(spark: SparkSession, data_dir: str, output_dir: str
     forecasts = stream_table(spark, data_dir, "forecasts", schema.FORECAST_SCHEMA)
     archive = read_table(spark, data_dir, "match_archive")
     return follow_forecast_accuracy(forecasts, archive, Output.at(spark, output_dir, "live-accuracy")).result()
+
+
+def _source(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    return fingerprint(spark, [table_path(data_dir, name) for name in tables])

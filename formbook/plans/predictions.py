@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.jobs import train
-from formbook.jobs.split import separate_splits
+from formbook.jobs.split import read_splits, separate_splits
 from formbook.jobs.workflow import FROM_PAGES, run_stages
 from formbook.models.boosting import BoostedModel
-from formbook.models.data import MODEL_FORM, TREE_FEATURES, TrainingData
+from formbook.models.data import MODEL_FORM, TREE_FEATURES, TrainingData, log_loss
 from formbook.models.softmax import SOFTMAX_FEATURES, SOFTMAX_INPUTS, SoftmaxFeatures, SoftmaxModel
-from formbook.operators.metrics import class_report, confusion_counts
+from formbook.operators.metrics import calibration_bands, class_report, confusion_counts
 from formbook.operators.splits import in_train
 from formbook.operators.team_ids import fit_team_ids, with_team_ids
 from formbook.operators.training_tables import split_features, walk_forward_features
-from formbook.runtime import materialize, run_together
-from formbook.schema import PROBABILITY_COLUMNS, TEAM_COLUMNS
+from formbook.plans.training_sets import season_folder_to_split_files
+from formbook.runtime import run_together
+from formbook.schema import TEAM_COLUMNS, TRAIN, VAL
 from formbook.sources.output import Output
-from formbook.sources.tables import read_pages, read_table
+from formbook.sources.tables import page_paths, read_pages, read_table
 
 
 def softmax_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +46,22 @@ def softmax_top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return SoftmaxModel.fit(_softmax_data(spark, data_dir).train).top_coefficients()
 
 
+def encoding_smoothing_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare five smoothing weights for the team encodings by the softmax model's validation loss."""
+    data = _softmax_data(spark, data_dir)
+    trials = train.tune_smoothing(data, Output.at(spark, output_dir, "smoothing-search"))
+    return spark.createDataFrame(
+        [{**trial, "train_rows": data.sizes[TRAIN], "val_rows": data.sizes[VAL]} for trial in trials],
+        "smoothing int, train_rows bigint, val_rows bigint, train_loss double, val_loss double, is_best boolean",
+    )
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the softmax model's probabilities against how often each result happened, in ten bands."""
+    data = _softmax_data(spark, data_dir)
+    return calibration_bands(SoftmaxModel.fit(data.train).predict(data.held_out), ["split"])
+
+
 def per_league_softmax(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train one softmax model per league in a single run and predict each league's held-out matches."""
     output = Output.at(spark, output_dir, "league-softmax")
@@ -54,11 +71,11 @@ def per_league_softmax(spark: SparkSession, data_dir: str, output_dir: str | Non
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the softmax model before each season on all earlier ones, and score it on that season."""
     by = ["test_season"]
-    rows = materialize(walk_forward_features(_archive(spark, data_dir), MODEL_FORM).where("result IS NOT NULL"))
+    rows = walk_forward_features(_archive(spark, data_dir), MODEL_FORM).where("result IS NOT NULL")
     predictions = SoftmaxModel.fit(rows.where(in_train()), by).predict(rows.where(~in_train()))
     scores = predictions.groupBy(*by).agg(
         F.count("*").alias("test_rows"),
-        F.avg(-F.ln(F.get(F.array(*PROBABILITY_COLUMNS), "result"))).alias("log_loss"),
+        F.avg(log_loss()).alias("log_loss"),
         F.avg(F.expr("int(predicted = result)")).alias("accuracy"),
     )
     sizes = rows.groupBy(*by).agg(F.count_if(in_train()).alias("train_rows"))
@@ -81,7 +98,7 @@ def pages_to_predictions(
     With `stage`, only that one runs, and its table is returned.
     """
     output = Output.at(spark, output_dir, "pages-to-predictions")
-    return run_stages(FROM_PAGES, lambda: read_pages(spark, data_dir), output, stage)
+    return run_stages(FROM_PAGES, lambda: read_pages(spark, data_dir), output, stage, page_paths(data_dir))
 
 
 def forest_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,7 +116,7 @@ def forest_grid_search(spark: SparkSession, data_dir: str, output_dir: str | Non
             trial.settings.max_depth,
             trial.settings.min_split,
             trial.settings.max_features,
-            data.sizes["train"],
+            data.sizes[TRAIN],
             trial.fold_scores,
             trial.mean_score,
             trial.settings == run.model.settings,
@@ -120,8 +137,8 @@ def venue_forest(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def forest_top_importances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the ten features that the venue forest relies on most."""
-    run = train.train_venue_forest(_archive(spark, data_dir), Output.at(spark, output_dir, "venue-forest"))
-    rows = [(place, *pair) for place, pair in enumerate(run.model.top_importances(), start=1)]
+    model, _ = train.fit_venue_forest(_archive(spark, data_dir), Output.at(spark, output_dir, "venue-forest"))
+    rows = [(place, *pair) for place, pair in enumerate(model.top_importances(), start=1)]
     return spark.createDataFrame(rows, "place int, feature string, importance double")
 
 
@@ -149,6 +166,13 @@ def ensemble_predictions(spark: SparkSession, data_dir: str, output_dir: str | N
     return train.average_predictions(train.train_baselines(data, Output.at(spark, output_dir, "baselines")))
 
 
+def split_files_to_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the season files into split files, and train the three models from those alone, knowing teams by id."""
+    output = Output.at(spark, output_dir, "files-to-models")
+    season_folder_to_split_files(spark, data_dir, output.path("tables"))
+    return train.side_by_side(train.train_by_team_id(read_splits(spark, output.path("tables/split")), output))
+
+
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "match_archive")
 

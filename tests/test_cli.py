@@ -3,6 +3,7 @@
 import pandas as pd
 
 from formbook.cli import main
+from formbook.plans.training_sets import prepare_splits
 from formbook.schema import MATCH_CELLS
 from tests.support import read_report
 
@@ -40,3 +41,34 @@ def test_a_named_query_is_written_as_a_table(spark, small_dir, tmp_path):
 def test_unusable_input_ends_with_a_message_and_status_one(spark, tmp_path, caplog):
     assert main(["split", str(tmp_path / "nowhere"), str(tmp_path)]) == 1
     assert "not found" in caplog.text
+
+
+def test_models_train_from_prepared_splits_with_the_settings_given(spark, small_dir, tmp_path):
+    def run(command, options=""):
+        assert main([command, str(tmp_path / "splits"), str(tmp_path / command), *options.split()]) == 0
+        return tmp_path / command
+
+    def settings(folder):
+        return read_report(folder / "model", "model.json")["settings"]
+
+    prepare_splits(spark, small_dir, str(tmp_path / "splits"))
+    search = "--tune --folds 2 --grid-n-trees 2 --grid-max-depth 2 3 --grid-min-split 2 --grid-max-features sqrt"
+    trained = run("train", f"--smoothing 3 --max-rounds 2 --max-depth 2 --learning-rate 0.3 {search}")
+    assert settings(trained / "softmax") == {"smoothing": 3, "teams_by_id": True}
+    assert settings(trained / "boosted")["learning_rate"] == 0.3 and read_report(trained / "boosted")["rounds_run"] == 2
+    assert [len(trial["fold_scores"]) for trial in read_report(trained / "forest", "search.json")["trials"]] == [2, 2]
+
+    untuned = run("forest")
+    assert (settings(untuned)["n_trees"], settings(untuned)["max_depth"]) == (200, 10)
+    assert read_report(untuned, "search.json") == {"best": None, "trials": []}
+    assert read_report(run("tune-smoothing", "--weights 7"))["best"]["smoothing"] == 7
+
+
+def test_tables_can_be_written_as_csv_and_handed_on(spark, tmp_path):
+    (tmp_path / "seasons").mkdir()
+    (tmp_path / "seasons/a_2020_clean.csv").write_text('match_id,teams_home,teams_away\n1," A, ""x""",B\n')
+    for command, source in (("merge", "seasons"), ("encode", "merge/matches"), ("from-seasons", "seasons")):
+        assert main([command, str(tmp_path / source), str(tmp_path / command), "--format", "csv"]) == 0
+    for folder in ("encode/matches", "from-seasons/split/test"):
+        rows = pd.concat(map(pd.read_csv, (tmp_path / folder).glob("*.csv")))
+        assert rows[["teams_home", "away_team_id"]].values.tolist() == [[' A, "x"', 1]]

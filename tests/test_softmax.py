@@ -1,5 +1,7 @@
 """The softmax models must reach the optimum that plain gradient descent finds on features built in pandas."""
 
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,7 +12,7 @@ from formbook.jobs.train import score_upcoming
 from formbook.models.data import FORM_FEATURES, TrainingData
 from formbook.models.grouped_softmax import fit_each_group
 from formbook.models.softmax import SOFTMAX_FEATURES, SoftmaxModel
-from formbook.plans import form_sql, predictions
+from formbook.plans import form_sql, incremental, incremental_sql, predictions
 from formbook.schema import PROBABILITY_COLUMNS, RESULT_NAMES, TEAM_COLUMNS
 from formbook.sources.output import Output
 from formbook.sources.tables import read_table
@@ -21,8 +23,8 @@ CLOSE = 1e-4
 
 
 class PlainSoftmax:
-    def __init__(self, train):
-        self.train = train
+    def __init__(self, train, smoothing=10):
+        self.train, self.smoothing = train, smoothing
         encoded = self.encode(train)
         self.medians, self.means, deviations = encoded.median(), encoded.mean(), encoded.std(ddof=0)
         self.scales = deviations.where(deviations > 1e-12, 1)
@@ -34,7 +36,7 @@ class PlainSoftmax:
             for name, result in ((f"{side}win", winning), ("draw", 1)):
                 hits = self.train.result == result
                 record = hits.groupby(self.train[f"teams_{side}"])
-                rates = (record.sum() + 10 * hits.mean()) / (record.size() + 10)
+                rates = (record.sum() + self.smoothing * hits.mean()) / (record.size() + self.smoothing)
                 encoded[f"{side}_enc_{name}"] = matches[f"teams_{side}"].map(rates).fillna(hits.mean())
         return encoded
 
@@ -80,13 +82,14 @@ def test_class_report_table_equals_the_saved_report(spark, awkward_dir, baseline
     assert_same_rows(predictions.softmax_class_report(spark, awkward_dir), reported)
 
 
-def test_saved_model_lists_its_strongest_coefficients(baseline, plain):
+def test_saved_model_lists_its_strongest_coefficients(spark, awkward_dir, baseline, plain):
     expected = [
         (result, place, SOFTMAX_FEATURES[feature], float(weights[feature]))
         for result, weights in enumerate(plain.weights[:-1].T)
         for place, feature in enumerate(np.argsort(-np.abs(weights))[:12], 1)
     ]
     assert_same_rows(SoftmaxModel.load(baseline[1].within("model")).top_coefficients(), expected, 1e-3)
+    assert_same_rows(predictions.softmax_top_coefficients(spark, awkward_dir), expected, 1e-3)
 
 
 def test_saved_model_scores_every_upcoming_match(spark, awkward_dir, baseline, plain, output):
@@ -97,6 +100,72 @@ def test_saved_model_scores_every_upcoming_match(spark, awkward_dir, baseline, p
     tables = [read_table(spark, awkward_dir, name) for name in ("match_archive", "upcoming_matches")]
     scored = score_upcoming(*tables, baseline[1].within("model"), output)
     assert_same_rows(scored, plain.predict(upcoming, ["match_id"]), CLOSE)
+    assert_same_rows(predictions.score_upcoming_matches(spark, awkward_dir), scored, CLOSE)
+
+
+def test_smoothing_search_gives_the_losses_at_each_optimum(spark, awkward_dir, baseline):
+    train, val = (baseline[2][baseline[2].split == name] for name in ("train", "val"))
+
+    def losses(smoothing):
+        model = PlainSoftmax(train, smoothing)
+        return [-np.mean([np.log(p[true]) for true, *p in model.predict(rows, ["result"])]) for rows in (train, val)]
+
+    trials = [(weight, len(train), len(val), *map(float, losses(weight))) for weight in (1, 3, 10, 30, 100)]
+    expected = [(*trial, trial == min(trials, key=lambda tried: tried[-1])) for trial in trials]
+    assert_same_rows(predictions.encoding_smoothing_search(spark, awkward_dir), expected, CLOSE)
+
+
+def test_calibration_counts_every_match_once_for_each_outcome(spark, awkward_dir, baseline):
+    rows = baseline[0].toPandas().rename(columns=dict(zip(PROBABILITY_COLUMNS, range(3))))
+    rows = rows.melt(["split", "result"], [0, 1, 2], "outcome", "p")
+    bands = rows.assign(hit=rows.result == rows.outcome).groupby(["split", "outcome", (rows.p * 10).astype(int)])
+    expected = bands.agg(n=("hit", "size"), hits=("hit", "sum"), mean=("p", "mean"), share=("hit", "mean"))
+    found = predictions.probability_calibration(spark, awkward_dir)
+    assert_same_rows(found, expected.reset_index().itertuples(index=False), CLOSE)
+
+
+def test_a_match_day_scores_merged_histories_with_what_the_archive_taught(spark, awkward_dir, plain, output):
+    unnamed = {"teams_home": "unknown_home", "teams_away": "unknown_away"}
+    merged = run_sql(incremental_sql.UPSERT_MATCH_UPDATES, awkward_dir).to_pandas().fillna(unnamed)
+    upcoming = pd.read_parquet(f"{awkward_dir}/upcoming_matches.parquet").fillna(unnamed)
+    priors = dict(tuples(run_sql(f"SELECT stat, prior FROM ({form_sql.FORM_PRIORS})", awkward_dir)))
+    sides = pd.concat(
+        merged.assign(
+            team=merged[f"teams_{own}"],
+            xg=merged[f"xg_{own}"],
+            chance_prob=merged[f"chances_{own}"] / 100,
+            gd=merged[f"goals_{own}"] - merged[f"goals_{other}"],
+            win_rate=merged[f"goals_{own}"] > merged[f"goals_{other}"],
+        )
+        for own, other in (("home", "away"), ("away", "home"))
+    ).sort_values("match_id", kind="stable")
+    for side in ("home", "away"):
+        fixtures = zip(upcoming[f"teams_{side}"], upcoming.match_id)
+        histories = [sides[(sides.team == team) & (sides.match_id < match)].tail(5) for team, match in fixtures]
+        upcoming[f"{side}_updated"] = [history.update_id.count() for history in histories]
+        for stat in ("xg", "chance_prob", "win_rate"):
+            values = [history[stat] for history in histories]
+            upcoming[f"{side}_{stat}_shr5"] = [(v.count() * v.mean() + 5 * priors[stat]) / (v.count() + 5) for v in values]
+    for name, stat in (("xg", "xg"), ("chance_prob", "chance_prob"), ("form", "win_rate")):
+        upcoming[f"{name}_diff_shr5"] = upcoming[f"home_{stat}_shr5"] - upcoming[f"away_{stat}_shr5"]
+    expected = plain.predict(upcoming, ["match_id", "home_updated", "away_updated"])
+    assert upcoming.home_updated.any()
+    assert_same_rows(incremental.updates_to_predictions(spark, awkward_dir, output.folder), expected, CLOSE)
+
+    # The same folder takes the same updates a second time.
+    standings = incremental.projected_standings(spark, awkward_dir, output.folder).toPandas()
+    played, totals = sides.dropna(subset="gd"), defaultdict(lambda: np.zeros(5))
+    for side in played.itertuples():
+        totals[side.league, side.season, side.team] += (1, 3 * (side.gd > 0) + (side.gd == 0), side.gd, 0, 0)
+    for match, (*_, away, draw, home, _) in zip(upcoming.itertuples(), expected):
+        for team, win in ((match.teams_home, home), (match.teams_away, away)):
+            if match.match_id not in played.match_id.values:
+                totals[match.league, match.season, team] += (0, 0, 0, 1, 3 * win + draw)
+    assert len(standings) == len(totals)
+    for row in standings.itertuples(index=False):
+        assert row[3:8] == pytest.approx(totals[row[:3]], abs=0.01)
+    ranked = standings.sort_values(["projected_points", "goal_diff", "team"], ascending=[False, False, True])
+    assert list(ranked.place) == list(ranked.groupby(["league", "season"]).cumcount() + 1)
 
 
 def test_each_league_gets_its_own_optimum_or_is_listed_as_unfitted(spark, awkward_dir, output):

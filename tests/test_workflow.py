@@ -1,5 +1,6 @@
 """Restarting staged runs, and the whole way from pages to predictions."""
 
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,11 +10,14 @@ import pytest
 from formbook.errors import InputError
 from formbook.jobs.workflow import FROM_PAGES, FROM_SCRAPED_ROWS, Stage, run_stages
 from formbook.models.softmax import SoftmaxModel
-from formbook.plans.predictions import pages_to_predictions
-from formbook.plans.training_sets_sql import RAW_ROWS_TO_SPLITS
-from formbook.schema import MATCH_CELLS
+from formbook.plans import seasons
+from formbook.plans.predictions import pages_to_predictions, split_files_to_models
+from formbook.plans.training_sets import season_folder_to_split_files
+from formbook.plans.training_sets_sql import ENCODE_TEAMS, PREPARE_SPLITS, RAW_ROWS_TO_SPLITS
+from formbook.schema import MATCH_CELLS, STAT_COLUMNS
 from tests import brute_force
 from tests.support import assert_same_rows, read_report, run_sql, stored_rows, tuples
+from tests.test_softmax import PlainSoftmax
 
 
 class Chain:
@@ -55,6 +59,52 @@ def test_rerunning_a_stage_outdates_the_later_ones(output):
         chain.run(only="d")
 
 
+def test_new_input_never_returns_old_rows(spark, output, tmp_path):
+    chain = Chain(output)
+
+    def run(name):
+        source, stages = str(tmp_path / name), [Stage("a", chain.add_one)]
+        return run_stages(stages, lambda: spark.read.parquet(source), output, source_paths=[source]).first().id
+
+    for name, value in (("first", 1), ("second", 10), ("second", 20)):
+        pq.write_table(pa.table({"id": [value]}), tmp_path / name)
+        assert run(name) == run(name) == value + 1
+    assert len(chain.ran) == 3
+    with pytest.raises(InputError, match="not found"):
+        run("third")
+
+
+def test_season_files_become_split_files_that_all_models_train_on(spark, small_dir, output, tmp_path):
+    predicted = split_files_to_models(spark, small_dir, output.folder)
+    table = season_folder_to_split_files(spark, small_dir, output.path("tables"))
+
+    results = {row[:2]: row.result for row in seasons.file_result_labels(spark, small_dir).collect()}
+    best = {}
+    for file in sorted(brute_force.season_files(stored_rows(small_dir, "season_files")), key=lambda file: file.name):
+        for number, record in enumerate(file.records, 1):
+            cells = file.standard(record)
+            filled = sum(cells[name] is not None for name in STAT_COLUMNS)
+            if key := re.fullmatch(r"([0-9]{1,18})(\.0*)?", (cells["match_id"] or "").strip()):
+                numbers = {name: brute_force.decimal((cells[name] or "").replace("%", "")) for name in STAT_COLUMNS}
+                origin = {"source_file": file.name, "season": file.season, "label": results[file.name, number]}
+                if filled > best.get(int(key[1]), (-1,))[0]:
+                    best[int(key[1])] = filled, {**cells, **numbers, **origin, "match_id": int(key[1])}
+    kept = pa.Table.from_pylist([row for _, row in best.values()])
+    pq.write_table(kept, tmp_path / "match_archive.parquet")
+    given = ["match_id", "source_file", "season", *STAT_COLUMNS]
+    assert_same_rows(table.select(*given, "result"), tuples(kept.select([*given, "label"])))
+    for statement in (ENCODE_TEAMS, PREPARE_SPLITS):
+        expected = run_sql(statement, tmp_path).drop_columns("result")
+        assert_same_rows(table.select(expected.column_names), tuples(expected))
+    assert list(Path(output.path("tables/features/matches")).glob("*.csv"))
+
+    rows = table.where("result IS NOT NULL").toPandas()
+    held_out, labels = rows.query("split != 'train'"), ["match_id", "split", "result"]
+    expected = PlainSoftmax(rows.query("split == 'train'")).predict(held_out, labels)
+    assert_same_rows(predicted.select(predicted.columns[:7]), expected, 1e-4)
+    assert predicted.dropna().count() == len(held_out) and predicted.columns[-1] == "boosted_predicted"
+
+
 @pytest.mark.parametrize("stage", [*FROM_SCRAPED_ROWS, FROM_PAGES[-1]], ids=lambda stage: stage.name)
 def test_each_stage_checks_its_columns(spark, output, stage):
     with pytest.raises(InputError, match="column"):
@@ -78,4 +128,4 @@ def test_pages_become_the_same_sets_as_scraped_rows_and_a_saved_model(spark, med
     held_out = split.where("split != 'train' AND result IS NOT NULL")
     assert_same_rows(model.predict(held_out).select(predicted.columns), predicted)
     assert set(read_report(output.path("train"))["scores"]) == {"val", "test"}
-    assert_same_rows(pages_to_predictions(spark, "no pages are needed again", output.folder), predicted)
+    assert_same_rows(pages_to_predictions(spark, medium_dir, output.folder), predicted)
