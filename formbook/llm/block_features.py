@@ -28,8 +28,11 @@ LAYOUT_REGIONS = frozenset({"header", "menu", "sidebar", "advert", "form"})
 # Such a class describes a state or a topic, and doesn't name the element.
 MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|is|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+PAGE_TAGS = frozenset({"", "html", "body"})
 # These only structure a text, so their blocks count towards the container around them.
-TEXT_TAGS = HEADINGS | set("p pre ul ol li dl dt dd blockquote figure figcaption".split())
+TEXT_TAGS = HEADINGS | set("p pre ul ol li dl dt dd blockquote figure figcaption table thead tbody tr".split())
+# A block after the headline that is longer than this is the start of the text rather than a byline.
+LEAD_CHARS = 60
 LENGTH_STEPS = (12, 30, 70, 160, 400)
 LINK_STEPS = (0.01, 0.3, 0.7)
 SAME_PARENT, SAME_CONTAINER, SAME_REGION, ELSEWHERE = EDGE_KINDS = range(4)
@@ -42,8 +45,10 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
     headline = _headline(page)
     regions, containers = _regions(page, headline), _containers(page)
     core = _densest_container(page, regions, containers, headline)
+    story = _around_headline(core, headline)
+    core_has_headline = headline is not None and story is core
     named = CONTENT_REGIONS & regions[core]
-    paragraph_tag = _commonest_tag(page.blocks[core.first : core.end])
+    usual_markup = _commonest_markup(page.blocks[core.first : core.end], containers)
     ancestry = {}
     features, edges = [], []
     for number, block in enumerate(page.blocks):
@@ -51,20 +56,20 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
         inside = regions[element]
         if inside not in ancestry:
             ancestry[inside] = _region_features(inside, named)
-        zone = "before" if number < core.first else "after" if number >= core.end else "within"
-        if container is core:
-            zone = "core"
-        elif zone != "within" and container.parent is core.parent:
-            zone += "/twin" if (container.tag, container.names) == (core.tag, core.names) else "/beside"
+        side = "before" if number < core.first else "after" if number >= core.end else "within"
+        zone = f"{side}/{_kinship(container, core, containers)}"
         links = bisect(LINK_STEPS, block.link_chars / len(block.text))
         features.append(
             [
                 *ancestry[inside],
                 *_text_features(block),
-                f"tag={element.tag},usual={element.tag == paragraph_tag}",
+                f"tag={element.tag},usual={_markup(element, container) == usual_markup}",
                 f"tag={element.tag}",
                 f"parent={element.parent.tag if element.parent else ''}",
                 f"zone={zone}",
+                f"zone={zone},titled={core_has_headline}",
+                f"side={side},titled={core_has_headline}",
+                f"side={side},in_story={story.first <= number < story.end}",
                 f"zone={zone},links={links}",
                 f"headline={'none' if headline is None else (number > headline) - (number < headline)}",
             ]
@@ -73,6 +78,25 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
     return features, edges
 
 
+def _kinship(container: Element, core: Element, containers: dict[Element, Element]) -> str:
+    """How a container is related to the densest one."""
+    if container.tag in PAGE_TAGS:
+        return "whole page" if container is core else "page"
+    if container is core:
+        return "core"
+    if containers[container.parent] is not containers.get(core.parent):
+        return "other"
+    is_alike = (container.tag, container.names) == (core.tag, core.names)
+    return "twin" if is_alike and (core.names or core.tag == "section") else "beside"
+
+
+def _around_headline(core: Element, headline: int | None) -> Element:
+    """The smallest element that holds both the densest container and the headline."""
+    while headline is not None and not core.first <= headline < core.end:
+        core = core.parent
+    return core
+
+
 def _region_features(inside: frozenset[str], named: frozenset[str]) -> list[str]:
     """The regions around a block, and those around the densest container that the block lies outside of."""
     setting = "furniture" if inside - CONTENT_REGIONS else "content" if inside else "unnamed"
@@ -87,11 +111,16 @@ def _text_features(block: Block) -> list[str]:
     return found
 
 
-def _commonest_tag(blocks: list[Block]) -> str:
-    """The tag that holds the most text."""
-    chars: Counter[str] = Counter()
+def _markup(element: Element, container: Element) -> tuple[str, bool, bool]:
+    """A block's tag, whether that has a name, and whether it stands directly in its container."""
+    return element.tag, bool(element.names), element.parent is container
+
+
+def _commonest_markup(blocks: list[Block], containers: dict[Element, Element]) -> tuple[str, bool, bool]:
+    """The markup that holds the most text."""
+    chars: Counter[tuple[str, bool, bool]] = Counter()
     for block in blocks:
-        chars[block.element.tag] += len(block.text)
+        chars[_markup(block.element, containers[block.element])] += len(block.text)
     return max(chars, key=chars.get)
 
 
@@ -106,11 +135,11 @@ def _edge_kind(
 
 
 def _headline(page: Page) -> int | None:
-    """The number of the heading that repeats most of the page's title, or else of the longest of the highest level."""
+    """The number of the heading that repeats most of the page's title, or else of the longest of the top two levels."""
     ranked = [
-        (len(block.text) if block.text in page.title else 0, -int(block.element.tag[1]), len(block.text), number)
+        (len(block.text) * (block.text in page.title), -int(block.element.tag[1]), len(block.text), number)
         for number, block in enumerate(page.blocks)
-        if block.element.tag in HEADINGS
+        if block.element.tag in ("h1", "h2") or (block.element.tag in HEADINGS and block.text == page.title)
     ]
     return max(ranked)[-1] if ranked else None
 
@@ -124,7 +153,7 @@ def _regions(page: Page, headline: int | None) -> dict[Element, frozenset[str]]:
     regions = {page.elements[0]: frozenset()}
     for element in page.elements[1:]:
         words = [element.tag]
-        if element.names and element.tag not in ("html", "body"):
+        if element.names and element.tag not in PAGE_TAGS:
             words += map(str.lower, NAME_WORD.findall(MODIFIER.sub("", element.names)))
         own = {REGION_OF_WORD[word] for word in words if word in REGION_OF_WORD}
         if own and headline is not None and element.first <= headline < element.end - 1:
@@ -138,10 +167,8 @@ def _containers(page: Page) -> dict[Element, Element]:
     """For each element, the nearest one from itself outwards that holds a text rather than being part of one."""
     containers = {page.elements[0]: page.elements[0]}
     for element in page.elements[1:]:
-        n_blocks = element.end - element.first
-        is_paragraph = n_blocks == 1 and page.blocks[element.first].element is element
-        is_part = element.tag in TEXT_TAGS or element.tag in ("table", "thead", "tbody", "tr")
-        is_part = is_part or (is_paragraph and element.tag not in ("article", "main"))
+        only_wraps = element.end - element.first == 1 and element.tag not in ("article", "main")
+        is_part = only_wraps or element.tag in TEXT_TAGS
         containers[element] = containers[element.parent] if is_part else element
     return containers
 
@@ -149,15 +176,23 @@ def _containers(page: Page) -> dict[Element, Element]:
 def _densest_container(
     page: Page, regions: dict[Element, frozenset[str]], containers: dict[Element, Element], headline: int | None
 ) -> Element:
-    """The container with the most text outside links, where text in an article or after the headline counts more."""
+    """The container with the most text outside links. Text counts more in an article, or if it leads the page."""
+    lead = [] if headline is None else page.blocks[headline + 1 : headline + 4]
+    first_long = next((block for block in lead if len(block.text) - block.link_chars > LEAD_CHARS), None)
+    leading = {containers[block.element] for block in (*lead[:1], first_long) if block}
     prose: Counter[Element] = Counter()
-    for number, block in enumerate(page.blocks):
+    parts: Counter[tuple[Element, str, str]] = Counter()
+    for block in page.blocks:
         inside = regions[block.element]
         trust = 0.001 if inside - CONTENT_REGIONS else 30 if "article" in inside else 5 if inside else 1
-        if headline is not None and headline < number <= headline + 3:
-            trust *= 3
+        if containers[block.element] in leading:
+            trust *= 8
         container, amount = containers[block.element], trust * (len(block.text) - block.link_chars + 1)
-        prose[container] += amount
+        prose[container] += amount * (0.2 if container.tag in PAGE_TAGS else 1)
         if container.parent and regions[container.parent] == regions[container]:
-            prose[containers[container.parent]] += amount * (0.9 if container.tag == "section" else 0.3)
+            parts[containers[container.parent], container.tag, container.names] += amount
+    # An article may be divided into parts of one kind, whose parent is then its container.
+    for (parent, tag, _), amount in parts.items():
+        if parent.tag not in PAGE_TAGS:
+            prose[parent] += amount * (0.9 if tag == "section" else 0.3)
     return max(prose, key=prose.get)

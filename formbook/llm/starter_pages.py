@@ -21,10 +21,11 @@ REGION_TAGS = {
     "related": "aside",
     "footer": "footer",
 }
+ONE_CELL = "<table><tr><td>{0}</td></tr></table>"
 FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor ut labore et magna".split()
 
 
-def starter_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 800, seed: int = 0) -> DataFrame:
     """`count` pages as ``html, main_text``."""
 
     def compose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,11 +45,15 @@ def compose_page(seed: str) -> tuple[str, str]:
 class _Site:
     def __init__(self, chance: random.Random) -> None:
         self.chance = chance
-        self.markup = chance.choice(["tags", "tags", "classes", "classes", "none"])
-        self.paragraph_tag = chance.choice(["p", "p", "p", "p", "div"])
+        self.markup = chance.choice(["tags", "tags", "classes", "classes", "none", "none"])
+        self.paragraph_tag = chance.choice(["p"] * 7 + ["div", "div", "br"])
+        self.paragraph_frame = chance.choice(["{}"] * 7 + ["<div>{}</div>"])
+        self.unnamed_frame = chance.choice(['<div class="x{1}">{0}</div>'] * 3 + ["<div>{0}</div>", ONE_CELL])
         self.main_lines: list[str] = []
 
     def page(self) -> str:
+        if self.chance.random() < 0.05:
+            return "".join(self.paragraph() for _ in range(self.chance.randint(1, 3)))
         title = self.words(2, 10)
         column = self.some(0.2, self.menu) + self.article(title) + self.some(0.4, self.related, self.comments)
         if self.chance.random() < 0.5:
@@ -62,13 +67,14 @@ class _Site:
         return f"<html><head><title>{head}</title></head><body>{above}{frame.format(*columns)}{below}</body></html>"
 
     def article(self, title: str) -> str:
-        top = self.some(0.9, lambda: self.main_block(self.chance.choice(["h1", "h1", "h1", "h2"]), title))
+        top = self.some(0.85, lambda: self.main_block(self.chance.choice(["h1", "h1", "h1", "h2"]), title))
         if self.markup != "none":
             top += self.some(0.3, lambda: self.region("share", self.words(2, 7)))
             top = self.region("header", top) if self.chance.random() < 0.2 else top
         if self.chance.random() < 0.2:
             tag = "section" if self.markup == "tags" else "div"
-            body = "".join(f"<{tag}>{self.passage()}</{tag}>" for _ in range(self.chance.randint(2, 4)))
+            name = self.chance.choice(["", ' class="part"'])
+            body = "".join(f"<{tag}{name}>{self.passage()}</{tag}>" for _ in range(self.chance.randint(2, 4)))
         else:
             body = self.chance.choice(["{}", "{}", "<div>{}</div>"]).format(self.passage())
         body += self.some(0.2, self.share, self.related)
@@ -87,7 +93,7 @@ class _Site:
 
     def paragraph(self) -> str:
         text = self.words(1, 40) if self.chance.random() < 0.15 else self.sentences(self.chance.choice([1, 1, 3, 5, 8]))
-        return self.main_block(self.paragraph_tag, text)
+        return self.paragraph_frame.format(self.main_block(self.paragraph_tag, text))
 
     def structure(self) -> str:
         def several(tag: str, most_words: int) -> str:
@@ -111,7 +117,7 @@ class _Site:
         if len(words) > 3 and self.chance.random() < 0.25:
             n_linked = self.chance.randint(1, min(8, len(words) // 2))
             text = " ".join([self.link(" ".join(words[:n_linked])), *words[n_linked:]])
-        return f"<{tag}>{text}</{tag}>"
+        return f"{text}<br><br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
     def header(self) -> str:
         name = "<{0}>{1}</{0}>".format(self.chance.choice(["div", "p", "h1"]), self.maybe_link(self.words(1, 3)))
@@ -146,11 +152,12 @@ class _Site:
         def about() -> str:
             return f"<div>{self.heading()}<p>{self.sentences(self.chance.randint(1, 4))}</p></div>"
 
-        return self.region("sidebar", self.some(0.4, about, teaser, self.advert, self.heading) + self.links(6))
+        boxes = self.some(0.4, about, teaser, self.advert, self.heading) + self.some(0.7, lambda: self.links(6))
+        return self.region("sidebar", boxes)
 
     def comments(self) -> str:
         tag = self.chance.choice(["div", "li", "article" if self.markup == "tags" else "div"])
-        has_authors = self.markup == "none" or self.chance.random() < 0.7
+        has_authors = self.chance.random() < 0.6
         entries = [
             (f"<div>{self.maybe_link(self.words(1, 4))}</div>" if has_authors else "")
             + f"<p>{self.sentences(self.chance.randint(1, 5))}</p>"
@@ -170,7 +177,7 @@ class _Site:
             return f"<{REGION_TAGS[name]}>{inner}</{REGION_TAGS[name]}>"
         # Even a site that names its regions has some names that we don't know.
         if self.markup == "none" or (name != "share" and self.chance.random() < 0.1):
-            return f'<div class="x{self.chance.randrange(1000)}">{inner}</div>'
+            return self.unnamed_frame.format(inner, self.chance.randrange(1000))
         return f'<div class="{self.chance.choice(REGION_WORDS[name].split())}">{inner}</div>'
 
     def links(self, most_words: int) -> str:

@@ -38,7 +38,8 @@ def test_held_out_accuracy(spark, medium_dir):
     assert all(row.held_out == is_held_out(key) and row.predicted == (row.score >= 0.3) for key, row in scored.items())
     labels = [label for label in stored_rows(medium_dir, "labels") if is_held_out(label["doc_id"])]
     for quality in (0, 1):
-        assert np.mean([scored[row["doc_id"]].predicted == quality for row in labels if row["quality"] == quality]) > 0.9
+        calls = [scored[row["doc_id"]].predicted for row in labels if row["quality"] == quality]
+        assert calls.count(quality) > 0.9 * len(calls)
 
 
 def test_held_out_labels_are_not_learnt_and_the_sample_is_bounded(spark):
