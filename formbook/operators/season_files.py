@@ -4,8 +4,6 @@ Headers are data here, not schema: they are resolved per file by column expressi
 number of files with any mix of layouts.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

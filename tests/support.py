@@ -84,11 +84,11 @@ def scans_of(spark: SparkSession, path_part: str) -> Iterator[list[int]]:
     yield rows_read
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     for execution in range(before + 1, latest_execution() + 1):
-        values = items(history.executionMetrics(execution).toSeq())
+        values = items(history.executionMetrics(execution).toSeq()).toString()
         for node in items(history.planGraph(execution).allNodes()):
             if node.name().startswith("Scan parquet") and path_part in node.desc():
                 [counter] = [it.accumulatorId() for it in items(node.metrics()) if it.name() == "number of output rows"]
-                rows_read += [int(n.replace(",", "")) for n in re.findall(rf"\({counter},([\d,]+)\)", values.toString())]
+                rows_read += [int(n.replace(",", "")) for n in re.findall(rf"\({counter},([\d,]+)\)", values)]
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -144,8 +144,8 @@ def test_a_match_day_scores_merged_histories_with_what_the_archive_taught(spark,
         histories = [sides[(sides.team == team) & (sides.match_id < match)].tail(5) for team, match in fixtures]
         upcoming[f"{side}_updated"] = [history.update_id.count() for history in histories]
         for stat in ("xg", "chance_prob", "win_rate"):
-            values = [history[stat] for history in histories]
-            upcoming[f"{side}_{stat}_shr5"] = [(v.count() * v.mean() + 5 * priors[stat]) / (v.count() + 5) for v in values]
+            known = [(history[stat].count(), history[stat].mean()) for history in histories]
+            upcoming[f"{side}_{stat}_shr5"] = [(n * mean + 5 * priors[stat]) / (n + 5) for n, mean in known]
     for name, stat in (("xg", "xg"), ("chance_prob", "chance_prob"), ("form", "win_rate")):
         upcoming[f"{name}_diff_shr5"] = upcoming[f"home_{stat}_shr5"] - upcoming[f"away_{stat}_shr5"]
     expected = plain.predict(upcoming, ["match_id", "home_updated", "away_updated"])

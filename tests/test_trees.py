@@ -195,17 +195,20 @@ def test_boosting_equals_plain_sequential_boosting(puzzle):
         cuts = [(here & (bins[at] <= cut), here & (bins[at] > cut)) for at in tried for cut in range(31) if depth]
         allowed = [(here,)] + [sides for sides in cuts if min(curvatures[side].sum() for side in sides) >= 5]
         best = max(allowed, key=lambda sides: sum(-slopes[side].sum() * value(side) for side in sides))
-        return here * value(here) if len(best) == 1 else sum(tree(s, slopes, curvatures, tried, depth - 1) for s in best)
+        if len(best) == 1:
+            return here * value(here)
+        return sum(tree(side, slopes, curvatures, tried, depth - 1) for side in best)
 
     def chances():
         return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
 
+    every_row = np.full(len(rows), True)
     for number in range(4):
         drawn = settings.draws(number, rows.hash.to_numpy().astype(np.uint64))[:, None]
         slopes, curvatures = drawn * (chances() - truth), drawn * 2 * chances() * (1 - chances())
         tried = settings.seedling(number, len(TREE_FEATURES))["tried"]
         for result in range(3):
-            scores[:, result] += 0.5 * tree(np.full(len(rows), True), slopes[:, result], curvatures[:, result], tried, 3)
+            scores[:, result] += 0.5 * tree(every_row, slopes[:, result], curvatures[:, result], tried, 3)
         losses.append(-np.log((chances() * truth).sum(axis=1)).mean())
     assert [round_losses.train for round_losses in model.curve] == pytest.approx(losses, abs=1e-6)
 
