@@ -39,6 +39,11 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
         raise InputError(f"{what} not found at {path}")
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`, in order; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
