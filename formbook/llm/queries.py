@@ -19,8 +19,9 @@ from formbook.llm.starter_pages import starter_pages
 from formbook.llm.token_files import read_token_files, write_token_files
 from formbook.llm.vector_join import group_similar_vectors
 from formbook.llm.words import word_count
-from formbook.runtime import new_folder, spread, store
-from formbook.sources.tables import read_table
+from formbook.runtime import new_folder, store
+from formbook.sources.files import total_bytes
+from formbook.sources.tables import read_table, table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
@@ -29,11 +30,13 @@ MIN_COSINE = 0.9
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+# Spark gives a task no less of a file than this.
+SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page, without menus, adverts, comments and the like."""
-    pages = _read(spark, data_dir, "pages", "page_id", "url", "html")
+    pages = _read_for_python(spark, data_dir, "pages", "page_id", "url", "html")
     extracted = extract_main_text(pages, train_extractor(starter_pages(spark)))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
@@ -52,7 +55,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a classifier that has seen none of the held-out fifth."""
-    docs = _read(spark, data_dir, "documents", "doc_id", "text")
+    docs = _read_for_python(spark, data_dir, "documents", "doc_id", "text")
     scored = fit_quality_model(docs, read_table(spark, data_dir, "labels")).score(docs)
     predicted = (F.col("score") >= MIN_QUALITY).cast("int")
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
@@ -71,7 +74,7 @@ def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, and give digests of both results."""
     vocabulary = Vocabulary.load(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
-    return encode_texts(_read(spark, data_dir, "documents", "doc_id", "text"), vocabulary).select(
+    return encode_texts(_read_for_python(spark, data_dir, "documents", "doc_id", "text"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -110,12 +113,12 @@ def token_file_round_trip(
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 75% of their five-word shingles, and keep the first of each group."""
-    return group_near_duplicates(_read(spark, data_dir, "documents", "doc_id", "text"))
+    return group_near_duplicates(_read_for_python(spark, data_dir, "documents", "doc_id", "text"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject documents that are short or repetitive, or are mostly lines that their source keeps repeating."""
-    docs = _read(spark, data_dir, "documents", "doc_id", "source", "text")
+    docs = _read_for_python(spark, data_dir, "documents", "doc_id", "source", "text")
     return apply_quality_rules(docs, host=F.col("source")).drop("clean_text")
 
 
@@ -144,5 +147,12 @@ def _is_held_out() -> Column:
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, key: str, *others: str) -> DataFrame:
+    """Some columns of a table, shared out by `key` if it is too small to give every core a task."""
+    rows, cores = read_table(spark, data_dir, table).select(key, *others), spark.sparkContext.defaultParallelism
+    is_small = total_bytes(spark, table_path(data_dir, table)) < cores * SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores, key) if is_small else rows
+
+
+def _read_for_python(spark: SparkSession, data_dir: str, table: str, key: str, *others: str) -> DataFrame:
     limit_batch_bytes(spark)
-    return spread(read_table(spark, data_dir, table).select(key, *others), key)
+    return _read(spark, data_dir, table, key, *others)
