@@ -25,10 +25,10 @@ def slices_of(sizes: np.ndarray, max_size: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-    """Runs of whole texts of a few megabytes, each with its rows. Null becomes the empty text."""
+def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
+    """Runs of whole texts of about `max_bytes`, each with its rows. Null becomes the empty text."""
     texts = texts.fill_null("")
-    for rows in slices_of(pc.binary_length(texts).to_numpy() + ROW_BYTES, SLICE_BYTES):
+    for rows in slices_of(pc.binary_length(texts).to_numpy() + ROW_BYTES, max_bytes):
         yield rows, texts[rows]
 
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.errors import InputError, require_columns
@@ -27,6 +27,9 @@ from formbook.llm.piece_cache import PieceCache
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # So many pre-tokens at the end of a chunk may change with the text after it, as when "'ll" is cut after "'l".
 UNSURE_PIECES = 2
+# A pre-token takes many times its length as a Python string, so few are held at once.
+BYTES_AT_ONCE = 1 << 20
+CACHED_PIECES = 250_000
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 65_536, overlap: int = 256) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 16_384, overlap: int = 256) -> DataFrame:
     """Give ``doc_id, ids`` for every row of `docs` (``doc_id``, ``text``), without special tokens.
 
     A text of at most `chunk_chars` bytes is one chunk, and is encoded where it is read. The chunks of a longer one
@@ -59,9 +62,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 65_
 
     @F.arrow_udf("array<int>")
     def encode_whole(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays(
-            [_encode(map(splitter.findall, some.to_pylist()), cache.value) for _, some in text_slices(texts)]
-        )
+        slices = (some.to_pylist() for _, some in text_slices(texts, BYTES_AT_ONCE))
+        return pa.concat_arrays([_encode(map(splitter.findall, some), cache.value) for some in slices])
 
     @F.arrow_udf("array<string>")
     def cut(texts: pa.Array) -> pa.Array:
@@ -82,26 +84,32 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 65_
     stitched = (
         texts.where(is_long)
         .select("doc_id", F.sha2("text", 256).alias("digest"), cut("text").alias("chunks"))
-        .select("doc_id", "digest", F.posexplode("chunks").alias("number", "chunk"))
+        # Ahead of a plain explode, Spark would cut every text a second time to see whether it has chunks.
+        .select("doc_id", "digest", F.posexplode_outer("chunks").alias("number", "chunk"))
         # This shares out the chunks, and makes one of those that repeated rows have in common.
         .groupBy("doc_id", "digest", "number", "chunk")
         .agg(F.count("*").cast("int").alias("copies"))
         .withColumn("lengths", piece_lengths("chunk"))
         .groupBy("doc_id", "digest", "copies")
         .agg(F.sort_array(F.collect_list(F.struct("number", "chunk", "lengths"))).alias("parts"))
-        .select("doc_id", "copies", encode_stitched("parts.chunk", "parts.lengths").alias("ids"))
-        .select("doc_id", "ids", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("doc_id", "parts", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("doc_id", encode_stitched("parts.chunk", "parts.lengths").alias("ids"))
     )
-    whole = texts.where(~is_long).select("doc_id", encode_whole("text").alias("ids"))
-    return whole.union(stitched.select("doc_id", "ids"))
+    return texts.where(~is_long).select("doc_id", encode_whole("text").alias("ids")).union(stitched)
 
 
-def decode_ids(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes of an array of ids, one token after the other. Null gives no bytes, and an unknown id an error."""
+def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``decoded``: the bytes of each row's ``ids``, one token after the other.
+
+    Null gives no bytes, and an unknown id an error. Other columns stay unless one has that name.
+    """
+    require_columns(encoded, ["ids"], "the table of token ids")
     by_rank = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = spark.sparkContext.broadcast(pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary()))
+    in_rank_order = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
+    tokens = encoded.sparkSession.sparkContext.broadcast(in_rank_order)
 
-    @F.arrow_udf("binary")
+    # Handing the ids back makes this their only reader, so Spark can run it in the worker that encodes them.
+    @F.arrow_udf("ids array<int>, decoded binary")
     def decode(ids: pa.Array) -> pa.Array:
         in_order = tokens.value.take(ids.flatten())
         if in_order.null_count:
@@ -109,9 +117,11 @@ def decode_ids(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Colu
         _, token_offsets, data = in_order.buffers()
         firsts = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         offsets = np.frombuffer(token_offsets, np.int32, len(in_order) + 1)[firsts]
-        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), data])
+        decoded = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), data])
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-    return decode(ids)
+    both = decode("ids")
+    return encoded.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
 
 
 def cut_chunks(text: str, chunk_chars: int, overlap: int) -> list[str]:

@@ -74,11 +74,12 @@ def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, and give digests of both results."""
     vocabulary = Vocabulary.load(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
-    return encode_texts(_read_for_python(spark, data_dir, "documents", "doc_id", "text"), vocabulary).select(
+    encoded = encode_texts(_read_for_python(spark, data_dir, "documents", "doc_id", "text"), vocabulary)
+    return decode_ids(encoded, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(spark, F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -13,7 +13,6 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from formbook.errors import InputError
@@ -57,16 +56,16 @@ def test_chunks_of_ordinary_text_resynchronise_without_a_second_scan():
 
 
 @pytest.mark.parametrize("chunk_chars", [20, 65_536])
-def test_odd_rows_encode_as_in_tiktoken_and_decode_to_their_bytes(spark, odd_docs, vocabulary, encode, chunk_chars):
+def test_odd_rows_encode_as_in_tiktoken_and_decode_to_their_bytes(odd_docs, vocabulary, encode, chunk_chars):
     encoded = encode_texts(odd_docs, vocabulary, chunk_chars, overlap=16)
     expected = [(doc_id, encode(text or ""), (text or "").encode()) for doc_id, text in odd_texts()]
-    assert_same_rows(encoded.withColumn("decoded", decode_ids(spark, F.col("ids"), vocabulary)), expected)
+    assert_same_rows(decode_ids(encoded, vocabulary), expected)
 
 
 def test_decoding_gives_raw_bytes_and_refuses_unknown_ids(spark, vocabulary):
     def decoded(*rows):
         table = make_table(spark, [(ids,) for ids in rows], "ids array<int>")
-        return [bytes(data) for (data,) in table.select(decode_ids(spark, F.col("ids"), vocabulary)).collect()]
+        return [bytes(row.decoded) for row in decode_ids(table, vocabulary).collect()]
 
     assert decoded([vocabulary.ranks[b"\xc3"]], None, []) == [b"\xc3", b"", b""]
     with pytest.raises(PythonException):
@@ -79,7 +78,10 @@ def test_round_trip_query(spark, small_dir, encode):
         return len(ids), *[hashlib.sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text)]
 
     expected = [(row["doc_id"], *summary(row["text"])) for row in stored_rows(small_dir, "documents")]
-    assert_same_rows(queries.byte_bpe_round_trip(spark, small_dir), expected)
+    found = queries.byte_bpe_round_trip(spark, small_dir)
+    # One step encodes and decodes the short texts; the long ones are cut and pre-tokenised before theirs.
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 4
+    assert_same_rows(found, expected)
 
 
 @examples
