@@ -5,9 +5,10 @@ starts in the whole sequence. Every task attempt writes under names of its own,
 the files of a lost or speculative attempt are never read.
 """
 
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ from formbook.sources.tables import read_parquet
 
 MAX_SHARD_DOCS = 1 << 20
 TEXTS_PER_CALL = 2048
+WORDS_PER_TEXT = 256
+WORD_MARK = "\x01"
+CACHED_WORDS = 1_200_000
 DOCS_PER_READ = 8192
 IDS_PER_READ = 1 << 20
 # A tokenizer that drops white space encodes this like its words, one by one.
@@ -65,8 +69,10 @@ def write_token_files(
     shards_url = files.full_url(spark, files.child(folder, "shards"))
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, on which the library's own threads only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoded = _encoded_slices(batches, encoder.value, end_id)
-        for number, first_slice in zip(count(), encoded):
+        for number, first_slice in enumerate(encoded):
             name = f"{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex[:12]}"
             shard = ShardWriter(shards_url, name, id_bytes)
             for doc_ids, lengths, ids in chain([first_slice], encoded):
@@ -112,6 +118,22 @@ def _ids_of(tokenizer: Tokenizer, texts: list[str]) -> Iterator[list[int]]:
             yield encoding.ids
 
 
+def _ids_of_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[list[int]]:
+    """Every text has a fixed cost in the library, so words go in many to a text, with a mark after each.
+
+    Where the mark's id doesn't come out once per word, they go in one by one.
+    """
+    [mark] = _ids_of(tokenizer, [WORD_MARK])
+    for start in range(0, len(words), WORDS_PER_TEXT):
+        some = words[start : start + WORDS_PER_TEXT]
+        [ids] = _ids_of(tokenizer, [f" {WORD_MARK} ".join([*some, ""])])
+        ends = np.flatnonzero(np.array(ids) == mark[0]).tolist() if len(mark) == 1 else []
+        if len(ends) == len(some):
+            yield from [ids[before + 1 : end] for before, end in zip([-1, *ends], ends)]
+        else:
+            yield from _ids_of(tokenizer, some)
+
+
 def _text_encoder(tokenizer: Tokenizer) -> Encoder:
     return lambda texts: pa.array(_ids_of(tokenizer, texts.to_pylist()), pa.list_(pa.int32()))
 
@@ -120,7 +142,7 @@ def _word_encoder(tokenizer: Tokenizer) -> Encoder:
     whole, *one_by_one = _ids_of(tokenizer, [SPACING_PROBE, *SPACING_PROBE.split()])
     if whole != list(chain(*one_by_one)):
         raise InputError("this tokenizer encodes white space, so it cannot be applied by word")
-    cache = PieceCache(lambda words: _ids_of(tokenizer, words))
+    cache = PieceCache(lambda words: _ids_of_words(tokenizer, words), CACHED_WORDS)
 
     def encode(texts: pa.Array) -> pa.ListArray:
         words = Words.of(texts)

@@ -26,7 +26,7 @@ def odd_rows():
         (3, " \t\r\n\x0b"),
         (4, "one"),
         (5, "ONE"),
-        (6, "\ufeffÉ\u00a0x \x00 \U00010400\x1c ΟΔΟΣ e\u0301 it's 12  \n\n"),
+        (6, "\ufeffÉ\u00a0x \x00 \x01 \U00010400\x1c ΟΔΟΣ e\u0301 it's 12  \n\n"),
         (7, prose(1, 30_000)),
         (8, "x" * 70_000),
         (9, prose(2, 80)),
