@@ -151,7 +151,7 @@ def stitch(
 
 def _piece_encoder(vocabulary: Vocabulary) -> PieceCache:
     merger = tiktoken.Encoding("one piece", pat_str="(?s).+", mergeable_ranks=vocabulary.ranks, special_tokens={})
-    return PieceCache(lambda pieces: map(merger.encode_ordinary, pieces))
+    return PieceCache(lambda pieces: map(merger.encode_ordinary, pieces), CACHED_PIECES)
 
 
 def _encode(pieces_by_text: Iterable[list[str]], cache: PieceCache) -> pa.Array:

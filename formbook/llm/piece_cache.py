@@ -17,7 +17,7 @@ class PieceCache:
     Sent as a broadcast variable, it is loaded once per Python worker and stays warm from task to task.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], capacity: int = 600_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], capacity: int) -> None:
         self._encode = encode
         self._capacity = capacity
         self._known: dict[str, bytes] = {}
