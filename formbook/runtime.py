@@ -1,5 +1,6 @@
 """Sessions, shared scratch space and control over when Spark computes a result."""
 
+import socket
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -21,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
+# The path of a Unix socket is short, and Spark's file name takes the rest of it.
+MAX_SOCKET_FOLDER_CHARS = 60
 
 
 def session_builder(app_name: str = "formbook") -> SparkSession.Builder:
@@ -28,6 +31,15 @@ def session_builder(app_name: str = "formbook") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
+def local_builder(app_name: str = "formbook", cores: int | str = "*") -> SparkSession.Builder:
+    """A builder for one machine. Where it can, it reaches Python by Unix sockets, which shortens every small task."""
+    builder, folder = session_builder(app_name).master(f"local[{cores}]"), tempfile.gettempdir()
+    if not hasattr(socket, "AF_UNIX") or len(folder) > MAX_SOCKET_FOLDER_CHARS:
+        return builder
+    sockets = {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": folder}
+    return builder.config(map=sockets)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

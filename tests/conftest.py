@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from formbook import settings
-from formbook.runtime import session_builder
+from formbook.runtime import local_builder
 from formbook.schema import DETAIL_COLUMNS, MATCH_CELLS
 from formbook.sources.output import Output
 
@@ -23,7 +23,7 @@ TINY_LIMITS = {
 @pytest.fixture(scope="session")
 def spark():
     local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
-    session = session_builder("formbook-tests").master("local[*]").config(map=local).getOrCreate()
+    session = local_builder("formbook-tests").config(map=local).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
