@@ -4,7 +4,9 @@
 2. Bands of registers put similar documents into common buckets.
 3. Each document is compared with the smallest member of two of its buckets. That takes linear time, and joins
    most of a large group of near copies.
-4. Where a bucket still holds several components, those outside the largest are compared with all its members,
+4. A passage that many documents share crowds a bucket with components that don't link. There, a document stays
+   only if enough of its shingles occur in another component. That bound is exact, and takes linear time.
+5. Where a bucket still holds several components, those outside the largest are compared with all its members,
    in tiles of bounded size. No candidate is left out.
 
 A comparison first estimates the similarity from the sketches. Only documents that pass have their text sent to
@@ -21,6 +23,7 @@ from pyspark.sql.types import StructType
 from formbook.errors import require_columns
 from formbook.llm.batches import whole_groups
 from formbook.llm.components import LINKS, connected_components, with_component
+from formbook.llm.shared_shingles import sharing_enough
 from formbook.llm.shingle_tiles import BOTH, LEFT, RIGHT, SKETCH, Similarity, screen, sketch_texts, verify
 from formbook.operators.lookup import Lookup
 from formbook.runtime import store
@@ -29,6 +32,8 @@ DEFAULT_SIMILARITY = Similarity()
 BLOCK_BYTES = 4 << 20
 # Charged to every document on top of its text, which bounds the documents in a block as well as its bytes.
 DOCUMENT_BYTES = 16 << 10
+# A sketch sent to more tiles than this costs more than the document's shingles sent once.
+CROWD_BLOCKS = 16
 
 
 def group_near_duplicates(
@@ -56,7 +61,8 @@ def group_near_duplicates(
         return _per_tile(likely.join(suspect_texts, "node"), verify, similarity, LINKS)
 
     joined = connected_components(links_in(_leader_tiles(members, block_bytes)))
-    other_links = links_in(_remaining_tiles(with_component(members, joined), block_bytes))
+    unsettled = _unsettled_members(with_component(members, joined), suspect_texts, similarity, block_bytes)
+    other_links = links_in(_remaining_tiles(unsettled, block_bytes))
     components = connected_components(joined.union(other_links).union(copy_links))
     return with_component(sketches.select("node", "n_shingles"), components).selectExpr(
         "node AS doc_id", "n_shingles", "component AS component_id", "node <=> component AS kept"
@@ -120,28 +126,46 @@ def _leader_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     return sides.distinct().withColumn("component", F.col("node"))
 
 
-def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles that cover every two members of a bucket which are in different components.
+def _unsettled_members(members: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """The members that may link with another component in their bucket, with the columns of `_mixed_buckets`."""
+    members = members.select("bucket", "node", "component", "weight")
+    mixed = _mixed_buckets(members)
+    is_crowded = F.col("load") - F.col("main_load") > CROWD_BLOCKS * block_bytes
+    crowded = mixed.view(mixed.table.where(is_crowded).select("bucket"))
+    if not crowded.table.isEmpty():
+        crowd = crowded.attach(members, "inner")
+        crowd_texts = Lookup.compute(crowd.select("node", "component").distinct(), ["node"]).attach(texts, "inner")
+        staying = Lookup.compute(sharing_enough(crowd_texts, similarity), ["node"]).attach(crowd, "inner")
+        members = store(crowded.attach(members, "anti").unionByName(staying), "thinned-members")
+        mixed = _mixed_buckets(members)
+    return mixed.attach(members, "inner")
 
-    A light bucket is one tile. Any other is cut into blocks: first those of the outsiders, then those of its
-    heaviest component, which need not meet each other.
-    """
+
+def _mixed_buckets(members: DataFrame) -> Lookup:
+    """The buckets with several components: their ``load``, and their heaviest one as ``main`` and ``main_load``."""
     mixed = (
         members.groupBy("bucket", "component")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("weight", "component")).alias("main"), F.count("*").alias("n_components"))
-        .where("n_components > 1")
-        .selectExpr("bucket", "main.component AS main", "main.weight AS main_load")
+        .agg(F.sum("weight").alias("load"), F.max(F.struct("weight", "component")).alias("main"))
+        .where("load > main.weight")
+        .selectExpr("bucket", "load", "main.component AS main", "main.weight AS main_load")
     )
+    return Lookup.compute(mixed, ["bucket"])
+
+
+def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Tiles that cover every two members of a bucket which are in different components.
+
+    A light bucket is one tile. Any other is cut into blocks: first those of the outsiders, then those of its
+    heaviest component, which need not meet each other.
+    """
     is_inside = (F.col("load") > block_bytes) & (F.col("component") == F.col("main"))
     n_outer = F.ceil((F.col("load") - F.col("main_load")) / block_bytes)
     n_inner = F.when(F.col("load") > block_bytes, F.ceil(F.col("main_load") / block_bytes)).otherwise(0)
     own, other = F.col("own_block"), F.col("other_block")
     return (
-        Lookup.compute(mixed, ["bucket"])
-        .attach(members, "inner")
-        .withColumn("own_block", F.when(is_inside, n_outer + _block(n_inner)).otherwise(_block(n_outer)))
+        members.withColumn("own_block", F.when(is_inside, n_outer + _block(n_inner)).otherwise(_block(n_outer)))
         .withColumn("n_to_meet", F.when(is_inside, n_outer).otherwise(n_outer + n_inner))
         .withColumn("other_block", F.expr("explode(sequence(0L, n_to_meet - 1))"))
         .select(
