@@ -19,9 +19,9 @@ STRONG = {
 }
 
 
-def strong_spans(text):
+def strong_spans(text, whole=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, (pattern, group, least) in STRONG.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -104,6 +104,15 @@ def test_query_counts_and_digests_the_strong_spans_without_python(spark, medium_
         return *[sum(span[0] == kind for span in spans) for kind in STRONG], hashlib.sha256(listed.encode()).hexdigest()
 
     found = secret_findings(spark, medium_dir)
-    expected = [(row["doc_id"], *summary(strong_spans(row["text"]))) for row in stored_rows(medium_dir, "documents")]
+    docs = stored_rows(medium_dir, "documents")
+    expected = [(row["doc_id"], *summary(strong_spans(row["text"], whole=True))) for row in docs]
     assert_same_rows(found.drop("spans"), expected)
     assert not runs_python(found)
+
+
+def test_query_spans_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    texts = [(1, f"\U00010400 Token = '{HEX}' {ACCESS} secret=short")]
+    make_table(spark, texts, TEXTS).write.parquet(str(tmp_path / "documents.parquet"))
+    [found] = secret_findings(spark, str(tmp_path)).collect()
+    strong = "assign:2:27,hex:11:27,access:29:49"
+    assert found == (1, 1, 1, 1, hashlib.sha256(strong.encode()).hexdigest(), f"{strong},password:57:62")
