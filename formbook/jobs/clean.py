@@ -22,7 +22,7 @@ def clean_files(rows: DataFrame, output: Output) -> DataFrame:
     cleaned, counts = repair_and_count(spread(rows, "source_file"))
     clean_name = F.concat(F.regexp_replace("source_file", r"\.csv\z", ""), F.lit("_clean.csv"))
     per_file = cleaned.drop("reason").withColumn("file", clean_name).withColumn("file", folder_name(F.col("file")))
-    output.csv("cleaned", per_file.sortWithinPartitions("file", "line_no"), partition_by=["file"])
+    output.csv_folders("cleaned", per_file, by="file", order_by="line_no")
     report_repairs(counts, output)
     return apply_repairs(with_repairs(rows))
 
