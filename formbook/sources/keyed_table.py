@@ -103,9 +103,8 @@ class KeyedTable:
         keys = Lookup.compute(wanted.select([F.col(name).cast(schema[name].dataType) for name in on]).distinct(), on)
         finest = self._bucket(max(layer.n_buckets for layer in layers))
         buckets = [bucket for (bucket,) in keys.table.select(finest).distinct().collect()]
-        scans = [self._scan(layer, schema, buckets) for layer in layers]
-        found = keys.attach(reduce(DataFrame.unionByName, scans), "inner")
-        return _present(self._latest_versions(found).select(schema.names))
+        found = [keys.attach(self._scan(layer, schema, buckets), "inner") for layer in layers]
+        return _present(self._newest(found).select(schema.names))
 
     def changes_after(self, version: int) -> DataFrame:
         """The current row of every key that a later commit wrote."""

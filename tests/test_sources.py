@@ -103,3 +103,12 @@ def test_keyed_table_merges_small_commits_without_rewriting_the_large_one(spark,
     assert spark.read.parquet(output.path("snapshots")).count() == 3
     assert_same_rows(table.read_keys(spark.range(-2, 3).toDF("key")), [(-1, "added"), (0, "old"), (1, "new")])
     assert table.count() == table.read().count() == 1100
+
+
+def test_reading_keys_does_not_aggregate_the_large_layer(spark, output):
+    table = KeyedTable(output, ["id"])
+    table.commit(spark.range(100).selectExpr("id", "'old' AS cell"), 0)
+    table.commit(spark.range(1).selectExpr("id", "'new' AS cell"), 1, removed=spark.range(1, 2))
+    found = table.read_keys(spark.range(3))
+    assert_same_rows(found, [(0, "new"), (2, "old")])
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
