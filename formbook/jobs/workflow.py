@@ -30,7 +30,7 @@ from formbook.models.data import TrainingData
 from formbook.models.softmax import SOFTMAX_INPUTS
 from formbook.operators.dedupe import FILE_AND_LINE, match_versions
 from formbook.operators.form import DEFAULT_FORM
-from formbook.runtime import spread
+from formbook.runtime import materialize, spread
 from formbook.schema import MATCH_CELLS, PLAY_COLUMNS, STAT_COLUMNS, TRAIN
 from formbook.sources.files import fingerprint
 from formbook.sources.output import Output
@@ -77,6 +77,9 @@ def run_stages(
             raise InputError(f"stage {only} needs stage {stage.name}, which is not finished")
         else:
             source = read_input()
+            # A stage makes several passes, and each would parse every cell of a CSV table anew.
+            if stage is not stages[0] and output.table_format == "csv":
+                source = materialize(source)
             folder.json(RECORD, {"run_id": None, "input_id": input_id})
             stage.run(source, folder)
             run_id = uuid.uuid4().hex

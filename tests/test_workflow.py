@@ -129,3 +129,15 @@ def test_pages_become_the_same_sets_as_scraped_rows_and_a_saved_model(spark, med
     assert_same_rows(model.predict(held_out).select(predicted.columns), predicted)
     assert set(read_report(output.path("train"))["scores"]) == {"val", "test"}
     assert_same_rows(pages_to_predictions(spark, medium_dir, output.folder), predicted)
+
+
+def test_a_stage_gets_a_csv_table_parsed_once_for_all_its_passes(spark, output):
+    files_per_pass = []
+
+    def copy(rows, folder):
+        files_per_pass.append(rows.inputFiles())
+        folder.table("matches", rows)
+
+    table = run_stages([Stage("first", copy), Stage("second", copy)], lambda: spark.range(3), output.as_csv())
+    assert_same_rows(table, [(0,), (1,), (2,)])
+    assert files_per_pass == [[], []]
