@@ -89,11 +89,13 @@ def refresh_form(output: Output) -> DataFrame:
         form.commit(_with_form(_stored_sides(matches.read())), wanted)
     elif reached < wanted:
         changed = matches.changes_after(reached)
+        changed_ids = Lookup.compute(changed.select("match_id").distinct(), ["match_id"])
         stale = materialize(form.read_keys(teams_changed(output, reached)))
-        unchanged = stale.join(changed, "match_id", "left_anti").select(*SIDE_COLUMNS)
-        fresh = materialize(_with_form(materialize(unchanged.union(_stored_sides(changed)))))
-        gone = stale.select(*form.key).subtract(fresh.select(*form.key))
-        form.commit(fresh.subtract(stale), wanted, removed=gone)
+        arrived = materialize(_stored_sides(changed))
+        replaced = changed_ids.attach(stale, "inner").select(*form.key)
+        gone = replaced.subtract(arrived.select(*form.key))
+        kept = changed_ids.attach(stale, "anti")
+        form.commit(_altered_form(kept if changed_ids.is_small else materialize(kept), arrived), wanted, removed=gone)
     return form.read().select(*FORM_COLUMNS)
 
 
@@ -112,8 +114,18 @@ def _stored_sides(matches: DataFrame) -> DataFrame:
     return team_sides(matches, ["update_id"]).select(*SIDE_COLUMNS)
 
 
-def _with_form(sides: DataFrame) -> DataFrame:
-    return rolling_form(sides, STORED_FORM).select(*dict.fromkeys([*SIDE_COLUMNS, *FORM_COLUMNS]))
+def _with_form(sides: DataFrame, *keep: str) -> DataFrame:
+    return rolling_form(sides, STORED_FORM).select(*dict.fromkeys([*SIDE_COLUMNS, *FORM_COLUMNS]), *keep)
+
+
+def _altered_form(kept: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The form rows of the `arrived` sides, and those of the `kept` rows that come out different.
+
+    A kept row takes its stored form along through the window, so comparing the two needs no join.
+    """
+    form = F.struct(*STORED_FORM.mean_columns, STORED_FORM.played)
+    sides = kept.select(*SIDE_COLUMNS, form.alias("stored")).unionByName(arrived, allowMissingColumns=True)
+    return _with_form(sides, "stored").where(~form.eqNullSafe(F.col("stored"))).drop("stored")
 
 
 def _losers(candidates: DataFrame, winners: DataFrame) -> DataFrame:

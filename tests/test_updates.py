@@ -93,3 +93,14 @@ def test_a_store_refuses_another_archive(spark, output):
         store_archive(many_matches(spark, 1), output, source="first")
     with pytest.raises(InputError, match="was started from first"):
         store_archive(many_matches(spark, 2), output, source="second")
+
+
+def test_a_refresh_compares_form_rows_without_joining_or_grouping_them(spark, output, monkeypatch):
+    store_archive(many_matches(spark, 50), output)
+    refresh_form(output)
+    upsert_matches(make_table(spark, [{"update_id": 1, "match_id": 5, "xg_home": 1.0}], UPDATE_SCHEMA), output)
+    committed = []
+    monkeypatch.setattr(type(form_store(output)), "commit", lambda _, rows, *others, **named: committed.append(rows))
+    refresh_form(output)
+    plan = committed[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "roll5" in step and ("Join" in step or "Aggregate" in step)]
