@@ -1,5 +1,6 @@
 """The classifier by held-out accuracy, and the rules against plain Python."""
 
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -94,3 +95,14 @@ def test_verdicts_fail_short_and_repetitive_texts_and_keep_nearly_all_others(spa
     assert_same_rows([row[:7] for row in verdicts], [(*row, row[1] < 50 or 2 * row[5] > row[1]) for row in measured])
     assert not any(row.kept for row in verdicts if row.base_failed)
     assert np.mean([row.kept for row in verdicts if not row.base_failed]) > 0.99
+
+
+def test_a_fit_takes_little_more_of_the_heap_than_its_model():
+    examples = [np.arange(start, start + 20_000, dtype=np.int32) for start in range(300)]
+    tracemalloc.start()
+    try:
+        model = QualityModel.fit_examples(examples, np.arange(300) < 150, Training(max_epochs=1))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.25 * (model.ratios.nbytes + model.weights.nbytes)
