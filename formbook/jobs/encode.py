@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from formbook.functions.headers import with_plain_headers
 from formbook.functions.text import column, key_in
 from formbook.operators.match_table import find_match_columns, result_in
+from formbook.operators.skew import in_order
 from formbook.operators.team_ids import extend_team_ids, fit_team_ids, with_team_ids
 from formbook.runtime import materialize, run_together
 from formbook.schema import TEAM_COLUMNS, TEAM_ID_COLUMNS
@@ -36,7 +37,8 @@ def encode_matches(matches: DataFrame, output: Output) -> DataFrame:
     team_ids = fit_team_ids(labelled)
     names = dict.fromkeys([*matches.columns, *TEAM_COLUMNS, *TEAM_ID_COLUMNS, "result"])
     encoded = with_team_ids(labelled, team_ids).select(*map(column, names))
-    ordered = encoded.orderBy(F.asc_nulls_last("match_id")) if "match_id" in found else encoded
+    ids_then_nulls = [F.isnull("match_id"), F.col("match_id")]
+    ordered = in_order(encoded, ids_then_nulls, like=labelled) if "match_id" in found else encoded
     stored, _ = run_together(
         output.spark, lambda: output.table("matches", ordered), lambda: write_team_map(team_ids, output)
     )
