@@ -13,7 +13,7 @@ from formbook.models.bundle import load_bundle, save_bundle
 from formbook.models.data import MODEL_FORM, PREDICTION_COLUMNS, TrainingData
 from formbook.models.softmax import SOFTMAX_INPUTS, SoftmaxModel
 from formbook.operators.chances import learn_units, with_side_probability
-from formbook.operators.form import learn_priors, roll_up_to_fixtures, rolling_form, shrink_and_compare
+from formbook.operators.form import learn_priors, roll_up_to_fixtures, rolling_form, shrink_and_compare, sides_in_reach
 from formbook.operators.lookup import Lookup
 from formbook.operators.sides import pair_sides, team_sides
 from formbook.operators.training_tables import split_features
@@ -82,7 +82,8 @@ def _publish(output: Output) -> None:
     learnt, _ = load_bundle(output.within("priors"), "priors")
     histories = form_store(output).read_keys(team_sides(fixtures).select("team"))
     histories = with_side_probability(histories, learnt["units"])
-    sides = materialize(histories.select("match_id", "is_home", "team", "xg", "chance_prob", "win_flag", "update_id"))
+    histories = histories.select("match_id", "is_home", "team", "xg", "chance_prob", "win_flag", "update_id")
+    sides = materialize(sides_in_reach(histories, fixtures, HISTORY_FORM))
     waiting = roll_up_to_fixtures(sides, fixtures, HISTORY_FORM).where("NOT is_played")
     paired = fixtures.join(pair_sides(waiting, HISTORY_FORM.rolling_columns), "match_id")
     scored = SoftmaxModel.load(output.within("model")).predict(shrink_and_compare(paired, learnt["priors"], MODEL_FORM))
