@@ -111,7 +111,7 @@ def _clean(origin: Sequence[str], rows: DataFrame, output: Output) -> None:
 
 def _merge(origin: Sequence[str], listed_by: str, cleaned: DataFrame, output: Output) -> None:
     require_columns(cleaned, [*origin, *MATCH_CELLS], "the cleaned table")
-    versions = match_versions(cleaned.select(*origin, *MATCH_CELLS), origin, numeric_key)
+    versions = match_versions(cleaned.select(*origin, *MATCH_CELLS), origin, numeric_key, is_stored=True)
     write_merge(versions, origin, output, cleaned.select(listed_by).distinct())
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.text import column, text_key
+from formbook.operators.key_filter import separate_by_hash
 from formbook.operators.lookup import Lookup
 from formbook.runtime import materialize
 from formbook.schema import STAT_COLUMNS, TEAM_COLUMNS
@@ -50,18 +51,27 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     return first.selectExpr("match_id", *FILE_AND_LINE, *TEAM_COLUMNS, "date(scraped_at) AS first_day", "sightings")
 
 
-def drop_exact_copies(rows: DataFrame, line: str = "line_no") -> DataFrame:
-    """One row for all that are equal apart from `line`, with the lowest `line` and their number of ``copies``."""
+def drop_exact_copies(rows: DataFrame, line: str = "line_no", is_stored: bool = False) -> DataFrame:
+    """One row for all that are equal apart from `line`, with the lowest `line` and their number of ``copies``.
+
+    A table that `is_stored` is cheap to read again, so its hashes are counted first and only likely copies move.
+    """
     cells = [column(name) for name in rows.columns if name != line]
-    return rows.groupBy(*cells).agg(F.min(line).alias(line), F.count("*").alias("copies"))
+    if not is_stored:
+        return rows.groupBy(*cells).agg(F.min(line).alias(line), F.count("*").alias("copies"))
+    likely_copies, unique = _separate_repeated(rows, cells)
+    return drop_exact_copies(likely_copies, line).union(unique.select(*cells, line, F.lit(1)))
 
 
 def match_versions(
-    rows: DataFrame, origin: Sequence[str] = FILE_AND_LINE, key: Callable[[str], Column] = text_key
+    rows: DataFrame,
+    origin: Sequence[str] = FILE_AND_LINE,
+    key: Callable[[str], Column] = text_key,
+    is_stored: bool = False,
 ) -> DataFrame:
     """The rows without exact copies, each with its ``completeness`` and its id read as ``match_key``."""
     scores = {"match_key": key("match_id"), "completeness": completeness()}
-    return drop_exact_copies(rows, origin[-1]).withColumns(scores)
+    return drop_exact_copies(rows, origin[-1], is_stored).withColumns(scores)
 
 
 @dataclass(frozen=True)
@@ -75,24 +85,26 @@ class Merge:
 
 
 def merge_versions(versions: DataFrame, origin: Sequence[str] = FILE_AND_LINE) -> Merge:
-    """Choose among the `match_versions` of each match. The table is read twice."""
+    """Choose among the `match_versions` of each match. The table is read several times."""
     file, line = origin
     winner = F.struct(
         F.col(file).alias("kept_file"),
         F.col(line).alias("kept_line_no"),
         F.col("completeness").alias("kept_completeness"),
     )
-    identified = versions.where("match_key IS NOT NULL")
+    rivals, unrivalled = _separate_repeated(versions.where("match_key IS NOT NULL"), [F.col("match_key")])
     contested = (
-        identified.groupBy("match_key")
+        rivals.groupBy("match_key")
         .agg(F.min_by(winner, F.struct(*_preference(origin))).alias("winner"), F.count("*").alias("versions"))
         .where("versions > 1")
         .select("match_key", "winner.*")
     )
     winners = Lookup.compute(contested, ["match_key"])
-    judged = winners.attach(identified).withColumn("match_id", F.col("match_key")).drop("match_key", "copies")
+    judged = winners.attach(rivals)
     if not winners.is_small:
         judged = materialize(judged)
+    judged = judged.unionByName(unrivalled, allowMissingColumns=True)
+    judged = judged.withColumn("match_id", F.col("match_key")).drop("match_key", "copies")
     loses = F.expr(f"coalesce({file} != kept_file OR {line} != kept_line_no, false)")
     return Merge(
         kept=judged.where(~loses).drop("kept_file", "kept_line_no", "kept_completeness", "completeness"),
@@ -135,5 +147,11 @@ def disputed_matches(versions: DataFrame) -> DataFrame:
     return per_id.where("versions > 1")
 
 
+def _separate_repeated(rows: DataFrame, key: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their `key` with another, and those that surely don't. Only hashes are shuffled."""
+    hashed = F.xxhash64(*key)
+    return separate_by_hash(rows, hashed, rows.groupBy(hashed.alias("hash")).count().where("count > 1").select("hash"))
+
+
 def _preference(origin: Sequence[str]) -> list[Column]:
     return [-F.col("completeness"), *map(F.col, origin)]
