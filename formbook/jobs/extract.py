@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formbook.errors import require_columns
 from formbook.operators.crawl import Crawl, bar_title, standard_cells, titled_cells
 from formbook.operators.match_table import FURTHER_CELLS, commonest_names
-from formbook.runtime import materialize, run_together
+from formbook.runtime import materialize, run_together, task_count
 from formbook.schema import SIDE_STATS
 from formbook.sources.csv_files import folder_name
 from formbook.sources.output import Output
@@ -50,7 +50,8 @@ def _write_matches(crawl: Crawl, output: Output) -> DataFrame:
         cells.append(F.when(F.size(further) > 0, F.to_json(further)).alias(FURTHER_CELLS))
     wide = matches.select("match_id", *cells, F.col("league").alias("league_name"), "season")
     wide = wide.withColumn("league", folder_name(F.col("league_name")))
-    output.csv("matches", wide, partition_by=["league", "season"], order_by=["match_id"])
+    ranges = wide.repartitionByRange(task_count(output.spark), "league", "season", "match_id")
+    output.csv_folders("matches", ranges, by=["league", "season"], order_by="match_id")
     return matches
 
 

@@ -20,3 +20,17 @@ def test_tasks_write_the_same_records_as_spark_and_no_other_files(spark, output,
 
     assert contents("direct", "*/*") == contents("plain", "*/*.csv") != []
     assert Path(output.path("direct/_SUCCESS")).exists()
+
+
+def test_nested_folders_get_the_names_that_spark_gives_them(spark, output):
+    # Made-up values with the characters that a path treats specially.
+    leagues = [None, "a", "../up", "20/21", "a b%=:#?*'\"[]{}^\\\n"]
+    records = [(line, league, season) for league in leagues for season in (None, 0, 2024) for line in (2, 1)]
+    rows = make_table(spark, records, "line int, league string, season int").coalesce(1)
+    output.csv("plain", rows.sortWithinPartitions("league", "season", "line"), partition_by=["league", "season"])
+    output.csv_folders("direct", rows, by=["league", "season"], order_by="line")
+
+    def contents(name, pattern):
+        return [(path.parts[-3:-1], path.read_bytes()) for path in sorted(Path(output.path(name)).glob(pattern))]
+
+    assert contents("direct", "*/*/*") == contents("plain", "*/*/*.csv") != []
